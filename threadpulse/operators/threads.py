@@ -81,15 +81,17 @@ def reply_counts_last_day(comments: DataFrame, period: str = "monday_week") -> D
 
 
 def _hop_credits(comments: DataFrame, period: str, last_day: bool = False,
-                 horizon: int | None = None) -> DataFrame:
+                 horizon: int | None = None, lookup: DataFrame | None = None) -> DataFrame:
     """Reply and root credits, each worth ``n`` times 70 points.
 
     Columns ``window_start, kind, credited_id, credited_depth, user_id, n``;
     ``kind`` is ``reply`` for the parent's author and ``root`` for the author
-    of the parent's depth-1 root.
+    of the parent's depth-1 root.  Replies come from ``comments``; parents
+    and roots from ``lookup`` (``comments`` itself by default).
     """
-    parents = _parents(comments)
-    roots = _roots(comments)
+    lookup = comments if lookup is None else lookup
+    parents = _parents(lookup)
+    roots = _roots(lookup)
     if horizon is None:
         if last_day:
             counts = reply_counts_last_day(comments, period).select(
@@ -117,7 +119,7 @@ def _hop_credits(comments: DataFrame, period: str, last_day: bool = False,
                .agg(F.sum("n").alias("n")))
         root_hits = via.join(roots, (via.root_id == roots.root_id) & (
             roots.root_create_date >= via.reply_create_date - F.lit(horizon))
-        ).drop(roots.root_id).withColumn("root_id", via.root_id)
+        ).drop(roots.root_id)
     reply_credit = hop.select(
         "window_start", F.lit("reply").alias("kind"),
         F.col("parent_id").alias("credited_id"),
@@ -143,9 +145,13 @@ def _entry_points(comments: DataFrame, period: str) -> DataFrame:
 
 
 def user_points(comments: DataFrame, period: str, last_day: bool = False,
-                horizon: int | None = None) -> DataFrame:
-    """Points per period and credited user: ``window_start, user_id, points``."""
-    credits = _hop_credits(comments, period, last_day, horizon).select(
+                horizon: int | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    """Points per period and credited user: ``window_start, user_id, points``.
+
+    ``lookup`` holds the rows replies are resolved against; by default the
+    crediting rows themselves.
+    """
+    credits = _hop_credits(comments, period, last_day, horizon, lookup).select(
         "window_start", "user_id", (F.col("n") * F.lit(REPLY_POINTS)).alias("points"))
     return (_entry_points(comments, period).unionByName(credits)
             .groupBy("window_start", "user_id")
@@ -164,14 +170,15 @@ def rank_users(points: DataFrame, k: int = USERS_K) -> DataFrame:
 
 
 def top_users(comments: DataFrame, period: str, k: int = USERS_K,
-              last_day: bool = False, horizon: int | None = None) -> DataFrame:
+              last_day: bool = False, horizon: int | None = None,
+              lookup: DataFrame | None = None) -> DataFrame:
     """The ``k`` top-scoring users of each period.
 
     ``horizon`` (seconds) credits a parent or root only when it is at most that
     much older than the reply.  ``last_day`` counts, per period and parent,
     only the replies of the latest day that had any.
     """
-    return rank_users(user_points(comments, period, last_day, horizon), k)
+    return rank_users(user_points(comments, period, last_day, horizon, lookup), k)
 
 
 def user_totals(comments: DataFrame, period: str = "day") -> DataFrame:
