@@ -137,7 +137,10 @@ def start_running_article_ranks(comments: DataFrame, work_root: str, checkpoint:
                 "day_key", F.unix_date(F.to_date("window_start")))
             write_batch(revised, totals_root, batch_id, ["day_key"])
             touched = revised.select("day_key").distinct()
-            log = read_batches(spark, totals_root).filter(F.col("batch_id") <= batch_id)
+            log = read_batches(spark, totals_root)
+            if log is None:
+                return
+            log = log.filter(F.col("batch_id") <= batch_id)
             current = latest_rows(log.join(touched, "day_key", "left_semi"),
                                   ["window_start", "article_id"])
             write_batch(rank_articles(current.select("window_start", "article_id",

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 BATCH_COL = "batch_id"
 
@@ -38,7 +39,13 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(root)
+    try:
+        return reader.parquet(root)
+    except AnalysisException as err:
+        # Only empty batches so far: nothing to infer a schema from.
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 def read_appended(spark: SparkSession, root: str, columns: Sequence[str],

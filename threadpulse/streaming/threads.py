@@ -104,7 +104,10 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
                     chosen = chosen.filter(ends > F.lit(w_prev))
             else:
                 chosen = crediting if w_prev is None else crediting.filter(ends > F.lit(w_prev))
-            lookup = read_batches(spark, index_root).filter(F.col(BATCH_COL) <= batch_id)
+            lookup = read_batches(spark, index_root)
+            if lookup is None:
+                return
+            lookup = lookup.filter(F.col(BATCH_COL) <= batch_id)
             ranked = top_users(chosen.drop(BATCH_COL), period, k,
                                lookup=lookup.drop(BATCH_COL))
             write_batch(ranked, out_root, batch_id)
