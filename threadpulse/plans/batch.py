@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from threadpulse.operators import activity, export, filters, ingest, threads
-from threadpulse.session import use_utc
+from threadpulse.session import checkpoint_root, use_utc
 from threadpulse.sources.tables import read_archive
 
 # The reference deployment kept parents for 360 s of wall-clock time while
@@ -24,6 +24,28 @@ def comments(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.valid_comments(read_archive(spark, folder))
 
 
+# Columns the thread and score queries use.
+THREAD_COLUMNS = ("comment_id", "user_id", "depth", "in_reply_to", "comment_type",
+                  "recommendations", "editors_selection", "create_date")
+
+
+def materialized_comments(spark: SparkSession, folder: str,
+                          columns: tuple[str, ...] | None = THREAD_COLUMNS) -> DataFrame:
+    """Valid comments, reduced to ``columns`` (all when None) and written once
+    to the shared checkpoint folder.
+
+    The thread queries read comments in up to five branches (entries,
+    replies, parents, roots); scanning the typed columns is much cheaper than
+    validating the raw strings again in each branch, and the checkpoint cuts
+    the lineage so a lost executor does not replay the validation.
+    """
+    checkpoint_root(spark)
+    typed = comments(spark, folder)
+    if columns is not None:
+        typed = typed.select(*columns)
+    return typed.checkpoint(eager=True)
+
+
 # --- ingest and filters ------------------------------------------------------
 
 def archive_to_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,28 +135,28 @@ def slot_profile_30_days(spark: SparkSession, folder: str) -> DataFrame:
 # --- users and threads -------------------------------------------------------
 
 def top_users_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.top_users(comments(spark, folder), "day")
+    return threads.top_users(materialized_comments(spark, folder), "day")
 
 
 def top_users_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.top_users(comments(spark, folder), "monday_week")
+    return threads.top_users(materialized_comments(spark, folder), "monday_week")
 
 
 def top_users_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.top_users(comments(spark, folder), "month")
+    return threads.top_users(materialized_comments(spark, folder), "month")
 
 
 def top_users_daily_horizon(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.top_users(comments(spark, folder), "day",
+    return threads.top_users(materialized_comments(spark, folder), "day",
                              horizon=PARENT_HORIZON_SECONDS)
 
 
 def top_users_weekly_last_day(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.top_users(comments(spark, folder), "monday_week", last_day=True)
+    return threads.top_users(materialized_comments(spark, folder), "monday_week", last_day=True)
 
 
 def top_users_monthly_last_day(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.top_users(comments(spark, folder), "month", last_day=True)
+    return threads.top_users(materialized_comments(spark, folder), "month", last_day=True)
 
 
 def reply_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,39 +168,39 @@ def reply_counts_last_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.user_totals(comments(spark, folder), "day")
+    return threads.user_totals(materialized_comments(spark, folder), "day")
 
 
 def user_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.user_scores(comments(spark, folder), "day")
+    return threads.user_scores(materialized_comments(spark, folder), "day")
 
 
 def user_contributions(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.user_contributions(comments(spark, folder), "day")
+    return threads.user_contributions(materialized_comments(spark, folder), "day")
 
 
 def join_root_replies(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.join_root_replies(comments(spark, folder), "day")
+    return threads.join_root_replies(materialized_comments(spark, folder), "day")
 
 
 def join_nested_replies(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.join_nested_replies(comments(spark, folder), "day")
+    return threads.join_nested_replies(materialized_comments(spark, folder), "day")
 
 
 def thread_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.thread_rollup(comments(spark, folder), "day")
+    return threads.thread_rollup(materialized_comments(spark, folder), "day")
 
 
 def parent_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.parent_lookup(comments(spark, folder))
+    return threads.parent_lookup(materialized_comments(spark, folder))
 
 
 def resolvable_replies(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.resolvable_replies(comments(spark, folder))
+    return threads.resolvable_replies(materialized_comments(spark, folder, None))
 
 
 def orphan_replies(spark: SparkSession, folder: str) -> DataFrame:
-    return threads.orphan_replies(comments(spark, folder))
+    return threads.orphan_replies(materialized_comments(spark, folder, None))
 
 
 # --- result shapes and exports ----------------------------------------------
