@@ -96,3 +96,33 @@ def test_archive_to_feed_round_trips(spark, sf0001):
                     key=repr)
     assert parsed == original
     assert all(len(json.loads(m.value)) == 15 for m in messages)
+
+
+def test_csv_export_binds_by_header(spark, scratch_dir):
+    import csv
+    import os
+
+    # Made-up rows; columns are shuffled and a location holds a comma and a newline.
+    path = os.path.join(scratch_dir, "export.csv")
+    header = list(reversed(WIRE_FIELDS))
+    rows = [raw_row(**BASE), raw_row(**{**BASE, "cid": 2},
+                                     fields={"userLocation": "Town, \"Quoted\"\nSecond line"})]
+    with open(path, "w", newline="") as handle:
+        writer = csv.writer(handle, quoting=csv.QUOTE_ALL)
+        writer.writerow(header)
+        for row in rows:
+            record = dict(zip(WIRE_FIELDS, row))
+            writer.writerow([record[f] for f in header])
+    from threadpulse.sources.tables import read_archive_csv
+    got = sorted(tuple(r) for r in read_archive_csv(spark, path).collect())
+    assert got == sorted(rows)
+
+
+def test_write_archive_splits_comments_and_rejects(spark, scratch_dir):
+    import os
+    rows = [raw_row(**BASE), raw_row(**{**BASE, "cid": 2}, fields={"depth": "x"})]
+    out = os.path.join(scratch_dir, "typed")
+    rej = os.path.join(scratch_dir, "rejects")
+    ingest.write_archive(raw_frame(spark, rows), out, rej)
+    assert [r.comment_id for r in ingest.read_comments(spark, out).collect()] == [1]
+    assert [r.reason for r in spark.read.parquet(rej).collect()] == ["depth"]

@@ -113,3 +113,25 @@ def slot_count_records(slots: DataFrame) -> DataFrame:
     """
     return slots.select(big_endian_int(F.col("slot")).alias("key"),
                         big_endian_long(F.col("n_comments")).alias("value"))
+
+
+def write_messages_text(messages: DataFrame, path: str) -> None:
+    """Writes a ``value`` column as a text folder, one message per line;
+    fails if ``path`` exists."""
+    messages.select("value").write.mode("error").text(path)
+
+
+def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publishes ``value`` (and ``key`` when present) as one record per row.
+
+    Needs the Kafka connector on the class path.  Keys and values that are
+    not binary are sent as their string form.
+    """
+    cols = [F.col("value").cast("binary").alias("value")]
+    if "key" in messages.columns:
+        key = F.col("key")
+        if dict(messages.dtypes)["key"] != "binary":
+            key = key.cast("string").cast("binary")
+        cols.insert(0, key.alias("key"))
+    (messages.select(*cols).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())

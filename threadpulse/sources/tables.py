@@ -48,9 +48,11 @@ def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
     """The comment export as a CSV file with a header row.
 
     Columns bind by header name; values stay strings, quoted fields may hold
-    commas, quotes and line breaks.
+    commas, quotes and line breaks.  A quoted empty field reads as an empty
+    string and an unquoted empty field as NULL.
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
+           .option("nullValue", "\u0000").option("emptyValue", "")
            .option("escape", '"').option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)
