@@ -115,3 +115,47 @@ def test_user_ranks_equal_batch(spark, sf001, streamed):
     monthly = threads.top_users(rows, "month", lookup=lookup)
     assert_same_rows(sthreads.read_revised_user_ranks(spark, f"{root}/users_m"),
                      monthly.toPandas())
+
+
+@pytest.mark.parametrize("name,period,kind", [
+    ("stream_top_articles_hourly", "hour", "articles"),
+    ("stream_top_articles_weekly", "thursday_week", "articles"),
+    ("stream_slot_profile_daily", "day", "slots"),
+    ("stream_slot_profile_weekly", "monday_week", "slots"),
+    ("stream_top_users_weekly", "monday_week", "users"),
+])
+def test_registered_stream_plans_equal_batch(spark, sf001, name, period, kind):
+    from threadpulse.plans import live
+    rows = _feed_rows(spark, sf001)
+    w = rows.agg(F.max("create_date")).first()[0] - WEEK
+    if kind == "articles":
+        expected = activity.top_articles(rows, period)
+    elif kind == "slots":
+        expected = activity.slot_counts(rows, period)
+    else:
+        archive = valid_comments(read_archive(spark, sf001))
+        plain = rows.drop("topic_partition", "msg_offset", "msg_time")
+        expected = threads.top_users(plain, period, lookup=plain.unionByName(archive))
+    got = getattr(live, name)(spark, sf001)
+    assert_same_rows(got, _closed(expected, period, w).toPandas())
+
+
+def test_live_job_messages_equal_batch(spark, sf001):
+    import json
+
+    from threadpulse.plans import live
+    got = {(r.query, r.period, r.window_start): json.loads(r.value)
+           for r in live.live_comment_stats(spark, sf001).collect()}
+    rows = _feed_rows(spark, sf001)
+    w = rows.agg(F.max("create_date")).first()[0] - WEEK
+    daily = _closed(activity.top_articles(rows, "day"), "day", w).collect()
+    for r in daily:
+        msg = got[("query1", "day", r.window_start)]
+        assert msg["list"][r.pos - 1] == {"id": r.article_id, "count": r.n_comments}
+    monthly = _closed(activity.slot_counts(rows, "month"), "month", w).collect()
+    for r in monthly:
+        entries = got[("query2", "month", r.window_start)]["list"]
+        assert {"id": r.slot, "count": r.n_comments} in entries
+    assert {k[:2] for k in got} <= {("query1", "hour"), ("query1", "day"), ("query1", "week"),
+                                    ("query2", "day"), ("query2", "week"), ("query2", "month"),
+                                    ("query3", "month")}

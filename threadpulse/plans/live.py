@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.operators.ingest import valid_comments
-from threadpulse.session import fresh_dir, use_utc
+from threadpulse.session import checkpoint_root, fresh_dir, use_utc
 from threadpulse.sources.tables import read_archive, stream_feed_files, table_file
 from threadpulse.streaming import activity, ingest, live, threads
 from threadpulse.streaming.ingest import run_to_end, stream_feed_comments
@@ -23,12 +23,22 @@ from threadpulse.streaming.ingest import run_to_end, stream_feed_comments
 PARENT_HORIZON_SECONDS = 931_812
 
 
+# One message table per topic source and process: every output reads the
+# topic through it, and running its ingest again only takes new messages.
+_MESSAGE_TABLES: dict[str, str] = {}
+
+
 def _ingest(spark: SparkSession, folder: str, work: str) -> str:
-    """Parses the stored topic into the message table; returns its path."""
+    """Brings the message table of ``folder``'s topic up to date; returns its path."""
     use_utc(spark)
-    table = os.path.join(work, "messages")
-    messages = stream_feed_files(spark, table_file(folder, "comment_feed"))
-    run_to_end(ingest.start_feed_ingest(messages, table, os.path.join(work, "_ck_ingest")))
+    source = table_file(folder, "comment_feed")
+    shared = _MESSAGE_TABLES.get(source)
+    if shared is None or not shared.startswith(checkpoint_root(spark)):
+        shared = fresh_dir(spark, "messages")
+        _MESSAGE_TABLES[source] = shared
+    table = os.path.join(shared, "table")
+    messages = stream_feed_files(spark, source)
+    run_to_end(ingest.start_feed_ingest(messages, table, os.path.join(shared, "_ck")))
     return table
 
 
