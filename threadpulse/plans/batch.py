@@ -7,9 +7,13 @@ needs are kept after the scan; validation itself reads the checked fields.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from threadpulse.operators import activity, export, filters, ingest, threads
-from threadpulse.session import checkpoint_root, use_utc
+from threadpulse.session import checkpoint_root, fresh_dir, use_utc
 from threadpulse.sources.tables import read_archive
 
 # The reference deployment kept parents for 360 s of wall-clock time while
@@ -48,18 +52,31 @@ def materialized_comments(spark: SparkSession, folder: str,
 
 # --- ingest and filters ------------------------------------------------------
 
+def _write_archive(spark: SparkSession, folder: str) -> str:
+    """Writes the typed comments and the quarantine to a fresh folder."""
+    use_utc(spark)
+    out = fresh_dir(spark, "archive")
+    ingest.write_archive(read_archive(spark, folder), os.path.join(out, "comments"),
+                         os.path.join(out, "rejects"))
+    return out
+
+
 def archive_to_comments(spark: SparkSession, folder: str) -> DataFrame:
-    return comments(spark, folder)
+    """Writes the typed comment table and its quarantine; returns the table."""
+    return ingest.read_comments(spark, os.path.join(_write_archive(spark, folder), "comments"))
 
 
 def comment_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return ingest.comment_rejects(read_archive(spark, folder))
+    """Writes the typed comment table and its quarantine; returns the quarantine."""
+    return spark.read.parquet(os.path.join(_write_archive(spark, folder), "rejects"))
 
 
 def archive_to_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the export as JSON messages to a text folder; returns them."""
     use_utc(spark)
-    return ingest.archive_to_feed(read_archive(spark, folder))
+    out = os.path.join(fresh_dir(spark, "feed_messages"), "messages")
+    export.write_messages_text(ingest.archive_to_feed(read_archive(spark, folder)), out)
+    return spark.read.text(out)
 
 
 def direct_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,27 +234,49 @@ def padded_user_rank(spark: SparkSession, folder: str) -> DataFrame:
     return export.padded_user_rank(top_users_daily(spark, folder))
 
 
+def _published(spark: SparkSession, messages: DataFrame, name: str) -> DataFrame:
+    """Writes one message per row to a fresh folder and reads them back."""
+    out = os.path.join(fresh_dir(spark, name), "messages")
+    messages.write.mode("error").parquet(out)
+    return spark.read.parquet(out)
+
+
+def _text_lines(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
+    """Writes tuple lines to a fresh text folder and reads them back in period order."""
+    out = os.path.join(fresh_dir(spark, name), "lines")
+    export.write_text_lines(lines, out)
+    start = F.regexp_extract(F.col("value"), r"^\((-?[0-9]+),", 1).cast("bigint")
+    return spark.read.text(out).orderBy(start).select(F.col("value").alias("line"))
+
+
 def export_top_articles_json(spark: SparkSession, folder: str) -> DataFrame:
-    return export.period_list_json(top_articles_daily(spark, folder), "pos",
-                                   "article_id", "n_comments")
+    messages = export.period_list_json(top_articles_daily(spark, folder), "pos",
+                                       "article_id", "n_comments")
+    out = os.path.join(fresh_dir(spark, "top_articles_json"), "messages")
+    export.write_messages_text(messages, out)
+    return spark.read.text(out)
 
 
 def export_slot_profile_text(spark: SparkSession, folder: str) -> DataFrame:
-    return export.tuple_lines(slot_profile_daily(spark, folder), "slot", "slot",
-                              "n_comments")
+    lines = export.tuple_lines(slot_profile_daily(spark, folder), "slot", "slot", "n_comments")
+    return _text_lines(spark, lines, "slot_profile_text")
 
 
 def export_top_users_text(spark: SparkSession, folder: str) -> DataFrame:
-    return export.tuple_lines(top_users_daily(spark, folder), "pos", "user_id", "score")
+    lines = export.tuple_lines(top_users_daily(spark, folder), "pos", "user_id", "score")
+    return _text_lines(spark, lines, "top_users_text")
 
 
 def export_article_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return export.article_rank_records(top_articles_daily(spark, folder))
+    records = export.article_rank_records(top_articles_daily(spark, folder))
+    return _published(spark, records, "article_rank")
 
 
 def export_user_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return export.user_rank_records(top_users_daily(spark, folder))
+    records = export.user_rank_records(top_users_daily(spark, folder))
+    return _published(spark, records, "user_rank")
 
 
 def export_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return export.slot_count_records(slot_profile_daily(spark, folder))
+    records = export.slot_count_records(slot_profile_daily(spark, folder))
+    return _published(spark, records, "slot_counts")
