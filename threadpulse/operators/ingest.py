@@ -146,27 +146,32 @@ def check_feed(messages: DataFrame) -> DataFrame:
     """Topic messages with typed comment columns and the reason of rejection.
 
     ``reason`` is ``json`` when the value is not one JSON object, else the
-    first failing field, else NULL.
+    first failing field, else NULL.  Parsing is staged through named columns
+    (the variant value, then each field's JSON type and text) so that every
+    expression is evaluated once and the generated code stays small.
     """
     parsed = messages.withColumn("_v", F.try_parse_json(F.col("value")))
-    fields = {f: F.variant_get(F.col("_v"), f"$.{f}", "variant") for f in WIRE_FIELDS}
+    v = F.col("_v")
     parsed = parsed.select(
         "*",
-        F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"),
-                   F.lit(False)).alias("_obj"),
-        *[F.schema_of_variant(c).alias(f"_t_{f}") for f, c in fields.items()],
-        *[F.try_variant_get(c, "$", "string").alias(f"_s_{f}") for f, c in fields.items()],
+        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_obj"),
+        *[F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"_t_{f}")
+          for f in WIRE_FIELDS],
+        *[F.try_variant_get(v, f"$.{f}", "string").alias(f"_s_{f}") for f in WIRE_FIELDS],
     )
-    text: dict[str, Column] = {}
-    type_fail: dict[str, Column] = {}
+    staged = []
     for f in WIRE_FIELDS:
         kind = F.col(f"_t_{f}")
         if f in NUMERIC_FIELDS:
-            ok = kind.isin("STRING", "BIGINT")
+            ok = F.coalesce(kind.isin("STRING", "BIGINT"), F.lit(False))
         else:
             ok = kind.isNull() | kind.isin("STRING", "VOID")
-        type_fail[f] = ~ok
-        text[f] = F.when(ok & (kind != "VOID"), F.col(f"_s_{f}"))
+        staged.append((~ok).alias(f"_tf_{f}"))
+        staged.append(F.when(ok & F.coalesce(kind != "VOID", F.lit(True)),
+                             F.col(f"_s_{f}")).alias(f"_x_{f}"))
+    parsed = parsed.select(*messages.columns, "_obj", *staged)
+    text = {f: F.col(f"_x_{f}") for f in WIRE_FIELDS}
+    type_fail = {f: F.col(f"_tf_{f}") for f in WIRE_FIELDS}
     checked = _with_checks(parsed, text, type_fail)
     return checked.withColumn(
         "reason", F.when(~F.col("_obj"), F.lit("json")).otherwise(F.col("reason")))
