@@ -67,8 +67,11 @@ def archive_to_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comment_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the typed comment table and its quarantine; returns the quarantine."""
-    return spark.read.parquet(os.path.join(_write_archive(spark, folder), "rejects"))
+    """Writes the quarantine of rejected export rows; returns it."""
+    use_utc(spark)
+    out = os.path.join(fresh_dir(spark, "quarantine"), "rejects")
+    ingest.comment_rejects(read_archive(spark, folder)).write.mode("error").parquet(out)
+    return spark.read.parquet(out)
 
 
 def archive_to_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -84,3 +84,26 @@ def read_latest(spark: SparkSession, root: str, key_cols: Sequence[str],
         return spark.createDataFrame([], empty_schema)
     current = latest_groups(df, key_cols) if whole_groups else latest_rows(df, key_cols)
     return current.select(*columns)
+
+
+def start_publish_kafka(spark: SparkSession, out_root: str, schema: str, value: Column,
+                        bootstrap_servers: str, topic: str, checkpoint: str,
+                        key: Column | None = None, trigger: str | None = "available"):
+    """Streams the rows of an output folder to a Kafka topic as they appear.
+
+    ``value`` (and ``key``) are column expressions over the output's columns;
+    they are sent as their string form unless already binary.  Delivery is
+    at least once, as Kafka's sink provides; consumers key on the period.
+    Needs the Kafka connector on the class path.
+    """
+    from threadpulse.streaming.ingest import apply_trigger
+
+    rows = spark.readStream.schema(schema).parquet(out_root)
+    cols = [value.cast("string").alias("value")]
+    if key is not None:
+        cols.insert(0, key.cast("string").alias("key"))
+    writer = (rows.select(*cols).writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("topic", topic)
+              .option("checkpointLocation", checkpoint))
+    return apply_trigger(writer, trigger).start()
