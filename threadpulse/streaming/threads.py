@@ -7,7 +7,9 @@ aggregate.  Each micro-batch (in ``foreachBatch``):
 1. reads the greatest event time of earlier batches from a progress log,
    giving the watermark ``W_prev`` the batch arrived under;
 2. appends its rows to the parent index (seeded once from the archive) and
-   its on-time rows (period still open at ``W_prev``) to the crediting rows;
+   its on-time rows (period still open at ``W_prev``) to the crediting rows,
+   which are stored by period so later batches read only the periods they
+   rank;
 3. ranks the periods that close with this batch (``closed`` mode) or every
    period still open (``update`` mode), resolving replies against the whole
    index as it stands.
@@ -23,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadpulse.functions.periods import period_end_seconds, period_start
+from threadpulse.functions.periods import (
+    period_end_seconds, period_start, period_start_seconds)
 from threadpulse.operators.threads import top_users
 from threadpulse.streaming.ingest import apply_trigger
 from threadpulse.streaming.sinks import (
@@ -82,7 +85,11 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
             on_time = rows if w_prev is None else rows.filter(ends > F.lit(w_prev))
 
             write_batch(rows.filter(F.col("depth").isin(1, 2)), index_root, batch_id)
-            write_batch(on_time, rows_root, batch_id)
+            # Crediting rows are stored by period, so a batch reads only the
+            # periods it closes (or, in update mode, those still open).
+            write_batch(on_time.withColumn(
+                "period_key", period_start_seconds(F.col("create_date"), period)),
+                rows_root, batch_id, ["period_key"])
             batch_max = _scalar(rows.agg(F.max("create_date")))
             if batch_max is not None:
                 write_batch(spark.createDataFrame([(int(batch_max),)],
@@ -97,7 +104,7 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
             if crediting is None:
                 return
             crediting = crediting.filter(F.col(BATCH_COL) <= batch_id)
-            ends = period_end_seconds(F.col("create_date"), period)
+            ends = period_end_seconds(F.col("period_key"), period)
             if mode == "closed":
                 chosen = crediting.filter(ends <= F.lit(w_new))
                 if w_prev is not None:
@@ -108,7 +115,7 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
             if lookup is None:
                 return
             lookup = lookup.filter(F.col(BATCH_COL) <= batch_id)
-            ranked = top_users(chosen.drop(BATCH_COL), period, k,
+            ranked = top_users(chosen.drop(BATCH_COL, "period_key"), period, k,
                                lookup=lookup.drop(BATCH_COL))
             write_batch(ranked, out_root, batch_id)
         finally:
