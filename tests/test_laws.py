@@ -50,3 +50,38 @@ def test_registered_exports_match_their_sources(spark, sf0001):
     messages = [json.loads(r.value) for r in batch.export_top_articles_json(spark, sf0001)
                 .collect()]
     assert sum(len(m["list"]) for m in messages) == len(top)
+
+
+def test_results_ignore_row_order_and_partitioning(comments):
+    from threadpulse.operators import threads
+    shuffled = comments.repartition(5, "user_id").sortWithinPartitions("comment_id")
+    assert_same_rows(threads.top_users(shuffled, "day"),
+                     threads.top_users(comments, "day").toPandas())
+    assert_same_rows(activity.top_articles(shuffled, "thursday_week"),
+                     activity.top_articles(comments, "thursday_week").toPandas())
+
+
+def test_monthly_points_are_sums_of_daily_points(comments):
+    from pyspark.sql import functions as F
+
+    from threadpulse.operators import threads
+    daily = threads.user_points(comments, "day").withColumn(
+        "window_start", F.date_trunc("month", "window_start"))
+    summed = daily.groupBy("window_start", "user_id").agg(
+        F.sum("points").cast("bigint").alias("points"))
+    assert_same_rows(summed, threads.user_points(comments, "month").toPandas())
+
+
+def test_any_weekday_can_start_a_week(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from threadpulse.functions.periods import period_start
+    df = spark.createDataFrame([(1704326400,)], "s long")  # Thursday 2024-01-04 00:00 UTC
+    got = df.select(*[period_start(F.col("s"), f"{d}_week").alias(d) for d in
+                      ("monday", "sunday", "thursday", "friday")]).first()
+    assert got.monday == dt.datetime(2024, 1, 1)
+    assert got.sunday == dt.datetime(2023, 12, 31)
+    assert got.thursday == dt.datetime(2024, 1, 4)
+    assert got.friday == dt.datetime(2023, 12, 29)

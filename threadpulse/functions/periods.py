@@ -11,7 +11,8 @@ period name        start of the period holding a time ``s``
 ``hour``           the UTC hour
 ``day``            the UTC day
 ``thursday_week``  7-day periods aligned to 1970-01-01 (a Thursday)
-``monday_week``    7-day periods starting Monday 00:00 (1970-01-05 aligned)
+``monday_week``    7-day periods starting Monday 00:00 (1970-01-05 aligned);
+                   ``<weekday>_week`` works for every weekday
 ``month``          the UTC calendar month
 ``days30``         30-day periods aligned to 1970-01-28 (epoch minus 3 days)
 =================  ==========================================================
@@ -26,12 +27,15 @@ HOUR = 3600
 DAY = 86400
 WEEK = 7 * DAY
 
-# Offsets of the fixed-length periods from the epoch, in seconds.
+# Weeks may start on any weekday; 1970-01-01 was a Thursday, so a week
+# starting on the n-th day after Thursday is offset by n days from the epoch.
+WEEKDAYS = ("thursday", "friday", "saturday", "sunday", "monday", "tuesday", "wednesday")
+
+# Length and offset from the epoch of the fixed-length periods, in seconds.
 FIXED_PERIODS = {
     "hour": (HOUR, 0),
     "day": (DAY, 0),
-    "thursday_week": (WEEK, 0),
-    "monday_week": (WEEK, 4 * DAY),
+    **{f"{name}_week": (WEEK, n * DAY) for n, name in enumerate(WEEKDAYS)},
     "days30": (30 * DAY, 27 * DAY),
 }
 
@@ -42,8 +46,8 @@ PERIODS = (*FIXED_PERIODS, "month")
 WINDOW_ARGS = {
     "hour": ("1 hour", None),
     "day": ("1 day", None),
-    "thursday_week": ("7 days", None),
-    "monday_week": ("7 days", "4 days"),
+    **{f"{name}_week": ("7 days", f"{n} days" if n else None)
+       for n, name in enumerate(WEEKDAYS)},
     "days30": ("30 days", "27 days"),
 }
 
