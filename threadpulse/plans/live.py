@@ -9,9 +9,9 @@ take any message stream (files or a broker) and any trigger.
 from __future__ import annotations
 
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadpulse.operators.ingest import valid_comments
 from threadpulse.session import checkpoint_root, fresh_dir, use_utc
@@ -26,19 +26,22 @@ PARENT_HORIZON_SECONDS = 931_812
 # One message table per topic source and process: every output reads the
 # topic through it, and running its ingest again only takes new messages.
 _MESSAGE_TABLES: dict[str, str] = {}
+# One ingest at a time may use a message table's checkpoint.
+_INGEST_LOCK = threading.Lock()
 
 
-def _ingest(spark: SparkSession, folder: str, work: str) -> str:
+def _ingest(spark: SparkSession, folder: str) -> str:
     """Brings the message table of ``folder``'s topic up to date; returns its path."""
     use_utc(spark)
     source = table_file(folder, "comment_feed")
-    shared = _MESSAGE_TABLES.get(source)
-    if shared is None or not shared.startswith(checkpoint_root(spark)):
-        shared = fresh_dir(spark, "messages")
-        _MESSAGE_TABLES[source] = shared
-    table = os.path.join(shared, "table")
-    messages = stream_feed_files(spark, source)
-    run_to_end(ingest.start_feed_ingest(messages, table, os.path.join(shared, "_ck")))
+    with _INGEST_LOCK:
+        shared = _MESSAGE_TABLES.get(source)
+        if shared is None or not shared.startswith(checkpoint_root(spark)):
+            shared = fresh_dir(spark, "messages")
+            _MESSAGE_TABLES[source] = shared
+        table = os.path.join(shared, "table")
+        messages = stream_feed_files(spark, source)
+        run_to_end(ingest.start_feed_ingest(messages, table, os.path.join(shared, "_ck")))
     return table
 
 
@@ -47,18 +50,16 @@ def _archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_to_comments(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_dir(spark, "feed_to_comments")
-    return ingest.read_feed_comments(spark, _ingest(spark, folder, work))
+    return ingest.read_feed_comments(spark, _ingest(spark, folder))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_dir(spark, "feed_rejects")
-    return ingest.read_feed_rejects(spark, _ingest(spark, folder, work))
+    return ingest.read_feed_rejects(spark, _ingest(spark, folder))
 
 
 def _closed_ranks(spark: SparkSession, folder: str, period: str, name: str) -> DataFrame:
     work = fresh_dir(spark, name)
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     out = os.path.join(work, "ranks")
     run_to_end(activity.start_closed_article_ranks(
         stream_feed_comments(spark, table), period, out, os.path.join(work, "_ck")))
@@ -79,7 +80,7 @@ def stream_top_articles_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 def _closed_slots(spark: SparkSession, folder: str, period: str, name: str) -> DataFrame:
     work = fresh_dir(spark, name)
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     out = os.path.join(work, "slots")
     run_to_end(activity.start_closed_slot_counts(
         stream_feed_comments(spark, table), period, out, os.path.join(work, "_ck")))
@@ -96,7 +97,7 @@ def stream_slot_profile_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_slot_profile_monthly(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "stream_slot_profile_monthly")
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     out = os.path.join(work, "slots")
     run_to_end(activity.start_revised_slot_counts(
         stream_feed_comments(spark, table), "month", out, os.path.join(work, "_ck")))
@@ -105,7 +106,7 @@ def stream_slot_profile_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_running_top_articles(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "stream_running_top_articles")
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     run_to_end(activity.start_running_article_ranks(
         stream_feed_comments(spark, table), work, os.path.join(work, "_ck")))
     return activity.read_running_ranks(spark, work)
@@ -113,7 +114,7 @@ def stream_running_top_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_slot_changelog(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "live_slot_changelog")
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     out = os.path.join(work, "changelog")
     run_to_end(activity.start_slot_changelog(
         stream_feed_comments(spark, table), out, os.path.join(work, "_ck")))
@@ -123,7 +124,7 @@ def live_slot_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def _top_users(spark: SparkSession, folder: str, period: str, mode: str,
                name: str) -> DataFrame:
     work = fresh_dir(spark, name)
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     run_to_end(threads.start_top_users(
         stream_feed_comments(spark, table), _archive(spark, folder), period, work,
         os.path.join(work, "_ck"), mode=mode))
@@ -146,14 +147,14 @@ def stream_top_users_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_comment_stats(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "live_comment_stats")
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     live.run_live_outputs(spark, table, _archive(spark, folder), work)
     return live.read_live_outputs(spark, work)
 
 
 def parent_index(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "parent_index")
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     index_root = os.path.join(work, "index")
     run_to_end(threads.start_parent_index(
         stream_feed_comments(spark, table), _archive(spark, folder), index_root,
@@ -163,7 +164,7 @@ def parent_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "stream_late_rows")
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     run_to_end(live.start_late_row_count(
         stream_feed_comments(spark, table), work, os.path.join(work, "_ck")))
     return live.read_late_rows(spark, work)
@@ -171,7 +172,7 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_outer_join(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "stream_outer_join")
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     out = os.path.join(work, "joined")
     run_to_end(live.start_reply_outer_join(spark, table, out, os.path.join(work, "_ck")))
     return spark.read.schema(live.OUTER_JOIN_SCHEMA).parquet(out)
@@ -179,7 +180,7 @@ def stream_outer_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def console_rankings(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "console_rankings")
-    table = _ingest(spark, folder, work)
+    table = _ingest(spark, folder)
     run_to_end(threads.start_top_users(
         stream_feed_comments(spark, table), _archive(spark, folder), "month", work,
         os.path.join(work, "_ck"), mode="update"))
