@@ -159,3 +159,20 @@ def test_live_job_messages_equal_batch(spark, sf001):
     assert {k[:2] for k in got} <= {("query1", "hour"), ("query1", "day"), ("query1", "week"),
                                     ("query2", "day"), ("query2", "week"), ("query2", "month"),
                                     ("query3", "month")}
+
+
+def test_parent_index_equals_batch_rule(spark, sf001):
+    from pyspark.sql import Window
+
+    from threadpulse.plans import live
+    archive = valid_comments(read_archive(spark, sf001))
+    feed = _feed_rows(spark, sf001).drop("topic_partition", "msg_offset", "msg_time")
+    both = archive.unionByName(feed).filter(F.col("depth").isin(1, 2))
+    newest = both.agg(F.max("create_date")).first()[0]
+    order = Window.partitionBy("comment_id").orderBy(
+        F.col("approve_date").desc(), F.col("recommendations").desc(), F.col("user_id").asc())
+    expected = (both.withColumn("_r", F.row_number().over(order)).filter("_r = 1")
+                .filter(F.col("create_date") >= newest - live.PARENT_HORIZON_SECONDS)
+                .select("comment_id", "user_id", "depth",
+                        F.col("recommendations").alias("likes"), "in_reply_to", "create_date"))
+    assert_same_rows(live.parent_index(spark, sf001), expected.toPandas())
