@@ -147,17 +147,23 @@ def check_feed(messages: DataFrame) -> DataFrame:
 
     ``reason`` is ``json`` when the value is not one JSON object, else the
     first failing field, else NULL.  Parsing is staged through named columns
-    (the variant value, then each field's JSON type and text) so that every
-    expression is evaluated once and the generated code stays small.
+    (the variant value, its fields, then each field's JSON type and text) so
+    that every expression is evaluated once and the generated code stays
+    small.
     """
     parsed = messages.withColumn("_v", F.try_parse_json(F.col("value")))
     v = F.col("_v")
+    # One cast of the object into a struct of variant fields, instead of a
+    # path lookup per field and per use.
+    fields = "struct<" + ",".join(f"{f}:variant" for f in WIRE_FIELDS) + ">"
     parsed = parsed.select(
         "*",
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_obj"),
-        *[F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"_t_{f}")
-          for f in WIRE_FIELDS],
-        *[F.try_variant_get(v, f"$.{f}", "string").alias(f"_s_{f}") for f in WIRE_FIELDS],
+        F.try_variant_get(v, "$", fields).alias("_f"))
+    parsed = parsed.select(
+        "*",
+        *[F.schema_of_variant(F.col("_f")[f]).alias(f"_t_{f}") for f in WIRE_FIELDS],
+        *[F.try_variant_get(F.col("_f")[f], "$", "string").alias(f"_s_{f}") for f in WIRE_FIELDS],
     )
     staged = []
     for f in WIRE_FIELDS:
@@ -177,16 +183,27 @@ def check_feed(messages: DataFrame) -> DataFrame:
         "reason", F.when(~F.col("_obj"), F.lit("json")).otherwise(F.col("reason")))
 
 
+def _rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """The rows of ``df`` where ``keep`` holds, projected to ``columns``.
+
+    Emitted through ``inline`` of a zero- or one-element array rather than a
+    filter: a filter on a computed column would be pushed below the
+    projection with the parse substituted into it, parsing every message
+    twice.
+    """
+    return df.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
+
+
 def feed_comments(messages: DataFrame) -> DataFrame:
     """Typed comments from the topic messages that pass, with their position."""
-    return (check_feed(messages).filter(F.col("reason").isNull())
-            .select(*_typed_columns(), *FEED_POSITION))
+    return _rows_where(check_feed(messages), F.col("reason").isNull(),
+                       [*_typed_columns(), *[F.col(c) for c in FEED_POSITION]])
 
 
 def feed_rejects(messages: DataFrame) -> DataFrame:
     """Topic messages that fail parsing or validation, with ``reason``."""
-    return (check_feed(messages).filter(F.col("reason").isNotNull())
-            .select(*FEED_SCHEMA.names, "reason"))
+    return _rows_where(check_feed(messages), F.col("reason").isNotNull(),
+                       [F.col(c) for c in (*FEED_SCHEMA.names, "reason")])
 
 
 def feed_outcomes(messages: DataFrame) -> DataFrame:
