@@ -105,3 +105,24 @@ def test_reply_credits_parent_arriving_later(spark, scratch_dir):
     day10 = [(r.user_id, r.score) for r in sorted(ranks, key=lambda r: r.pos)
              if r.window_start == dt.datetime(2024, 1, 10)]
     assert day10 == [(10, 1.6), (20, 0.0)]
+
+
+def test_arrival_replay_counts_late_rows(spark):
+    from threadpulse.operators.lateness import late_rows
+    # Made-up rows: (create time, type, broker time); batches are broker hours.
+    rows = [("2024-01-20 00:00:00", "comment", "2024-01-20 01:10:00"),
+            ("2024-01-05 10:00:00", "comment", "2024-01-20 02:30:00"),
+            ("2024-01-19 00:00:00", "userReply", "2024-01-20 02:40:00"),
+            ("2024-01-04 00:00:00", "userReply", "2024-01-20 01:20:00")]
+    df = spark.createDataFrame(
+        [(int(dt.datetime.strptime(c, "%Y-%m-%d %H:%M:%S").replace(
+            tzinfo=dt.timezone.utc).timestamp()), t,
+          dt.datetime.strptime(m, "%Y-%m-%d %H:%M:%S")) for c, t, m in rows],
+        "create_date long, comment_type string, msg_time timestamp")
+    got = {(r.query, r.period, r.window_start): r.late_rows for r in late_rows(df).collect()}
+    # The first hour (W unset) keeps everything; the second arrives under W = Jan 13.
+    assert got[("query1", "day", dt.datetime(2024, 1, 5))] == 1
+    assert got[("query2", "week", dt.datetime(2024, 1, 1))] == 1
+    assert ("query1", "day", dt.datetime(2024, 1, 4)) not in got
+    assert ("query1", "day", dt.datetime(2024, 1, 19)) not in got
+    assert all(k[0] != "query3" for k in got)

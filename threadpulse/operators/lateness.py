@@ -1,0 +1,70 @@
+"""Which stream rows arrive after their period has closed.
+
+A replay of the topic in arrival order: messages are grouped into
+micro-batches by broker time (one batch per ``batch_seconds``), and the
+watermark a batch arrives under is the greatest event time of all earlier
+batches minus the delay.  A row is late for a period length when its
+period ended at or before that watermark, exactly as a windowed stream
+aggregate with that watermark would drop it.
+
+The per-batch maxima form a small table (one row per broker interval); a
+running maximum over it gives each batch's watermark, which is joined back
+to the rows by batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from threadpulse.functions.periods import period_end_seconds, period_start
+
+DEFAULT_OUTPUTS = (
+    ("query1", "hour", "hour", None),
+    ("query1", "day", "day", None),
+    ("query1", "week", "thursday_week", None),
+    ("query2", "day", "day", "comment"),
+    ("query2", "week", "monday_week", "comment"),
+    ("query2", "month", "month", "comment"),
+    ("query3", "month", "month", None),
+)
+
+
+def arrival_watermarks(rows: DataFrame, delay_seconds: int, batch_seconds: int) -> DataFrame:
+    """Adds ``watermark``: the watermark in force when each row's batch arrived
+    (NULL for the first batch, which nothing precedes)."""
+    batch = F.floor(F.unix_seconds(F.col("msg_time").cast("timestamp")) / F.lit(batch_seconds))
+    keyed = rows.withColumn("_batch", batch)
+    maxima = keyed.groupBy("_batch").agg(F.max("create_date").alias("_top"))
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = maxima.select("_batch", (F.max("_top").over(earlier) - F.lit(delay_seconds))
+                          .alias("watermark"))
+    return keyed.join(marks, "_batch").drop("_batch")
+
+
+def late_rows(rows: DataFrame, delay_seconds: int = 7 * 86400, batch_seconds: int = 3600,
+              outputs: Sequence[tuple[str, str, str, str | None]] = DEFAULT_OUTPUTS
+              ) -> DataFrame:
+    """Late rows per output and period: ``query, period, window_start, late_rows``.
+
+    ``rows`` are typed comments with their broker ``msg_time``; each output is
+    (query name, period label, period, required comment type or None).
+    """
+    marked = arrival_watermarks(rows.select("create_date", "comment_type", "msg_time"),
+                                delay_seconds, batch_seconds)
+    frames = []
+    for query, label, period, kind in outputs:
+        late: Column = period_end_seconds(F.col("create_date"), period) <= F.col("watermark")
+        if kind is not None:
+            late = late & (F.col("comment_type") == kind)
+        frames.append(marked.filter(late).groupBy(
+            period_start(F.col("create_date"), period).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("late_rows"))
+            .select(F.lit(query).alias("query"), F.lit(label).alias("period"),
+                    "window_start", "late_rows"))
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result

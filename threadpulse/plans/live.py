@@ -13,6 +13,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadpulse.operators import lateness
 from threadpulse.operators.ingest import valid_comments
 from threadpulse.session import checkpoint_root, fresh_dir, use_utc
 from threadpulse.sources.tables import read_archive, stream_feed_files, table_file
@@ -163,11 +164,10 @@ def parent_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_dir(spark, "stream_late_rows")
+    """Late rows per output and period when the topic is replayed in arrival
+    order, one micro-batch per broker hour, under the 7-day watermark."""
     table = _ingest(spark, folder)
-    run_to_end(live.start_late_row_count(
-        stream_feed_comments(spark, table), work, os.path.join(work, "_ck")))
-    return live.read_late_rows(spark, work)
+    return lateness.late_rows(ingest.read_feed_comments(spark, table))
 
 
 def stream_outer_join(spark: SparkSession, folder: str) -> DataFrame:
