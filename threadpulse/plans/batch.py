@@ -16,9 +16,8 @@ from threadpulse.operators import activity, export, filters, ingest, threads
 from threadpulse.session import checkpoint_root, fresh_dir, use_utc
 from threadpulse.sources.tables import read_archive
 
-# The reference deployment kept parents for 360 s of wall-clock time while
-# replaying 107.8 days of comments in one hour; at that replay speed the
-# retention covers 931,812 s of event time.
+# Parent retention for the horizon variant, in event-time seconds: 360 s of
+# wall-clock retention while 107.8 days of comments are replayed in one hour.
 PARENT_HORIZON_SECONDS = 931_812
 
 
