@@ -44,12 +44,43 @@ FEED_COMMENT_COLUMNS = COMMENT_COLUMNS + FEED_POSITION
 REJECT_COLUMNS = tuple(FEED_SCHEMA.names) + ("reason",)
 
 
+# Session setting naming the number of state partitions of new streaming
+# queries; by default one per core of the cluster.
+STATE_PARTITIONS_CONF = "threadpulse.streaming.statePartitions"
+
+
+class _StartableWithPartitions:
+    """A stream writer whose ``start`` fixes the number of state partitions.
+
+    Spark records ``spark.sql.shuffle.partitions`` in a query's checkpoint
+    when the query first starts, and its stateful operators keep that many
+    state-store partitions for life.  The session's value is meant for batch
+    shuffles (and may be far too high or low for state), so it is set only
+    while the query starts.
+    """
+
+    def __init__(self, writer):
+        self._writer = writer
+
+    def start(self, *args, **kwargs):
+        spark = SparkSession.active()
+        wanted = spark.conf.get(STATE_PARTITIONS_CONF, None) or str(
+            spark.sparkContext.defaultParallelism)
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", wanted)
+        try:
+            return self._writer.start(*args, **kwargs)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def apply_trigger(writer, trigger: str | None):
     """``available`` reads what is there and stops; otherwise a processing-time
-    interval such as ``"10 seconds"``."""
+    interval such as ``"10 seconds"``.  The returned writer's ``start`` sizes
+    the query's state partitions (see ``STATE_PARTITIONS_CONF``)."""
     if trigger in (None, "available"):
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
+        return _StartableWithPartitions(writer.trigger(availableNow=True))
+    return _StartableWithPartitions(writer.trigger(processingTime=trigger))
 
 
 def start_feed_ingest(messages: DataFrame, table_path: str, checkpoint: str,
