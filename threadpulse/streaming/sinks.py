@@ -25,7 +25,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
      .partitionBy(*partition_cols, BATCH_COL).parquet(root))
 
 
-def _exists(spark: SparkSession, root: str) -> bool:
+def path_exists(spark: SparkSession, root: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,7 +34,7 @@ def _exists(spark: SparkSession, root: str) -> bool:
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """All batch rows with their ``batch_id``, or None before the first batch."""
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return None
     reader = spark.read
     if schema is not None:

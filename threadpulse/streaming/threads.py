@@ -30,7 +30,7 @@ from threadpulse.functions.periods import (
 from threadpulse.operators.threads import top_users
 from threadpulse.streaming.ingest import apply_trigger
 from threadpulse.streaming.sinks import (
-    BATCH_COL, _exists, read_batches, read_latest, read_appended, write_batch)
+    BATCH_COL, path_exists, read_batches, read_latest, read_appended, write_batch)
 
 DELAY_SECONDS = 7 * 86400
 SEED_BATCH = -1
@@ -49,7 +49,7 @@ def _scalar(df: DataFrame):
 def seed_index(archive_comments: DataFrame, index_root: str) -> None:
     """Writes the archive's possible parents into the index, once."""
     spark = archive_comments.sparkSession
-    if _exists(spark, f"{index_root}/{BATCH_COL}={SEED_BATCH}"):
+    if path_exists(spark, f"{index_root}/{BATCH_COL}={SEED_BATCH}"):
         return
     parents = archive_comments.filter(F.col("depth").isin(1, 2)).select(*THREAD_COLUMNS)
     write_batch(parents, index_root, SEED_BATCH)
@@ -159,7 +159,7 @@ def start_parent_index(comments: DataFrame, archive_comments: DataFrame, index_r
     replaces its own rows.
     """
     spark = archive_comments.sparkSession
-    if not _exists(spark, f"{index_root}/_seeded"):
+    if not path_exists(spark, f"{index_root}/_seeded"):
         write_batch(_index_rows(archive_comments), index_root, SEED_BATCH, ["create_day"])
         spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
             f"{index_root}/_seeded")
