@@ -176,3 +176,13 @@ def test_parent_index_equals_batch_rule(spark, sf001):
                 .select("comment_id", "user_id", "depth",
                         F.col("recommendations").alias("likes"), "in_reply_to", "create_date"))
     assert_same_rows(live.parent_index(spark, sf001), expected.toPandas())
+
+
+def test_slot_changelog_state_equals_daily_profile(spark, sf001):
+    from threadpulse.plans import live
+    state = {(r.window_start, int.from_bytes(r.key, "big", signed=True)):
+             int.from_bytes(r.value, "big", signed=True)
+             for r in live.live_slot_changelog(spark, sf001).collect()}
+    expected = {(r.window_start, r.slot): r.n_comments
+                for r in activity.slot_counts(_feed_rows(spark, sf001), "day").collect()}
+    assert state == expected
