@@ -51,10 +51,13 @@ def _archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_to_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic into the message table; returns the typed comments with their position."""
     return ingest.read_feed_comments(spark, _ingest(spark, folder))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic into the message table; returns the rejected messages with their
+    reason."""
     return ingest.read_feed_rejects(spark, _ingest(spark, folder))
 
 
@@ -68,14 +71,17 @@ def _closed_ranks(spark: SparkSession, folder: str, period: str, name: str) -> D
 
 
 def stream_top_articles_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and emits each closed hour's three most-commented articles."""
     return _closed_ranks(spark, folder, "hour", "stream_top_articles_hourly")
 
 
 def stream_top_articles_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and emits each closed day's three most-commented articles."""
     return _closed_ranks(spark, folder, "day", "stream_top_articles_daily")
 
 
 def stream_top_articles_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and emits each closed Thursday week's top three articles."""
     return _closed_ranks(spark, folder, "thursday_week", "stream_top_articles_weekly")
 
 
@@ -89,14 +95,17 @@ def _closed_slots(spark: SparkSession, folder: str, period: str, name: str) -> D
 
 
 def stream_slot_profile_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and emits each closed day's slot profile."""
     return _closed_slots(spark, folder, "day", "stream_slot_profile_daily")
 
 
 def stream_slot_profile_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and emits each closed Monday week's slot profile."""
     return _closed_slots(spark, folder, "monday_week", "stream_slot_profile_weekly")
 
 
 def stream_slot_profile_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and keeps revised monthly slot counts, open months included."""
     work = fresh_dir(spark, "stream_slot_profile_monthly")
     table = _ingest(spark, folder)
     out = os.path.join(work, "slots")
@@ -106,6 +115,7 @@ def stream_slot_profile_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_running_top_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and keeps each day's top three revised as comments arrive."""
     work = fresh_dir(spark, "stream_running_top_articles")
     table = _ingest(spark, folder)
     run_to_end(activity.start_running_article_ranks(
@@ -114,6 +124,8 @@ def stream_running_top_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_slot_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic, publishing every revision of a day's slot count as binary records;
+    returns the final state."""
     work = fresh_dir(spark, "live_slot_changelog")
     table = _ingest(spark, folder)
     out = os.path.join(work, "changelog")
@@ -135,18 +147,24 @@ def _top_users(spark: SparkSession, folder: str, period: str, mode: str,
 
 
 def stream_top_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and emits each closed day's top ten users, resolving parents from
+    archive and stream."""
     return _top_users(spark, folder, "day", "closed", "stream_top_users_daily")
 
 
 def stream_top_users_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and emits each closed Monday week's top ten users."""
     return _top_users(spark, folder, "monday_week", "closed", "stream_top_users_weekly")
 
 
 def stream_top_users_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic and keeps each month's top ten users revised, open months included."""
     return _top_users(spark, folder, "month", "update", "stream_top_users_monthly")
 
 
 def live_comment_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The live job: one topic read feeding seven outputs, each in its own folder; returns all
+    messages."""
     work = fresh_dir(spark, "live_comment_stats")
     table = _ingest(spark, folder)
     live.run_live_outputs(spark, table, _archive(spark, folder), work)
@@ -154,6 +172,8 @@ def live_comment_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parent_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintains the expiring index of possible parents from archive and stream; returns its
+    state."""
     work = fresh_dir(spark, "parent_index")
     table = _ingest(spark, folder)
     index_root = os.path.join(work, "index")
@@ -171,6 +191,7 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_outer_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Left-joins the stream of direct comments with the stream of same-day user replies."""
     work = fresh_dir(spark, "stream_outer_join")
     table = _ingest(spark, folder)
     out = os.path.join(work, "joined")
@@ -179,6 +200,8 @@ def stream_outer_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def console_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the monthly user ranking stream and prints each revision to the console; returns
+    the rankings."""
     work = fresh_dir(spark, "console_rankings")
     table = _ingest(spark, folder)
     run_to_end(threads.start_top_users(
