@@ -186,3 +186,23 @@ def test_slot_changelog_state_equals_daily_profile(spark, sf001):
     expected = {(r.window_start, r.slot): r.n_comments
                 for r in activity.slot_counts(_feed_rows(spark, sf001), "day").collect()}
     assert state == expected
+
+
+def test_outer_join_matches_batch_join(spark, sf001):
+    from threadpulse.functions.periods import period_start
+    from threadpulse.plans import live
+    got = live.stream_outer_join(spark, sf001).cache()
+    rows = _feed_rows(spark, sf001)
+    day = period_start(F.col("create_date"), "day")
+    direct = rows.filter(F.col("comment_type") == "comment").select(
+        "comment_id", "user_id", day.alias("day_start"))
+    replies = rows.filter(F.col("comment_type") == "userReply").select(
+        F.col("comment_id").alias("reply_id"), F.col("user_id").alias("reply_user_id"),
+        F.col("in_reply_to").alias("comment_id"), day.alias("day_start"))
+    matched = direct.join(replies, ["comment_id", "day_start"]).select(
+        "comment_id", "user_id", "day_start", "reply_id", "reply_user_id")
+    assert_same_rows(got.filter(F.col("reply_id").isNotNull()), matched.toPandas())
+    unmatched = got.filter(F.col("reply_id").isNull())
+    assert unmatched.join(replies, ["comment_id", "day_start"], "left_semi").count() == 0
+    assert unmatched.join(direct, ["comment_id", "day_start"], "left_anti").count() == 0
+    assert unmatched.count() > 0
