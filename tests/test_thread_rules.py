@@ -83,3 +83,13 @@ def test_orphans_and_resolvable_partition_user_replies(comments):
     resolved = {r.comment_id for r in threads.resolvable_replies(comments).collect()}
     assert orphans == {9}
     assert resolved == {3, 4, 8, 11}
+
+
+def test_custom_weights(comments):
+    from decimal import Decimal
+
+    from threadpulse.operators.threads import ScoreWeights
+    weights = ScoreWeights(like=Decimal("1"), reply=Decimal("2"), pick_boost=Decimal("2"))
+    daily = by_period(threads.top_users(comments, "day", weights=weights), "user_id", "score")
+    # User 10: 10 picked likes (20) + a reply (2) + a root credit (2); user 20: 10 likes + a reply.
+    assert daily[day(2018, 1, 1)] == [(10, 24.0), (20, 12.0), (50, 1.0), (40, 0.0), (60, 0.0)]

@@ -22,6 +22,9 @@ only combined per (period, parent, second).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +33,47 @@ from threadpulse.operators.filters import like_tenths, user_replies
 from threadpulse.operators.ranking import top_k
 
 USERS_K = 10
-LIKE_POINTS = 30
-PICK_POINTS = 33
-REPLY_POINTS = 70
+
+
+@dataclass(frozen=True)
+class ScoreWeights:
+    """Score = ``like * likes + reply * replies``, where an editor's pick counts
+    its likes ``pick_boost`` times.
+
+    Weights are decimals, so points are whole numbers of ``1 / scale`` and
+    sums are exact; the score is divided by ``scale`` once, at the end.
+    """
+
+    like: Decimal = Decimal("0.3")
+    reply: Decimal = Decimal("0.7")
+    pick_boost: Decimal = Decimal("1.1")
+
+    @property
+    def scale(self) -> int:
+        """The smallest power of ten that makes every point value whole."""
+        values = (self.like, self.like * self.pick_boost, self.reply)
+        for digits in range(0, 13):
+            scale = 10 ** digits
+            if all((v * scale) == (v * scale).to_integral_value() for v in values):
+                return scale
+        raise ValueError("weights need at most 12 decimal places")
+
+    @property
+    def like_points(self) -> int:
+        return int(self.like * self.scale)
+
+    @property
+    def pick_points(self) -> int:
+        return int(self.like * self.pick_boost * self.scale)
+
+    @property
+    def reply_points(self) -> int:
+        return int(self.reply * self.scale)
+
+
+# The default weights: in hundredths of a point, 30 per like, 33 per like of
+# an editor's pick and 70 per reply.
+DEFAULT_WEIGHTS = ScoreWeights()
 
 
 def _window(period: str) -> Column:
@@ -133,52 +174,61 @@ def _hop_credits(comments: DataFrame, period: str, last_day: bool = False,
     return reply_credit.unionByName(root_credit)
 
 
-def _entry_points(comments: DataFrame, period: str) -> DataFrame:
+def _like_points(weights: ScoreWeights) -> Column:
+    return F.col("recommendations") * F.when(
+        F.col("editors_selection"), F.lit(weights.pick_points)).otherwise(
+        F.lit(weights.like_points))
+
+
+def _entry_points(comments: DataFrame, period: str, weights: ScoreWeights) -> DataFrame:
     """Like points of depth-1 rows and zero entries of depth-2 rows."""
-    points = (F.when(F.col("depth") == 1,
-                     F.col("recommendations") * F.when(
-                         F.col("editors_selection"), F.lit(PICK_POINTS))
-                     .otherwise(F.lit(LIKE_POINTS)))
+    points = (F.when(F.col("depth") == 1, _like_points(weights))
               .otherwise(F.lit(0)).cast("bigint"))
     return (comments.filter(F.col("depth").isin(1, 2))
             .select(_window(period), "user_id", points.alias("points")))
 
 
 def user_points(comments: DataFrame, period: str, last_day: bool = False,
-                horizon: int | None = None, lookup: DataFrame | None = None) -> DataFrame:
-    """Points per period and credited user: ``window_start, user_id, points``.
+                horizon: int | None = None, lookup: DataFrame | None = None,
+                weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Points per period and credited user: ``window_start, user_id, points``,
+    in units of ``1 / weights.scale``.
 
     ``lookup`` holds the rows replies are resolved against; by default the
     crediting rows themselves.
     """
     credits = _hop_credits(comments, period, last_day, horizon, lookup).select(
-        "window_start", "user_id", (F.col("n") * F.lit(REPLY_POINTS)).alias("points"))
-    return (_entry_points(comments, period).unionByName(credits)
+        "window_start", "user_id", (F.col("n") * F.lit(weights.reply_points)).alias("points"))
+    return (_entry_points(comments, period, weights).unionByName(credits)
             .groupBy("window_start", "user_id")
             .agg(F.sum("points").cast("bigint").alias("points")))
 
 
-def rank_users(points: DataFrame, k: int = USERS_K) -> DataFrame:
+def rank_users(points: DataFrame, k: int = USERS_K, scale: int = DEFAULT_WEIGHTS.scale
+               ) -> DataFrame:
     """The ``k`` users with the most points per period, ties by smaller id.
 
-    Columns ``window_start, pos, user_id, score`` with score = points / 100.
+    Columns ``window_start, pos, user_id, score`` with score = points / scale.
     """
     return (top_k(points, ["window_start"],
                   [F.col("points").desc(), F.col("user_id").asc()], k)
             .select("window_start", "pos", "user_id",
-                    (F.col("points") / F.lit(100.0)).alias("score")))
+                    (F.col("points") / F.lit(float(scale))).alias("score")))
 
 
 def top_users(comments: DataFrame, period: str, k: int = USERS_K,
               last_day: bool = False, horizon: int | None = None,
-              lookup: DataFrame | None = None) -> DataFrame:
+              lookup: DataFrame | None = None,
+              weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """The ``k`` top-scoring users of each period.
 
     ``horizon`` (seconds) credits a parent or root only when it is at most that
     much older than the reply.  ``last_day`` counts, per period and parent,
-    only the replies of the latest day that had any.
+    only the replies of the latest day that had any.  ``weights`` sets the
+    like and reply weights and the editor's-pick boost.
     """
-    return rank_users(user_points(comments, period, last_day, horizon, lookup), k)
+    return rank_users(user_points(comments, period, last_day, horizon, lookup, weights), k,
+                      weights.scale)
 
 
 def user_totals(comments: DataFrame, period: str = "day") -> DataFrame:
@@ -201,13 +251,15 @@ def user_totals(comments: DataFrame, period: str = "day") -> DataFrame:
                  F.sum("n").cast("bigint").alias("replies")))
 
 
-def user_scores(comments: DataFrame, period: str = "day") -> DataFrame:
+def user_scores(comments: DataFrame, period: str = "day",
+                weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Every credited user's score per period: ``window_start, user_id, score``."""
-    return user_points(comments, period).select(
-        "window_start", "user_id", (F.col("points") / F.lit(100.0)).alias("score"))
+    return user_points(comments, period, weights=weights).select(
+        "window_start", "user_id", (F.col("points") / F.lit(float(weights.scale))).alias("score"))
 
 
-def user_contributions(comments: DataFrame, period: str = "day") -> DataFrame:
+def user_contributions(comments: DataFrame, period: str = "day",
+                       weights: ScoreWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Every single credit before summing, one row per credit.
 
     Columns ``window_start, user_id, kind, source_comment_id, points``; kind is
@@ -219,9 +271,7 @@ def user_contributions(comments: DataFrame, period: str = "day") -> DataFrame:
                        F.when(F.col("depth") == 1, F.lit("likes"))
                        .otherwise(F.lit("entry")).alias("kind"),
                        F.col("comment_id").alias("source_comment_id"),
-                       F.when(F.col("depth") == 1, F.col("recommendations") * F.when(
-                           F.col("editors_selection"), F.lit(PICK_POINTS))
-                           .otherwise(F.lit(LIKE_POINTS)))
+                       F.when(F.col("depth") == 1, _like_points(weights))
                        .otherwise(F.lit(0)).cast("bigint").alias("points")))
     replies = user_replies(comments).select(
         _window(period), F.col("comment_id").alias("source_comment_id"),
@@ -229,12 +279,12 @@ def user_contributions(comments: DataFrame, period: str = "day") -> DataFrame:
     hop = replies.join(_parents(comments), "parent_id")
     reply_rows = hop.select("window_start", F.col("parent_user_id").alias("user_id"),
                             F.lit("reply").alias("kind"), "source_comment_id",
-                            F.lit(REPLY_POINTS).cast("bigint").alias("points"))
+                            F.lit(weights.reply_points).cast("bigint").alias("points"))
     root_rows = (hop.filter(F.col("parent_depth") == 2)
                  .join(_roots(comments), F.col("parent_in_reply_to") == F.col("root_id"))
                  .select("window_start", F.col("root_user_id").alias("user_id"),
                          F.lit("root").alias("kind"), "source_comment_id",
-                         F.lit(REPLY_POINTS).cast("bigint").alias("points")))
+                         F.lit(weights.reply_points).cast("bigint").alias("points")))
     return entries.unionByName(reply_rows).unionByName(root_rows)
 
 
