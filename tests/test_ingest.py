@@ -126,3 +126,39 @@ def test_write_archive_splits_comments_and_rejects(spark, scratch_dir):
     ingest.write_archive(raw_frame(spark, rows), out, rej)
     assert [r.comment_id for r in ingest.read_comments(spark, out).collect()] == [1]
     assert [r.reason for r in spark.read.parquet(rej).collect()] == ["depth"]
+
+
+def test_metric_files_read_with_line_numbers(spark, scratch_dir):
+    import os
+
+    from threadpulse.sources.tables import read_metric_files
+    # Made-up poller output: samples separated by empty lines, one cut-off line.
+    run = os.path.join(scratch_dir, "metrics", "b01-0001")
+    os.makedirs(run)
+    with open(os.path.join(run, "utilizationraw.txt"), "w") as handle:
+        handle.write("1591018886.2,50.5\n\n1591018887.2,None\n\n15910188")
+    with open(os.path.join(run, "process-rate-inraw.txt"), "w") as handle:
+        handle.write("1591018886.2,991.8\n\n")
+    rows = sorted(tuple(r) for r in read_metric_files(
+        spark, os.path.join(scratch_dir, "metrics")).collect())
+    assert rows == [
+        ("b01-0001/process-rate-inraw.txt", 1, "1591018886.2,991.8"),
+        ("b01-0001/process-rate-inraw.txt", 2, ""),
+        ("b01-0001/utilizationraw.txt", 1, "1591018886.2,50.5"),
+        ("b01-0001/utilizationraw.txt", 2, ""),
+        ("b01-0001/utilizationraw.txt", 3, "1591018887.2,None"),
+        ("b01-0001/utilizationraw.txt", 4, ""),
+        ("b01-0001/utilizationraw.txt", 5, "15910188")]
+
+
+def test_routed_comments_written_by_branch(spark, scratch_dir):
+    import os
+
+    from threadpulse.operators.filters import write_routed
+    rows = [raw_row(**BASE),
+            raw_row(**{**BASE, "cid": 2, "ctype": "userReply", "depth": 3, "parent": 1}),
+            raw_row(**{**BASE, "cid": 3, "ctype": "otherReply", "depth": 3, "parent": 1})]
+    out = os.path.join(scratch_dir, "routed")
+    write_routed(ingest.valid_comments(raw_frame(spark, rows)), out)
+    got = {(r.comment_id, r.branch) for r in spark.read.parquet(out).collect()}
+    assert got == {(1, "depth1"), (2, "reply")}

@@ -54,8 +54,18 @@ def route_comments(comments: DataFrame) -> DataFrame:
     Rows that match no branch are left out.  Writing the branch as a column
     lets a job partition its output by branch instead of filtering three times.
     """
+    return routed_comments(comments).select("comment_id", "depth", "comment_type", "branch")
+
+
+def routed_comments(comments: DataFrame) -> DataFrame:
+    """Full comment rows with their branch; rows matching no branch left out."""
     branch = (F.when(F.col("depth") == 1, F.lit("depth1"))
               .when(F.col("depth") == 2, F.lit("depth2"))
               .when(F.col("comment_type") == REPLY_TYPE, F.lit("reply")))
-    return (comments.select("comment_id", "depth", "comment_type", branch.alias("branch"))
-            .filter(F.col("branch").isNotNull()))
+    return comments.withColumn("branch", branch).filter(F.col("branch").isNotNull())
+
+
+def write_routed(comments: DataFrame, path: str) -> None:
+    """Writes each comment under its branch folder (``branch=depth1`` ...), so
+    each consumer reads only its branch; fails if ``path`` exists."""
+    routed_comments(comments).write.mode("error").partitionBy("branch").parquet(path)

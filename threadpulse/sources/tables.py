@@ -113,3 +113,24 @@ def stream_feed_kafka(spark: SparkSession, bootstrap_servers: str,
         F.col("timestamp").alias("msg_time"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def read_metric_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw poller files as ``file, line_no, line`` rows.
+
+    ``path`` names the files (a folder of ``RUN/METRICraw.txt`` files or a
+    glob).  ``file`` is the run folder and file name; lines are numbered from
+    1 within each file.  Each file is one run's series of one metric, so a
+    file is read whole by one task.
+    """
+    from pyspark.sql import functions as F
+
+    whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    named = whole.select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file"),
+        F.split(F.col("value"), "\n", -1).alias("_lines"))
+    numbered = named.select("file", (F.size("_lines") - 1).alias("_last"),
+                            F.posexplode("_lines").alias("_i", "line"))
+    # A final newline ends the last line rather than starting an empty one.
+    return (numbered.filter(~((F.col("_i") == F.col("_last")) & (F.col("line") == "")))
+            .select("file", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"))
