@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,7 +61,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def table_path(folder: str, name: str) -> str:
-    """Path of a stored table ``name`` inside ``folder``."""
-    return os.path.join(folder, f"{name}.parquet")
