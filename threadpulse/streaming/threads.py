@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadpulse.functions.periods import (
     period_end_seconds, period_start, period_start_seconds)
-from threadpulse.operators.threads import top_users
+from threadpulse.operators.threads import DEFAULT_WEIGHTS, ScoreWeights, top_users
 from threadpulse.streaming.ingest import apply_trigger
 from threadpulse.streaming.sinks import (
     BATCH_COL, path_exists, read_batches, read_latest, read_appended, write_batch)
@@ -58,7 +58,8 @@ def seed_index(archive_comments: DataFrame, index_root: str) -> None:
 def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: str,
                     work_root: str, checkpoint: str, mode: str = "closed", k: int = 10,
                     delay_seconds: int = DELAY_SECONDS,
-                    trigger: str | None = "available") -> StreamingQuery:
+                    trigger: str | None = "available",
+                    weights: ScoreWeights = DEFAULT_WEIGHTS) -> StreamingQuery:
     """Starts the ranking of the top ``k`` users per ``period`` on a stream.
 
     ``mode='closed'`` writes each period once, when the watermark passes its
@@ -116,7 +117,7 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
                 return
             lookup = lookup.filter(F.col(BATCH_COL) <= batch_id)
             ranked = top_users(chosen.drop(BATCH_COL, "period_key"), period, k,
-                               lookup=lookup.drop(BATCH_COL))
+                               lookup=lookup.drop(BATCH_COL), weights=weights)
             write_batch(ranked, out_root, batch_id)
         finally:
             rows.unpersist()
