@@ -126,3 +126,18 @@ def test_arrival_replay_counts_late_rows(spark):
     assert ("query1", "day", dt.datetime(2024, 1, 4)) not in got
     assert ("query1", "day", dt.datetime(2024, 1, 19)) not in got
     assert all(k[0] != "query3" for k in got)
+
+
+def test_article_stream_drops_rows_of_emitted_periods(spark, scratch_dir):
+    def row(cid, when, article):
+        return raw_row(cid, when, article, 1, "comment", 1, 0, 0, False)
+    batches = [[row(1, "2024-01-05 10:00:00", "A"), row(2, "2024-01-20 11:00:00", "B")],
+               [row(3, "2024-02-20 00:00:00", "E")],   # closes Jan 5 (W = Jan 13 11:00)
+               [row(4, "2024-01-05 12:00:00", "C")]]   # Jan 5 already emitted: dropped
+    comments = _ingest(spark, scratch_dir, batches)
+    run_to_end(sactivity.start_closed_article_ranks(
+        comments, "day", f"{scratch_dir}/ranks", f"{scratch_dir}/ck"))
+    got = {(r.window_start, r.article_id): r.n_comments
+           for r in sactivity.read_closed_ranks(spark, f"{scratch_dir}/ranks").collect()}
+    # Each closed day once; Feb 20 is still open (W ends at Feb 13).
+    assert got == {(dt.datetime(2024, 1, 5), "A"): 1, (dt.datetime(2024, 1, 20), "B"): 1}
