@@ -3,8 +3,10 @@
 Closed-period outputs run a windowed aggregate in ``append`` mode: a period's
 rows leave the state store together, in the micro-batch in which the
 watermark passes the period end, so ranking each batch's rows in
-``foreachBatch`` ranks whole periods.  Late rows, whose period had already
-closed when they arrived, are dropped by the watermark.
+``foreachBatch`` ranks whole periods.  Late rows are dropped by the
+watermark: Spark checks them against the previous micro-batch's watermark,
+so rows for periods already emitted are always dropped and no period is
+emitted twice.
 
 Revised outputs run in ``update`` mode and write each batch's revisions; the
 current state is the latest revision of each key (or of each period, for
