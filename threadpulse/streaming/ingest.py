@@ -63,7 +63,7 @@ class _StartableWithPartitions:
         self._writer = writer
 
     def start(self, *args, **kwargs):
-        spark = SparkSession.active()
+        spark = getattr(self._writer, "_spark", None) or SparkSession.active()
         wanted = spark.conf.get(STATE_PARTITIONS_CONF, None) or str(
             spark.sparkContext.defaultParallelism)
         previous = spark.conf.get("spark.sql.shuffle.partitions")
