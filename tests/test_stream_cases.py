@@ -141,3 +141,19 @@ def test_article_stream_drops_rows_of_emitted_periods(spark, scratch_dir):
            for r in sactivity.read_closed_ranks(spark, f"{scratch_dir}/ranks").collect()}
     # Each closed day once; Feb 20 is still open (W ends at Feb 13).
     assert got == {(dt.datetime(2024, 1, 5), "A"): 1, (dt.datetime(2024, 1, 20), "B"): 1}
+
+
+def test_article_stream_drops_rows_arriving_after_their_period_closed(spark, scratch_dir):
+    def row(cid, when, article):
+        return raw_row(cid, when, article, 1, "comment", 1, 0, 0, False)
+    batches = [[row(1, "2024-01-20 10:00:00", "A"), row(2, "2024-01-20 11:00:00", "B")],
+               [row(3, "2024-01-05 10:00:00", "C"),    # its day closed at W = Jan 13: dropped
+                row(4, "2024-01-14 10:00:00", "D")],   # still open: kept
+               [row(5, "2024-02-20 00:00:00", "E")]]   # moves W past Jan 20
+    comments = _ingest(spark, scratch_dir, batches)
+    run_to_end(sactivity.start_closed_article_ranks(
+        comments, "day", f"{scratch_dir}/ranks", f"{scratch_dir}/ck"))
+    got = {(r.window_start, r.article_id): r.n_comments
+           for r in sactivity.read_closed_ranks(spark, f"{scratch_dir}/ranks").collect()}
+    assert got == {(dt.datetime(2024, 1, 14), "D"): 1,
+                   (dt.datetime(2024, 1, 20), "A"): 1, (dt.datetime(2024, 1, 20), "B"): 1}

@@ -1,12 +1,10 @@
 """Streaming article rankings and slot profiles.
 
-Closed-period outputs run a windowed aggregate in ``append`` mode: a period's
-rows leave the state store together, in the micro-batch in which the
-watermark passes the period end, so ranking each batch's rows in
-``foreachBatch`` ranks whole periods.  Late rows are dropped by the
-watermark: Spark checks them against the previous micro-batch's watermark,
-so rows for periods already emitted are always dropped and no period is
-emitted twice.
+Closed-period outputs run a windowed aggregate in ``update`` mode under
+Spark's watermark; ``foreachBatch`` keeps the revised counts of periods
+still open when the batch arrived and ranks each period from its latest
+counts once the watermark passes its end, so every period is written once
+and rows that arrive after their period closed are left out.
 
 Revised outputs run in ``update`` mode and write each batch's revisions; the
 current state is the latest revision of each key (or of each period, for
@@ -20,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadpulse.functions.formatting import big_endian_int, big_endian_long
-from threadpulse.functions.periods import slot_of_day
+from threadpulse.functions.periods import period_end_seconds, slot_of_day
 from threadpulse.operators.activity import rank_articles
 from threadpulse.operators.filters import DIRECT_TYPE
 from threadpulse.streaming.ingest import apply_trigger
 from threadpulse.streaming.sinks import (
-    read_appended, read_batches, read_latest, latest_rows, write_batch)
+    BATCH_COL, latest_rows, read_appended, read_batches, read_latest, write_batch)
 from threadpulse.streaming.windows import period_window, window_start, with_event_clock
 
 DELAY = "7 days"
@@ -38,7 +36,8 @@ CHANGELOG_SCHEMA = "window_start timestamp, key binary, value binary"
 def _article_counts(comments: DataFrame, period: str, delay: str) -> DataFrame:
     clocked = with_event_clock(comments, period, delay)
     return (clocked.groupBy(period_window(period).alias("w"), "article_id")
-            .agg(F.count(F.lit(1)).alias("n_comments")))
+            .agg(F.count(F.lit(1)).alias("n_comments"),
+                 F.max("create_date").alias("_max_cd")))
 
 
 def _slot_counts(comments: DataFrame, period: str, delay: str) -> DataFrame:
@@ -47,38 +46,89 @@ def _slot_counts(comments: DataFrame, period: str, delay: str) -> DataFrame:
     clocked = with_event_clock(comments, period, delay)
     return (clocked.groupBy(period_window(period).alias("w"),
                             slot_of_day(F.col("create_date")).alias("slot"))
-            .agg(F.count_if(F.col("comment_type") == DIRECT_TYPE).alias("n_comments")))
+            .agg(F.count_if(F.col("comment_type") == DIRECT_TYPE).alias("n_comments"),
+                 F.max("create_date").alias("_max_cd")))
+
+
+def _start_closed(counts: DataFrame, period: str, key_cols: list[str], out_root: str,
+                  checkpoint: str, delay: str, finish, trigger: str | None) -> StreamingQuery:
+    """Emits each period once it closes, counting only rows that arrived while
+    their period was open.
+
+    The windowed aggregate runs in ``update`` mode under Spark's watermark.
+    Each batch keeps the revised counts of periods still open under the
+    watermark it arrived under (the greatest event time of earlier batches
+    minus the delay, kept in a progress log), then passes the latest counts
+    of the periods that close with it to ``finish`` and writes the result.
+    Spark itself checks late rows against the previous batch's watermark, so
+    this is what drops a row that arrives in the very batch that closes its
+    period.
+    """
+    delay_seconds = _interval_seconds(delay)
+    revisions_root = f"{out_root}_revisions"
+    progress_root = f"{out_root}_progress"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(window_start(F.col("w"), period).alias("window_start"),
+                            *key_cols, "n_comments", "_max_cd").persist()
+        try:
+            progress = read_batches(spark, progress_root)
+            prev_max = None if progress is None else progress.filter(
+                F.col(BATCH_COL) < batch_id).agg(F.max("max_create_date")).first()[0]
+            top = rows.agg(F.max("_max_cd")).first()[0]
+            if top is not None:
+                write_batch(spark.createDataFrame([(int(top),)], "max_create_date bigint"),
+                            progress_root, batch_id)
+            seen = [v for v in (prev_max, top) if v is not None]
+            if not seen:
+                return
+            w_prev = None if prev_max is None else prev_max - delay_seconds
+            w_new = max(seen) - delay_seconds
+            start = F.unix_seconds(F.col("window_start"))
+            revised = rows.drop("_max_cd").withColumn("period_key", start)
+            if w_prev is not None:
+                revised = revised.filter(period_end_seconds(start, period) > F.lit(w_prev))
+            write_batch(revised, revisions_root, batch_id, ["period_key"])
+            log = read_batches(spark, revisions_root)
+            if log is None:
+                return
+            ends = period_end_seconds(F.col("period_key"), period)
+            closing = log.filter((F.col(BATCH_COL) <= batch_id) & (ends <= F.lit(w_new)))
+            if w_prev is not None:
+                closing = closing.filter(ends > F.lit(w_prev))
+            current = latest_rows(closing, ["window_start", *key_cols]).select(
+                "window_start", *key_cols, "n_comments")
+            write_batch(finish(current), out_root, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(step)
+              .option("checkpointLocation", checkpoint))
+    return apply_trigger(writer, trigger).start()
+
+
+def _interval_seconds(delay: str) -> int:
+    amount, unit = delay.split()
+    factor = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+    return int(amount) * factor[unit.rstrip("s")]
 
 
 def start_closed_article_ranks(comments: DataFrame, period: str, out_root: str,
                                checkpoint: str, k: int = 3, delay: str = DELAY,
                                trigger: str | None = "available") -> StreamingQuery:
     """Top ``k`` articles of each period, written once when the period closes."""
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(window_start(F.col("w"), period).alias("window_start"),
-                              "article_id", "n_comments")
-        write_batch(rank_articles(counts, k), out_root, batch_id)
-
-    writer = (_article_counts(comments, period, delay).writeStream
-              .outputMode("append").foreachBatch(rank)
-              .option("checkpointLocation", checkpoint))
-    return apply_trigger(writer, trigger).start()
+    return _start_closed(_article_counts(comments, period, delay), period, ["article_id"],
+                         out_root, checkpoint, delay, lambda df: rank_articles(df, k), trigger)
 
 
 def start_closed_slot_counts(comments: DataFrame, period: str, out_root: str,
                              checkpoint: str, delay: str = DELAY,
                              trigger: str | None = "available") -> StreamingQuery:
     """Direct comments per slot of each period, written once when it closes."""
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.filter(F.col("n_comments") > 0)
-                .select(window_start(F.col("w"), period).alias("window_start"),
-                        "slot", "n_comments"))
-        write_batch(rows, out_root, batch_id)
-
-    writer = (_slot_counts(comments, period, delay).writeStream
-              .outputMode("append").foreachBatch(emit)
-              .option("checkpointLocation", checkpoint))
-    return apply_trigger(writer, trigger).start()
+    return _start_closed(_slot_counts(comments, period, delay), period, ["slot"],
+                         out_root, checkpoint, delay,
+                         lambda df: df.filter(F.col("n_comments") > 0), trigger)
 
 
 def start_revised_slot_counts(comments: DataFrame, period: str, out_root: str,
