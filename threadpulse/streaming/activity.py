@@ -28,6 +28,10 @@ from threadpulse.streaming.windows import period_window, window_start, with_even
 
 DELAY = "7 days"
 
+# Revisions are stored in 30-day spans of period start: coarse enough to keep
+# files few, fine enough that closing a period reads only recent spans.
+SPAN_SECONDS = 30 * 86400
+
 RANK_SCHEMA = "window_start timestamp, pos bigint, article_id string, n_comments bigint"
 SLOT_SCHEMA = "window_start timestamp, slot int, n_comments bigint"
 CHANGELOG_SCHEMA = "window_start timestamp, key binary, value binary"
@@ -77,26 +81,30 @@ def _start_closed(counts: DataFrame, period: str, key_cols: list[str], out_root:
             prev_max = None if progress is None else progress.filter(
                 F.col(BATCH_COL) < batch_id).agg(F.max("max_create_date")).first()[0]
             top = rows.agg(F.max("_max_cd")).first()[0]
-            if top is not None:
-                write_batch(spark.createDataFrame([(int(top),)], "max_create_date bigint"),
-                            progress_root, batch_id)
-            seen = [v for v in (prev_max, top) if v is not None]
-            if not seen:
+            if top is None:
+                # An empty batch keeps nothing and does not move the watermark.
                 return
+            write_batch(spark.createDataFrame([(int(top),)], "max_create_date bigint"),
+                        progress_root, batch_id)
             w_prev = None if prev_max is None else prev_max - delay_seconds
-            w_new = max(seen) - delay_seconds
+            w_new = max(top, prev_max if prev_max is not None else top) - delay_seconds
             start = F.unix_seconds(F.col("window_start"))
-            revised = rows.drop("_max_cd").withColumn("period_key", start)
+            revised = (rows.drop("_max_cd").withColumn("period_key", start)
+                       .withColumn("span", F.floor(start / F.lit(SPAN_SECONDS))))
             if w_prev is not None:
                 revised = revised.filter(period_end_seconds(start, period) > F.lit(w_prev))
-            write_batch(revised, revisions_root, batch_id, ["period_key"])
+            write_batch(revised, revisions_root, batch_id, ["span"])
             log = read_batches(spark, revisions_root)
             if log is None:
                 return
             ends = period_end_seconds(F.col("period_key"), period)
             closing = log.filter((F.col(BATCH_COL) <= batch_id) & (ends <= F.lit(w_new)))
             if w_prev is not None:
-                closing = closing.filter(ends > F.lit(w_prev))
+                # Periods last at most 31 days, so a period ending after W_prev
+                # starts after W_prev - 31 days: older spans are not read.
+                first_span = (w_prev - 31 * 86400) // SPAN_SECONDS
+                closing = closing.filter((F.col("span") >= F.lit(first_span))
+                                         & (ends > F.lit(w_prev)))
             current = latest_rows(closing, ["window_start", *key_cols]).select(
                 "window_start", *key_cols, "n_comments")
             write_batch(finish(current), out_root, batch_id)
