@@ -35,6 +35,9 @@ from threadpulse.streaming.sinks import (
 DELAY_SECONDS = 7 * 86400
 SEED_BATCH = -1
 
+# Crediting rows are stored in 30-day spans of their period start.
+SPAN_SECONDS = 30 * 86400
+
 THREAD_COLUMNS = ("comment_id", "user_id", "depth", "in_reply_to", "comment_type",
                   "recommendations", "editors_selection", "create_date")
 
@@ -88,9 +91,10 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
             write_batch(rows.filter(F.col("depth").isin(1, 2)), index_root, batch_id)
             # Crediting rows are stored by period, so a batch reads only the
             # periods it closes (or, in update mode, those still open).
-            write_batch(on_time.withColumn(
-                "period_key", period_start_seconds(F.col("create_date"), period)),
-                rows_root, batch_id, ["period_key"])
+            keyed = on_time.withColumn(
+                "period_key", period_start_seconds(F.col("create_date"), period))
+            write_batch(keyed.withColumn("span", F.floor(F.col("period_key") / F.lit(SPAN_SECONDS))),
+                        rows_root, batch_id, ["span"])
             batch_max = _scalar(rows.agg(F.max("create_date")))
             if batch_max is not None:
                 write_batch(spark.createDataFrame([(int(batch_max),)],
@@ -105,6 +109,11 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
             if crediting is None:
                 return
             crediting = crediting.filter(F.col(BATCH_COL) <= batch_id)
+            if w_prev is not None:
+                # Periods last at most 31 days: a period ending after W_prev
+                # starts after W_prev - 31 days, so older spans are not read.
+                first_span = (w_prev - 31 * 86400) // SPAN_SECONDS
+                crediting = crediting.filter(F.col("span") >= F.lit(first_span))
             ends = period_end_seconds(F.col("period_key"), period)
             if mode == "closed":
                 chosen = crediting.filter(ends <= F.lit(w_new))
@@ -116,7 +125,7 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
             if lookup is None:
                 return
             lookup = lookup.filter(F.col(BATCH_COL) <= batch_id)
-            ranked = top_users(chosen.drop(BATCH_COL, "period_key"), period, k,
+            ranked = top_users(chosen.drop(BATCH_COL, "period_key", "span"), period, k,
                                lookup=lookup.drop(BATCH_COL), weights=weights)
             write_batch(ranked, out_root, batch_id)
         finally:
