@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.llm import (exact_dedup, language_mixture, quality_additive, source_raking,
-                             term_disclosure, token_codec, tree_sharding, voronoi_topk)
+from threadpulse.llm import (exact_dedup, language_mixture, ngram_join, quality_additive,
+                             source_raking, term_disclosure, token_codec, tree_sharding,
+                             voronoi_topk)
 
 SHARDS = 16
 NEIGHBOURS = 20
@@ -52,6 +53,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
 
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 of 100 four-word sequences."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"), width=4, percent=85)
+
+
 def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which copy of its text stays."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
@@ -70,10 +76,13 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint")
-              .alias(f"n_{kind}") for kind in term_disclosure.KINDS]
+    def count(kind: str) -> Column:
+        own = F.filter("spans", lambda s: s["kind"] == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
     entities = F.filter("spans", lambda s: s["kind"] != "term")
-    return found.select("doc_id", *counts, F.sha2(joined(entities), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, term_disclosure.KINDS),
+                        F.sha2(joined(entities), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
 
 
