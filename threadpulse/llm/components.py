@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Columns: node, component.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "graph-edges")
+    edges = stored(edges.select("a", "b").distinct(), "graph-edges")
+    both = edges.union(edges.select("b", "a"))
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.min("b"), F.first("a")).alias("component")), "graph-labels")
     while True:

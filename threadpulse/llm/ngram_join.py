@@ -28,6 +28,8 @@ from threadpulse.llm.components import connected_components
 from threadpulse.llm.storage import stored
 
 BLOCK_SETS = 256
+# Segments per n-gram in which linked sets can differ; more than 1.
+SPREAD = 1.5
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -78,7 +80,7 @@ class Segments:
         own, last = np.searchsorted(self.bounds, [size, largest], side="right")
         for group in range(own, last + 1):
             end = int(self.bounds[group]) - 1
-            count = self.difference(end, end) * 3 // 2 + 1
+            count = int(self.difference(end, end) * SPREAD) + 1
             edges = (np.arange(1, count) * (2.0 ** 64 / count)).astype(np.uint64)
             at = np.concatenate(([0], np.searchsorted(tokens, edges), [size]))
             wanted = self.difference(size, min(largest, end)) + 1
