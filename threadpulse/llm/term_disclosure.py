@@ -134,8 +134,8 @@ def revealing_terms(documents: DataFrame, entities: DataFrame) -> DataFrame:
     contexts = near.groupBy("entity").agg(F.countDistinct("context").alias("n_entity"))
     candidates = stored(together.join(contexts, "entity"), "revealing-candidates")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    # Counted before the join: common words then meet it as one row each.
     spread = (documents.select(F.explode(words).alias("term"))
-              .join(candidates.select("term").distinct(), "term", "left_semi")
               .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
     total = F.lit(float(max(1, documents.count())))
     given = F.least(F.lit(1.0), F.col("n") / F.col("n_term"))
