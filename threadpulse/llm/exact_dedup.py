@@ -43,11 +43,16 @@ def _words(digests: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 4)
 
 
+def _displaced(words: np.ndarray, displacements: np.ndarray, size: int) -> np.ndarray:
+    """Slot of each digest under a displacement; each one scatters digests anew."""
+    moved = words[:, 1] + displacements.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((moved * (words[:, 2] | np.uint64(1))) >> np.uint64(32)) % np.uint64(size)
+
+
 def _slots(words: np.ndarray, displacements: np.ndarray, size: int) -> np.ndarray:
     """Slot of each digest.  A negative displacement names the slot itself."""
     d = displacements[(words[:, 0] % np.uint64(len(displacements))).astype(np.int64)]
-    stepped = (words[:, 1] + d.astype(np.uint64) * (words[:, 2] | np.uint64(1))) % np.uint64(size)
-    return np.where(d < 0, -d - 1, stepped.astype(np.int64))
+    return np.where(d < 0, -d - 1, _displaced(words, d, size).astype(np.int64))
 
 
 def place(words: np.ndarray) -> np.ndarray:
@@ -69,8 +74,8 @@ def place(words: np.ndarray) -> np.ndarray:
         own = words[members[starts[bucket]:starts[bucket] + counts[bucket]]]
         first, chunk = 0, 64
         while True:
-            steps = np.arange(first, first + chunk, dtype=np.uint64)[:, None]
-            slots = np.sort((own[:, 1] + steps * (own[:, 2] | np.uint64(1))) % np.uint64(size))
+            steps = np.arange(first, first + chunk)[:, None]
+            slots = np.sort(_displaced(own, steps, size))
             fits = ~taken[slots].any(axis=1) & (np.diff(slots, axis=1) > 0).all(axis=1)
             if fits.any():
                 displacements[bucket] = first + int(fits.argmax())
