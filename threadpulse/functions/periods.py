@@ -52,6 +52,10 @@ WINDOW_ARGS = {
 }
 
 
+# Timestamps count microseconds in 64 bits.
+LARGEST_SECONDS = 2 ** 63 // 10 ** 6 - 1
+
+
 def _fixed_start(seconds: Column, length: int, offset: int) -> Column:
     return seconds - F.pmod(seconds - F.lit(offset), F.lit(length))
 
@@ -89,9 +93,14 @@ def period_end_seconds(seconds: Column, period: str) -> Column:
     return period_start_seconds(seconds, period) + F.lit(length)
 
 
+def instant(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; null where a timestamp cannot hold them."""
+    return F.when(F.abs(seconds) <= LARGEST_SECONDS, F.timestamp_seconds(seconds))
+
+
 def period_start(seconds: Column, period: str) -> Column:
     """Start of the ``period`` holding ``seconds``, as a timestamp."""
-    return F.timestamp_seconds(period_start_seconds(seconds, period))
+    return instant(period_start_seconds(seconds, period))
 
 
 def slot_of_day(seconds: Column, slot_hours: int = 2) -> Column:

@@ -29,6 +29,14 @@ def article_counts(comments: DataFrame, period: str = "hour") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_comments")))
 
 
+def section_counts(comments: DataFrame, period: str = "day") -> DataFrame:
+    """Comments of every type and depth per period and newspaper section."""
+    return (comments
+            .groupBy(period_start(F.col("create_date"), period).alias("window_start"),
+                     "section_name")
+            .agg(F.count(F.lit(1)).alias("n_comments")))
+
+
 def rollup_counts(counts: DataFrame, period: str, key_cols: list[str],
                   count_col: str = "n_comments") -> DataFrame:
     """Re-aggregates counts of finer periods into a longer ``period``.

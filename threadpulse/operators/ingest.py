@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.functions.periods import instant
 from threadpulse.functions.validate import flag_true, strict_long
 from threadpulse.sources.tables import FEED_SCHEMA, WIRE_FIELDS
 
@@ -99,7 +100,7 @@ def _with_checks(df: DataFrame, text: dict[str, Column],
 
 def _typed_columns() -> list[Column]:
     cols = [F.col(_TYPED + COLUMN_NAMES[f]).alias(COLUMN_NAMES[f]) for f in WIRE_FIELDS]
-    cols.append(F.timestamp_seconds(F.col(_TYPED + "create_date")).alias("ts"))
+    cols.append(instant(F.col(_TYPED + "create_date")).alias("ts"))
     return cols
 
 
@@ -151,7 +152,13 @@ def check_feed(messages: DataFrame) -> DataFrame:
     that every expression is evaluated once and the generated code stays
     small.
     """
-    parsed = messages.withColumn("_v", F.try_parse_json(F.col("value")))
+    # The parser stops after the first JSON value; inside a list, anything that
+    # follows the object is an error or a further element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(",0]")))
+    parsed = messages.withColumn("_l", listed)
+    alone = F.try_variant_get("_l", "$[2]", "variant").isNull()
+    parsed = parsed.withColumn(
+        "_v", F.when(alone, F.try_variant_get("_l", "$[0]", "variant"))).drop("_l")
     v = F.col("_v")
     # One cast of the object into a struct of variant fields, instead of a
     # path lookup per field and per use.

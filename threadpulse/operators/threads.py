@@ -332,12 +332,13 @@ def thread_rollup(comments: DataFrame, period: str = "day") -> DataFrame:
     likes = (depth1.groupBy(_window(period), F.col("comment_id").alias("root_id"))
              .agg(F.sum(like_tenths(F.col("recommendations"),
                                     F.col("editors_selection"))).alias("tenths")))
-    credited = (_hop_credits(comments, period)
-                .filter(F.col("credited_depth") == 1)
-                .groupBy("window_start", F.col("credited_id").alias("root_id"))
-                .agg(F.sum("n").alias("replies")))
     authors = depth1.groupBy(F.col("comment_id").alias("root_id")).agg(
         F.min("user_id").alias("user_id"))
+    # An id may occur at depth 1 and 2; credits of either row count for it.
+    credited = (_hop_credits(comments, period)
+                .groupBy("window_start", F.col("credited_id").alias("root_id"))
+                .agg(F.sum("n").alias("replies"))
+                .join(authors.select("root_id"), "root_id", "left_semi"))
     return (likes.join(credited, ["window_start", "root_id"], "full")
             .join(authors, "root_id", "left")
             .select("window_start", "root_id", "user_id",

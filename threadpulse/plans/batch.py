@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.operators import activity, export, filters, ingest, threads
-from threadpulse.session import checkpoint_root, fresh_dir, use_utc
+from threadpulse.session import fresh_dir, use_utc
 from threadpulse.sources.tables import read_archive
 
 # Parent retention for the horizon variant, in event-time seconds: 360 s of
@@ -39,14 +39,15 @@ def materialized_comments(spark: SparkSession, folder: str,
 
     The thread queries read comments in up to five branches (entries,
     replies, parents, roots); scanning the typed columns is much cheaper than
-    validating the raw strings again in each branch, and the checkpoint cuts
-    the lineage so a lost executor does not replay the validation.
+    validating the raw strings again in each branch, every branch reads only
+    the columns it needs, and a lost executor does not replay the validation.
     """
-    checkpoint_root(spark)
     typed = comments(spark, folder)
     if columns is not None:
         typed = typed.select(*columns)
-    return typed.checkpoint(eager=True)
+    path = fresh_dir(spark, "comments")
+    typed.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- ingest and filters ------------------------------------------------------
@@ -145,6 +146,12 @@ def article_counts_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return activity.article_counts(comments(spark, folder), "thursday_week")
 
 
+def section_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments per UTC day and newspaper section, every type and depth; comments
+    without a section form a group of their own."""
+    return activity.section_counts(comments(spark, folder), "day")
+
+
 # --- slot profile ------------------------------------------------------------
 
 def slot_profile_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,13 +9,12 @@ take any message stream (files or a broker) and any trigger.
 from __future__ import annotations
 
 import os
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.operators import lateness
 from threadpulse.operators.ingest import valid_comments
-from threadpulse.session import checkpoint_root, fresh_dir, use_utc
+from threadpulse.session import fresh_dir, use_utc
 from threadpulse.sources.tables import read_archive, stream_feed_files, table_file
 from threadpulse.streaming import activity, ingest, live, threads
 from threadpulse.streaming.ingest import run_to_end, stream_feed_comments
@@ -24,25 +23,13 @@ from threadpulse.streaming.ingest import run_to_end, stream_feed_comments
 PARENT_HORIZON_SECONDS = 931_812
 
 
-# One message table per topic source and process: every output reads the
-# topic through it, and running its ingest again only takes new messages.
-_MESSAGE_TABLES: dict[str, str] = {}
-# One ingest at a time may use a message table's checkpoint.
-_INGEST_LOCK = threading.Lock()
-
-
 def _ingest(spark: SparkSession, folder: str) -> str:
-    """Brings the message table of ``folder``'s topic up to date; returns its path."""
+    """Reads ``folder``'s topic into a new message table and returns its path."""
     use_utc(spark)
-    source = table_file(folder, "comment_feed")
-    with _INGEST_LOCK:
-        shared = _MESSAGE_TABLES.get(source)
-        if shared is None or not shared.startswith(checkpoint_root(spark)):
-            shared = fresh_dir(spark, "messages")
-            _MESSAGE_TABLES[source] = shared
-        table = os.path.join(shared, "table")
-        messages = stream_feed_files(spark, source)
-        run_to_end(ingest.start_feed_ingest(messages, table, os.path.join(shared, "_ck")))
+    work = fresh_dir(spark, "messages")
+    table = os.path.join(work, "table")
+    messages = stream_feed_files(spark, table_file(folder, "comment_feed"))
+    run_to_end(ingest.start_feed_ingest(messages, table, os.path.join(work, "_ck")))
     return table
 
 

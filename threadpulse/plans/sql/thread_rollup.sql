@@ -14,12 +14,13 @@ credit AS (
             FROM hop h JOIN c g ON g.comment_id = h.in_reply_to
             WHERE h.depth = 2 AND g.depth = 1),
 ids AS (
-  SELECT w, credited_id AS root_id FROM credit WHERE credited_depth = 1 AND kind <> 'entry'),
+  SELECT w, credited_id AS root_id FROM credit
+  WHERE kind <> 'entry' AND credited_id IN (SELECT comment_id FROM c WHERE depth = 1)),
 authors AS (SELECT comment_id AS root_id, min(user_id) AS user_id FROM c WHERE depth = 1 GROUP BY 1)
 SELECT make_timestamp(i.w * 1000000) AS window_start, i.root_id, a.user_id,
        CAST(coalesce(sum(cr.tenths) FILTER (WHERE cr.kind = 'likes'), 0) AS DOUBLE) / 10 AS likes,
        CAST(count(*) FILTER (WHERE cr.kind IN ('reply', 'root')) AS BIGINT) AS replies
 FROM (SELECT DISTINCT w, root_id FROM ids) i
-JOIN credit cr ON cr.w = i.w AND cr.credited_id = i.root_id AND cr.credited_depth = 1
+JOIN credit cr ON cr.w = i.w AND cr.credited_id = i.root_id
 LEFT JOIN authors a ON a.root_id = i.root_id
 GROUP BY i.w, i.root_id, a.user_id

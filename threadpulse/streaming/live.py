@@ -175,7 +175,7 @@ OUTER_JOIN_SCHEMA = ("comment_id bigint, user_id bigint, day_start timestamp, "
 
 
 def start_reply_outer_join(spark: SparkSession, table_path: str, out_path: str,
-                           checkpoint: str, delay: str = "1 day",
+                           checkpoint: str, delay: str = "7 days",
                            trigger: str | None = "available") -> StreamingQuery:
     """Left-joins the stream of direct comments with the stream of user replies
     created on the same UTC day.
@@ -213,9 +213,13 @@ def start_reply_outer_join(spark: SparkSession, table_path: str, out_path: str,
 # Console view of the running user rankings
 
 
+# A ranking has ten rows per period; the console prints them all.
+ALL_ROWS = 2_000_000_000
+
+
 def start_console_rankings(spark: SparkSession, ranks_root: str, checkpoint: str,
                            trigger: str | None = "available",
-                           rows: int = 20) -> StreamingQuery:
+                           rows: int = ALL_ROWS) -> StreamingQuery:
     """Prints each new revision of the user rankings to the driver console."""
     schema = "window_start timestamp, pos bigint, user_id bigint, score double, batch_id bigint"
     revisions = spark.readStream.schema(schema).parquet(ranks_root)
