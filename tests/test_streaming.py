@@ -167,8 +167,9 @@ def test_parent_index_equals_batch_rule(spark, sf001):
     from threadpulse.plans import live
     archive = valid_comments(read_archive(spark, sf001))
     feed = _feed_rows(spark, sf001).drop("topic_partition", "msg_offset", "msg_time")
-    both = archive.unionByName(feed).filter(F.col("depth").isin(1, 2))
+    both = archive.unionByName(feed)
     newest = both.agg(F.max("create_date")).first()[0]
+    both = both.filter(F.col("depth").isin(1, 2))
     order = Window.partitionBy("comment_id").orderBy(
         F.col("approve_date").desc(), F.col("recommendations").desc(), F.col("user_id").asc())
     expected = (both.withColumn("_r", F.row_number().over(order)).filter("_r = 1")

@@ -157,7 +157,12 @@ INDEX_SCHEMA = ("comment_id bigint, user_id bigint, depth bigint, likes bigint,
 
 
 def _index_rows(comments: DataFrame) -> DataFrame:
+    """The possible parents, and one row without an id that holds the newest
+    creation time of all comments, from which expiry is counted."""
+    newest = comments.agg(F.max("create_date").alias("create_date")).filter(
+        "create_date is not null")
     return (comments.filter(F.col("depth").isin(1, 2)).select(*INDEX_COLUMNS)
+            .unionByName(newest, allowMissingColumns=True)
             .withColumn("create_day", F.to_date(period_start(F.col("create_date"), "day"))))
 
 
@@ -186,7 +191,8 @@ def current_parent_index(spark: SparkSession, index_root: str,
                          horizon_seconds: int) -> DataFrame:
     """The index as it stands: one row per comment id, from its occurrence with
     the latest approval, then most likes, then smallest author; entries
-    created more than ``horizon_seconds`` before the newest one have expired.
+    created more than ``horizon_seconds`` before the newest comment of any
+    depth have expired.
     """
     log = spark.read.parquet(index_root)
     if "create_day" not in log.columns:
@@ -196,8 +202,8 @@ def current_parent_index(spark: SparkSession, index_root: str,
         return spark.createDataFrame([], INDEX_SCHEMA)
     entry = F.struct("user_id", "depth", "recommendations", "in_reply_to", "create_date")
     rank = F.struct("approve_date", "recommendations", (-F.col("user_id")).alias("_u"))
-    best = (log.groupBy("comment_id").agg(F.max_by(entry, rank).alias("e"))
-            .select("comment_id", "e.*"))
+    best = (log.filter("comment_id is not null").groupBy("comment_id")
+            .agg(F.max_by(entry, rank).alias("e")).select("comment_id", "e.*"))
     return (best.filter(F.col("create_date") >= F.lit(newest - horizon_seconds))
             .select("comment_id", "user_id", "depth",
                     F.col("recommendations").alias("likes"), "in_reply_to", "create_date"))
