@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.fixtures import raw_row
+from tests.fixtures import raw_frame, raw_row
 from threadpulse.operators.ingest import valid_comments
 from threadpulse.sources.tables import WIRE_FIELDS, stream_feed_files
 from threadpulse.streaming import activity as sactivity
@@ -157,3 +157,21 @@ def test_article_stream_drops_rows_arriving_after_their_period_closed(spark, scr
            for r in sactivity.read_closed_ranks(spark, f"{scratch_dir}/ranks").collect()}
     assert got == {(dt.datetime(2024, 1, 14), "D"): 1,
                    (dt.datetime(2024, 1, 20), "A"): 1, (dt.datetime(2024, 1, 20), "B"): 1}
+
+
+def test_parents_expire_by_newest_comment_of_any_depth(spark, scratch_dir):
+    old = raw_row(1, "2024-01-01 00:00:00", "A", 10, "comment", 1, 0, 0, False)
+    recent = raw_row(2, "2024-01-03 00:00:00", "A", 20, "comment", 1, 0, 0, False)
+    nested = raw_row(3, "2024-01-04 00:00:00", "A", 30, "userReply", 3, 2, 0, False)
+    comments = _ingest(spark, scratch_dir, [[recent], [nested]])
+    archive = valid_comments(raw_frame(spark, [old]))
+    run_to_end(sthreads.start_parent_index(comments, archive, f"{scratch_dir}/index",
+                                           f"{scratch_dir}/ck"))
+
+    def ids(days):
+        index = sthreads.current_parent_index(spark, f"{scratch_dir}/index", days * 86400)
+        return sorted(r.comment_id for r in index.collect())
+
+    # Counted from the second comment, the first would still be within two days.
+    assert ids(2) == [2]
+    assert ids(3) == [1, 2]
