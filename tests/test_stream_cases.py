@@ -75,14 +75,39 @@ def test_late_rows_are_counted(spark, scratch_dir):
     batches = [[_direct(1, "2024-01-20 00:00:00")],
                [_direct(2, "2024-01-05 10:00:00"), _direct(3, "2024-01-19 00:00:00")]]
     comments = _ingest(spark, scratch_dir, batches)
-    run_to_end(slive.start_late_row_count(comments, scratch_dir, f"{scratch_dir}/ck"))
-    late = {(r.query, r.period, r.window_start): r.late_rows
-            for r in slive.read_late_rows(spark, scratch_dir).collect()}
+    slive.run_period_totals(comments, f"{scratch_dir}/totals")
+    arrived = singest.read_feed_comments(spark, f"{scratch_dir}/table")
+    late = {(r.query, r.period, r.window_start): (r.arrived, r.late_rows)
+            for r in slive.late_rows(arrived, f"{scratch_dir}/totals").collect()}
     # W = Jan 13: the Jan 5 row is late for hour, day and both weeks, not for its month.
-    assert late[("query1", "day", dt.datetime(2024, 1, 5))] == 1
-    assert late[("query2", "week", dt.datetime(2024, 1, 1))] == 1
-    assert ("query3", "month", dt.datetime(2024, 1, 1)) not in late
-    assert all(k[2] != dt.datetime(2024, 1, 19) for k in late)
+    assert late[("query1", "day", dt.datetime(2024, 1, 5))] == (1, 1)
+    assert late[("query1", "hour", dt.datetime(2024, 1, 5, 10))] == (1, 1)
+    assert late[("query2", "week", dt.datetime(2024, 1, 1))] == (1, 1)
+    assert late[("query3", "month", dt.datetime(2024, 1, 1))] == (3, 0)
+    assert late[("query1", "day", dt.datetime(2024, 1, 19))] == (1, 0)
+
+
+def test_revised_streams_drop_rows_of_closed_periods(spark, scratch_dir):
+    batches = [[_direct(1, "2024-01-05 10:00:00")],
+               [_direct(2, "2024-03-20 00:00:00")],
+               [_direct(3, "2024-01-05 10:30:00"), _direct(4, "2024-03-20 01:00:00")]]
+    comments = _ingest(spark, scratch_dir, batches)
+    run_to_end(sactivity.start_running_article_ranks(
+        comments, f"{scratch_dir}/running", f"{scratch_dir}/ck_running"))
+    run_to_end(sactivity.start_revised_slot_counts(
+        comments, "month", f"{scratch_dir}/months", f"{scratch_dir}/ck_months"))
+    run_to_end(sactivity.start_slot_changelog(
+        comments, f"{scratch_dir}/changes", f"{scratch_dir}/ck_changes"))
+    ranks = sactivity.read_running_ranks(spark, f"{scratch_dir}/running").collect()
+    assert {r.window_start: r.n_comments for r in ranks} == {
+        dt.datetime(2024, 1, 5): 1, dt.datetime(2024, 3, 20): 2}
+    months = sactivity.read_revised_slots(spark, f"{scratch_dir}/months").groupBy(
+        "window_start").agg(F.sum("n_comments").alias("n")).collect()
+    assert {r.window_start: r.n for r in months} == {
+        dt.datetime(2024, 1, 1): 1, dt.datetime(2024, 3, 1): 2}
+    changes = sactivity.read_slot_changelog_state(spark, f"{scratch_dir}/changes").collect()
+    assert sorted((r.window_start, int.from_bytes(r.value, "big")) for r in changes) == [
+        (dt.datetime(2024, 1, 5), 1), (dt.datetime(2024, 3, 20), 2)]
 
 
 def test_reply_credits_parent_arriving_later(spark, scratch_dir):
@@ -107,27 +132,6 @@ def test_reply_credits_parent_arriving_later(spark, scratch_dir):
     assert day10 == [(10, 1.6), (20, 0.0)]
 
 
-def test_arrival_replay_counts_late_rows(spark):
-    from threadpulse.operators.lateness import late_rows
-    # Made-up rows: (create time, type, broker time); batches are broker hours.
-    rows = [("2024-01-20 00:00:00", "comment", "2024-01-20 01:10:00"),
-            ("2024-01-05 10:00:00", "comment", "2024-01-20 02:30:00"),
-            ("2024-01-19 00:00:00", "userReply", "2024-01-20 02:40:00"),
-            ("2024-01-04 00:00:00", "userReply", "2024-01-20 01:20:00")]
-    df = spark.createDataFrame(
-        [(int(dt.datetime.strptime(c, "%Y-%m-%d %H:%M:%S").replace(
-            tzinfo=dt.timezone.utc).timestamp()), t,
-          dt.datetime.strptime(m, "%Y-%m-%d %H:%M:%S")) for c, t, m in rows],
-        "create_date long, comment_type string, msg_time timestamp")
-    got = {(r.query, r.period, r.window_start): r.late_rows for r in late_rows(df).collect()}
-    # The first hour (W unset) keeps everything; the second arrives under W = Jan 13.
-    assert got[("query1", "day", dt.datetime(2024, 1, 5))] == 1
-    assert got[("query2", "week", dt.datetime(2024, 1, 1))] == 1
-    assert ("query1", "day", dt.datetime(2024, 1, 4)) not in got
-    assert ("query1", "day", dt.datetime(2024, 1, 19)) not in got
-    assert all(k[0] != "query3" for k in got)
-
-
 def test_article_stream_drops_rows_of_emitted_periods(spark, scratch_dir):
     def row(cid, when, article):
         return raw_row(cid, when, article, 1, "comment", 1, 0, 0, False)

@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadpulse.operators import lateness
 from threadpulse.operators.ingest import valid_comments
 from threadpulse.session import fresh_dir, use_utc
 from threadpulse.sources.tables import read_archive, stream_feed_files, table_file
@@ -171,10 +170,12 @@ def parent_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Late rows per output and period when the topic is replayed in arrival
-    order, one micro-batch per broker hour, under the 7-day watermark."""
+    """Streams the topic and tells, per output and period, how many comments arrived and how
+    many of them the stream left out because their period had closed."""
+    work = fresh_dir(spark, "stream_late_rows")
     table = _ingest(spark, folder)
-    return lateness.late_rows(ingest.read_feed_comments(spark, table))
+    live.run_period_totals(stream_feed_comments(spark, table), work)
+    return live.late_rows(ingest.read_feed_comments(spark, table), work)
 
 
 def stream_outer_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,5 +198,3 @@ def console_rankings(spark: SparkSession, folder: str) -> DataFrame:
     run_to_end(live.start_console_rankings(spark, os.path.join(work, "ranks"),
                                            os.path.join(work, "_ck_console")))
     return threads.read_revised_user_ranks(spark, work).orderBy("window_start", "pos")
-
-

@@ -1,10 +1,9 @@
 """Streaming article rankings and slot profiles.
 
-Closed-period outputs run a windowed aggregate in ``update`` mode under
-Spark's watermark; ``foreachBatch`` keeps the revised counts of periods
-still open when the batch arrived and ranks each period from its latest
-counts once the watermark passes its end, so every period is written once
-and rows that arrive after their period closed are left out.
+Every job is a windowed aggregate under Spark's watermark, which drops rows
+that arrive after their period closed.  Closed-period outputs run in ``append``
+mode: Spark hands over all counts of a period in the batch that closes it, where
+``foreachBatch`` ranks and writes them.
 
 Revised outputs run in ``update`` mode and write each batch's revisions; the
 current state is the latest revision of each key (or of each period, for
@@ -13,12 +12,14 @@ rankings).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadpulse.functions.formatting import big_endian_int, big_endian_long
-from threadpulse.functions.periods import period_end_seconds, slot_of_day
+from threadpulse.functions.periods import slot_of_day
 from threadpulse.operators.activity import rank_articles
 from threadpulse.operators.filters import DIRECT_TYPE
 from threadpulse.streaming.ingest import apply_trigger
@@ -28,20 +29,18 @@ from threadpulse.streaming.windows import period_window, window_start, with_even
 
 DELAY = "7 days"
 
-# Revisions are stored in 30-day spans of period start: coarse enough to keep
-# files few, fine enough that closing a period reads only recent spans.
-SPAN_SECONDS = 30 * 86400
-
 RANK_SCHEMA = "window_start timestamp, pos bigint, article_id string, n_comments bigint"
 SLOT_SCHEMA = "window_start timestamp, slot int, n_comments bigint"
 CHANGELOG_SCHEMA = "window_start timestamp, key binary, value binary"
+TOTALS_SCHEMA = "window_start timestamp, n_comments bigint, n_direct bigint"
+
+Shape = Callable[[DataFrame], DataFrame]
 
 
 def _article_counts(comments: DataFrame, period: str, delay: str) -> DataFrame:
     clocked = with_event_clock(comments, period, delay)
     return (clocked.groupBy(period_window(period).alias("w"), "article_id")
-            .agg(F.count(F.lit(1)).alias("n_comments"),
-                 F.max("create_date").alias("_max_cd")))
+            .agg(F.count(F.lit(1)).alias("n_comments")))
 
 
 def _slot_counts(comments: DataFrame, period: str, delay: str) -> DataFrame:
@@ -50,93 +49,47 @@ def _slot_counts(comments: DataFrame, period: str, delay: str) -> DataFrame:
     clocked = with_event_clock(comments, period, delay)
     return (clocked.groupBy(period_window(period).alias("w"),
                             slot_of_day(F.col("create_date")).alias("slot"))
-            .agg(F.count_if(F.col("comment_type") == DIRECT_TYPE).alias("n_comments"),
-                 F.max("create_date").alias("_max_cd")))
-
-
-def _start_closed(counts: DataFrame, period: str, key_cols: list[str], out_root: str,
-                  checkpoint: str, delay: str, finish, trigger: str | None) -> StreamingQuery:
-    """Emits each period once it closes, counting only rows that arrived while
-    their period was open.
-
-    The windowed aggregate runs in ``update`` mode under Spark's watermark.
-    Each batch keeps the revised counts of periods still open under the
-    watermark it arrived under (the greatest event time of earlier batches
-    minus the delay, kept in a progress log), then passes the latest counts
-    of the periods that close with it to ``finish`` and writes the result.
-    Spark itself checks late rows against the previous batch's watermark, so
-    this is what drops a row that arrives in the very batch that closes its
-    period.
-    """
-    delay_seconds = _interval_seconds(delay)
-    revisions_root = f"{out_root}_revisions"
-    progress_root = f"{out_root}_progress"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(window_start(F.col("w"), period).alias("window_start"),
-                            *key_cols, "n_comments", "_max_cd").persist()
-        try:
-            progress = read_batches(spark, progress_root)
-            prev_max = None if progress is None else progress.filter(
-                F.col(BATCH_COL) < batch_id).agg(F.max("max_create_date")).first()[0]
-            top = rows.agg(F.max("_max_cd")).first()[0]
-            if top is None:
-                # An empty batch keeps nothing and does not move the watermark.
-                return
-            write_batch(spark.createDataFrame([(int(top),)], "max_create_date bigint"),
-                        progress_root, batch_id)
-            w_prev = None if prev_max is None else prev_max - delay_seconds
-            w_new = max(top, prev_max if prev_max is not None else top) - delay_seconds
-            start = F.unix_seconds(F.col("window_start"))
-            revised = (rows.drop("_max_cd").withColumn("period_key", start)
-                       .withColumn("span", F.floor(start / F.lit(SPAN_SECONDS))))
-            if w_prev is not None:
-                revised = revised.filter(period_end_seconds(start, period) > F.lit(w_prev))
-            write_batch(revised, revisions_root, batch_id, ["span"])
-            log = read_batches(spark, revisions_root)
-            if log is None:
-                return
-            ends = period_end_seconds(F.col("period_key"), period)
-            closing = log.filter((F.col(BATCH_COL) <= batch_id) & (ends <= F.lit(w_new)))
-            if w_prev is not None:
-                # Periods last at most 31 days, so a period ending after W_prev
-                # starts after W_prev - 31 days: older spans are not read.
-                first_span = (w_prev - 31 * 86400) // SPAN_SECONDS
-                closing = closing.filter((F.col("span") >= F.lit(first_span))
-                                         & (ends > F.lit(w_prev)))
-            current = latest_rows(closing, ["window_start", *key_cols]).select(
-                "window_start", *key_cols, "n_comments")
-            write_batch(finish(current), out_root, batch_id)
-        finally:
-            rows.unpersist()
+            .agg(F.count_if(F.col("comment_type") == DIRECT_TYPE).alias("n_comments")))
+
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(step)
+def _start(counts: DataFrame, mode: str, emit: Callable[[DataFrame, int], None],
+           checkpoint: str, trigger: str | None) -> StreamingQuery:
+    writer = (counts.writeStream.outputMode(mode).foreachBatch(emit)
               .option("checkpointLocation", checkpoint))
     return apply_trigger(writer, trigger).start()
 
 
-def _interval_seconds(delay: str) -> int:
-    amount, unit = delay.split()
-    factor = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
-    return int(amount) * factor[unit.rstrip("s")]
-
-
 def start_closed_article_ranks(comments: DataFrame, period: str, out_root: str,
                                checkpoint: str, k: int = 3, delay: str = DELAY,
-                               trigger: str | None = "available") -> StreamingQuery:
-    """Top ``k`` articles of each period, written once when the period closes."""
-    return _start_closed(_article_counts(comments, period, delay), period, ["article_id"],
-                         out_root, checkpoint, delay, lambda df: rank_articles(df, k), trigger)
+                               trigger: str | None = "available",
+                               shape: Shape | None = None) -> StreamingQuery:
+    """Top ``k`` articles of each period, written once when the period closes;
+    ``shape`` turns the ranks of whole periods into the rows to write."""
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.select(window_start(F.col("w"), period).alias("window_start"),
+                              "article_id", "n_comments")
+        ranks = rank_articles(counts, k)
+        write_batch(shape(ranks) if shape else ranks, out_root, batch_id)
+
+    return _start(_article_counts(comments, period, delay), "append", emit, checkpoint, trigger)
 
 
 def start_closed_slot_counts(comments: DataFrame, period: str, out_root: str,
                              checkpoint: str, delay: str = DELAY,
-                             trigger: str | None = "available") -> StreamingQuery:
-    """Direct comments per slot of each period, written once when it closes."""
-    return _start_closed(_slot_counts(comments, period, delay), period, ["slot"],
-                         out_root, checkpoint, delay,
-                         lambda df: df.filter(F.col("n_comments") > 0), trigger)
+                             trigger: str | None = "available",
+                             shape: Shape | None = None) -> StreamingQuery:
+    """Direct comments per slot of each period, written once when it closes;
+    ``shape`` turns the counts of whole periods into the rows to write."""
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        counts = _used_slots(batch, period)
+        write_batch(shape(counts) if shape else counts, out_root, batch_id)
+
+    return _start(_slot_counts(comments, period, delay), "append", emit, checkpoint, trigger)
+
+
+def _used_slots(batch: DataFrame, period: str) -> DataFrame:
+    return batch.filter(F.col("n_comments") > 0).select(
+        window_start(F.col("w"), period).alias("window_start"), "slot", "n_comments")
 
 
 def start_revised_slot_counts(comments: DataFrame, period: str, out_root: str,
@@ -144,15 +97,24 @@ def start_revised_slot_counts(comments: DataFrame, period: str, out_root: str,
                               trigger: str | None = "available") -> StreamingQuery:
     """Revised direct-comment counts per period and slot, open periods included."""
     def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.filter(F.col("n_comments") > 0)
-                .select(window_start(F.col("w"), period).alias("window_start"),
-                        "slot", "n_comments"))
-        write_batch(rows, out_root, batch_id)
+        write_batch(_used_slots(batch, period), out_root, batch_id)
 
-    writer = (_slot_counts(comments, period, delay).writeStream
-              .outputMode("update").foreachBatch(emit)
-              .option("checkpointLocation", checkpoint))
-    return apply_trigger(writer, trigger).start()
+    return _start(_slot_counts(comments, period, delay), "update", emit, checkpoint, trigger)
+
+
+def start_period_totals(comments: DataFrame, period: str, out_root: str, checkpoint: str,
+                        delay: str = DELAY,
+                        trigger: str | None = "available") -> StreamingQuery:
+    """Comments that each period counted, all and direct, revised per batch."""
+    totals = (with_event_clock(comments, period, delay).groupBy(period_window(period).alias("w"))
+              .agg(F.count(F.lit(1)).alias("n_comments"),
+                   F.count_if(F.col("comment_type") == DIRECT_TYPE).alias("n_direct")))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(window_start(F.col("w"), period).alias("window_start"),
+                                 "n_comments", "n_direct"), out_root, batch_id)
+
+    return _start(totals, "update", emit, checkpoint, trigger)
 
 
 def start_slot_changelog(comments: DataFrame, out_root: str, checkpoint: str,
@@ -164,16 +126,11 @@ def start_slot_changelog(comments: DataFrame, out_root: str, checkpoint: str,
     ``window_start`` is kept beside it to identify the state row.
     """
     def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.filter(F.col("n_comments") > 0)
-                .select(window_start(F.col("w"), "day").alias("window_start"),
-                        big_endian_int(F.col("slot")).alias("key"),
-                        big_endian_long(F.col("n_comments")).alias("value")))
-        write_batch(rows, out_root, batch_id)
-
-    writer = (_slot_counts(comments, "day", delay).writeStream
-              .outputMode("update").foreachBatch(emit)
-              .option("checkpointLocation", checkpoint))
-    return apply_trigger(writer, trigger).start()
+        write_batch(_used_slots(batch, "day").select(
+            "window_start", big_endian_int(F.col("slot")).alias("key"),
+            big_endian_long(F.col("n_comments")).alias("value")), out_root, batch_id)
+
+    return _start(_slot_counts(comments, "day", delay), "update", emit, checkpoint, trigger)
 
 
 def start_running_article_ranks(comments: DataFrame, work_root: str, checkpoint: str,
@@ -182,25 +139,24 @@ def start_running_article_ranks(comments: DataFrame, work_root: str, checkpoint:
     """The daily article ranking, revised as comments arrive.
 
     Each batch upserts the revised per-day totals into a totals log
-    partitioned by day, then re-ranks only the days the batch touched, reading
-    just those days' partitions.
+    partitioned by day, then re-ranks only the days the batch touched; days
+    before the earliest of them aren't read.
     """
     totals_root = f"{work_root}/totals"
     ranks_root = f"{work_root}/ranks"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        revised = batch.select(window_start(F.col("w"), "day").alias("window_start"),
-                               "article_id", "n_comments").persist()
+        start = window_start(F.col("w"), "day")
+        revised = batch.select(start.alias("window_start"), "article_id", "n_comments",
+                               F.unix_date(F.to_date(start)).alias("day_key")).persist()
         try:
-            revised = revised.withColumn(
-                "day_key", F.unix_date(F.to_date("window_start")))
+            earliest = revised.agg(F.min("day_key")).first()[0]
+            if earliest is None:
+                return
             write_batch(revised, totals_root, batch_id, ["day_key"])
+            log = read_batches(batch.sparkSession, totals_root).filter(
+                (F.col("day_key") >= earliest) & (F.col(BATCH_COL) <= batch_id))
             touched = revised.select("day_key").distinct()
-            log = read_batches(spark, totals_root)
-            if log is None:
-                return
-            log = log.filter(F.col("batch_id") <= batch_id)
             current = latest_rows(log.join(touched, "day_key", "left_semi"),
                                   ["window_start", "article_id"])
             write_batch(rank_articles(current.select("window_start", "article_id",
@@ -209,10 +165,7 @@ def start_running_article_ranks(comments: DataFrame, work_root: str, checkpoint:
         finally:
             revised.unpersist()
 
-    writer = (_article_counts(comments, "day", delay).writeStream
-              .outputMode("update").foreachBatch(emit)
-              .option("checkpointLocation", checkpoint))
-    return apply_trigger(writer, trigger).start()
+    return _start(_article_counts(comments, "day", delay), "update", emit, checkpoint, trigger)
 
 
 def read_closed_ranks(spark: SparkSession, out_root: str) -> DataFrame:
@@ -229,6 +182,11 @@ def read_revised_slots(spark: SparkSession, out_root: str) -> DataFrame:
                        ["window_start", "slot", "n_comments"], SLOT_SCHEMA)
 
 
+def read_period_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_latest(spark, out_root, ["window_start"],
+                       ["window_start", "n_comments", "n_direct"], TOTALS_SCHEMA)
+
+
 def read_slot_changelog_state(spark: SparkSession, out_root: str) -> DataFrame:
     return read_latest(spark, out_root, ["window_start", "key"],
                        ["window_start", "key", "value"], CHANGELOG_SCHEMA)

@@ -49,14 +49,19 @@ REJECT_COLUMNS = tuple(FEED_SCHEMA.names) + ("reason",)
 STATE_PARTITIONS_CONF = "threadpulse.streaming.statePartitions"
 
 
-class _StartableWithPartitions:
-    """A stream writer whose ``start`` fixes the number of state partitions.
-
-    Spark records ``spark.sql.shuffle.partitions`` in a query's checkpoint
-    when the query first starts, and its stateful operators keep that many
-    state-store partitions for life.  The session's value is meant for batch
-    shuffles (and may be far too high or low for state), so it is set only
-    while the query starts.
+# With one stateful operator per query, Spark can hold late rows against the
+# newest watermark instead of the one before it.
+ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+class _StartableWithSettings:
+    """A stream writer whose ``start`` fixes the settings of stateful operators.
+
+    Spark records the number of shuffle partitions and the late-row rule in a
+    query's checkpoint when the query first starts, and its state keeps them for
+    life.  The session's partition number is meant for batch shuffles (and may
+    be far too high or low for state), so both are set only while the query
+    starts.
     """
 
     def __init__(self, writer):
@@ -64,14 +69,17 @@ class _StartableWithPartitions:
 
     def start(self, *args, **kwargs):
         spark = getattr(self._writer, "_spark", None) or SparkSession.active()
-        wanted = spark.conf.get(STATE_PARTITIONS_CONF, None) or str(
+        partitions = spark.conf.get(STATE_PARTITIONS_CONF, None) or str(
             spark.sparkContext.defaultParallelism)
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", wanted)
+        wanted = {"spark.sql.shuffle.partitions": partitions} | ONE_WATERMARK
+        previous = {name: spark.conf.get(name) for name in wanted}
         try:
+            for name, value in wanted.items():
+                spark.conf.set(name, value)
             return self._writer.start(*args, **kwargs)
         finally:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
+            for name, value in previous.items():
+                spark.conf.set(name, value)
 
 
 def apply_trigger(writer, trigger: str | None):
@@ -79,8 +87,8 @@ def apply_trigger(writer, trigger: str | None):
     interval such as ``"10 seconds"``.  The returned writer's ``start`` sizes
     the query's state partitions (see ``STATE_PARTITIONS_CONF``)."""
     if trigger in (None, "available"):
-        return _StartableWithPartitions(writer.trigger(availableNow=True))
-    return _StartableWithPartitions(writer.trigger(processingTime=trigger))
+        return _StartableWithSettings(writer.trigger(availableNow=True))
+    return _StartableWithSettings(writer.trigger(processingTime=trigger))
 
 
 def start_feed_ingest(messages: DataFrame, table_path: str, checkpoint: str,

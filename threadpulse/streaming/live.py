@@ -1,24 +1,26 @@
 """The live job: one read of the topic feeding every ranking and profile.
 
 The topic is parsed once into the message table; each output is its own
-checkpointed query over that table and writes to its own folder (its topic),
-so outputs fail, restart and catch up independently.
+checkpointed query over that table and writes one message per closed period to
+its own folder (its topic), so outputs fail, restart and catch up independently.
+``streaming.sinks.start_publish_kafka`` forwards such a folder to a broker.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadpulse.functions.periods import period_end_seconds, period_start
+from threadpulse.functions.periods import period_start
 from threadpulse.operators.filters import DIRECT_TYPE
 from threadpulse.operators.ranking import ordered_list
 from threadpulse.streaming import activity, threads
 from threadpulse.streaming.ingest import apply_trigger, run_to_end, stream_feed_comments
-from threadpulse.streaming.sinks import BATCH_COL, read_appended, read_batches, write_batch
+from threadpulse.streaming.sinks import read_appended
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,27 @@ PERIOD_LABELS = {"hour": "hour", "day": "day", "thursday_week": "week",
                  "monday_week": "week", "month": "month"}
 
 
+MESSAGE_SCHEMA = "query string, period string, window_start timestamp, value string"
+
+# Per question: the column that orders a period's list, and its id and count.
+LIST_COLUMNS = {"query1": ("pos", "article_id", "n_comments"),
+                "query2": ("slot", "slot", "n_comments"),
+                "query3": ("pos", "user_id", "score")}
+
+
+def period_messages(rows: DataFrame, out: Output) -> DataFrame:
+    """One message per period with the period's whole list."""
+    order_col, id_col, count_col = LIST_COLUMNS[out.query]
+    listed = ordered_list(rows, ["window_start"], order_col, [id_col, count_col], "l")
+    entries = F.transform("l", lambda e: F.struct(e[id_col].alias("id"),
+                                                   e[count_col].alias("count")))
+    return listed.select(
+        F.lit(out.query).alias("query"), F.lit(PERIOD_LABELS[out.period]).alias("period"),
+        "window_start",
+        F.to_json(F.struct(F.unix_millis("window_start").alias("time"),
+                           entries.alias("list"))).alias("value"))
+
+
 def start_live_outputs(spark: SparkSession, table_path: str, archive_comments: DataFrame,
                        work_root: str, trigger: str | None = "available"
                        ) -> list[StreamingQuery]:
@@ -53,15 +76,16 @@ def start_live_outputs(spark: SparkSession, table_path: str, archive_comments: D
         comments = stream_feed_comments(spark, table_path)
         root = f"{work_root}/{out.name}"
         ckpt = f"{work_root}/_checkpoints/{out.name}"
+        shape = partial(period_messages, out=out)
         if out.query == "query1":
             q = activity.start_closed_article_ranks(comments, out.period, root, ckpt,
-                                                    trigger=trigger)
+                                                    trigger=trigger, shape=shape)
         elif out.query == "query2":
             q = activity.start_closed_slot_counts(comments, out.period, root, ckpt,
-                                                  trigger=trigger)
+                                                  trigger=trigger, shape=shape)
         else:
             q = threads.start_top_users(comments, archive_comments, out.period, root, ckpt,
-                                        mode="closed", trigger=trigger)
+                                        mode="closed", trigger=trigger, shape=shape)
         started.append(q)
     return started
 
@@ -73,98 +97,50 @@ def run_live_outputs(spark: SparkSession, table_path: str, archive_comments: Dat
         run_to_end(q)
 
 
-def _messages(rows: DataFrame, query: str, period: str, order_col: str, id_col: str,
-              count_col: str) -> DataFrame:
-    listed = ordered_list(rows, ["window_start"], order_col, [id_col, count_col], "l")
-    entries = F.transform("l", lambda e: F.struct(e[id_col].alias("id"),
-                                                   e[count_col].alias("count")))
-    return listed.select(
-        F.lit(query).alias("query"), F.lit(PERIOD_LABELS[period]).alias("period"),
-        "window_start",
-        F.to_json(F.struct(F.unix_millis("window_start").alias("time"),
-                           entries.alias("list"))).alias("value"))
-
-
 def read_live_outputs(spark: SparkSession, work_root: str) -> DataFrame:
     """All published messages: ``query, period, window_start, value``."""
-    frames = []
-    for out in LIVE_OUTPUTS:
-        root = f"{work_root}/{out.name}"
-        if out.query == "query1":
-            rows = activity.read_closed_ranks(spark, root)
-            frames.append(_messages(rows, out.query, out.period, "pos", "article_id",
-                                    "n_comments"))
-        elif out.query == "query2":
-            rows = activity.read_closed_slots(spark, root)
-            frames.append(_messages(rows, out.query, out.period, "slot", "slot",
-                                    "n_comments"))
-        else:
-            rows = threads.read_closed_user_ranks(spark, root)
-            frames.append(_messages(rows, out.query, out.period, "pos", "user_id", "score"))
-    result = frames[0]
-    for f in frames[1:]:
-        result = result.unionByName(f)
-    return result
+    columns = ["query", "period", "window_start", "value"]
+    # The user ranking keeps its messages beside its parent index.
+    folders = [f"{work_root}/{out.name}" + ("/ranks" if out.query == "query3" else "")
+               for out in LIVE_OUTPUTS]
+    return reduce(DataFrame.unionByName,
+                  (read_appended(spark, folder, columns, MESSAGE_SCHEMA) for folder in folders))
 
 
 # ---------------------------------------------------------------------------
 # Late rows
 
-LATE_SCHEMA = "query string, period string, window_start timestamp, late_rows bigint"
-
-
-def start_late_row_count(comments: DataFrame, work_root: str, checkpoint: str,
-                         delay_seconds: int = 7 * 86400,
-                         trigger: str | None = "available") -> StreamingQuery:
-    """Counts, per output and period, the rows that arrived after their period
-    had closed, that is, with a period end at or before the watermark set by
-    earlier micro-batches."""
-    progress_root = f"{work_root}/progress"
-    out_root = f"{work_root}/late"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("create_date", "comment_type").persist()
-        try:
-            progress = read_batches(spark, progress_root)
-            prev = None if progress is None else progress.filter(
-                F.col(BATCH_COL) < batch_id).agg(F.max("max_create_date")).first()[0]
-            if prev is not None:
-                w_prev = prev - delay_seconds
-                frames = []
-                for out in LIVE_OUTPUTS:
-                    subset = rows
-                    if out.query == "query2":
-                        subset = rows.filter(F.col("comment_type") == DIRECT_TYPE)
-                    late = (subset.filter(period_end_seconds(F.col("create_date"), out.period)
-                                          <= F.lit(w_prev))
-                            .groupBy(period_start(F.col("create_date"), out.period)
-                                     .alias("window_start"))
-                            .agg(F.count(F.lit(1)).alias("late_rows"))
-                            .select(F.lit(out.query).alias("query"),
-                                    F.lit(PERIOD_LABELS[out.period]).alias("period"),
-                                    "window_start", "late_rows"))
-                    frames.append(late)
-                result = frames[0]
-                for f in frames[1:]:
-                    result = result.unionByName(f)
-                write_batch(result, out_root, batch_id)
-            top = rows.agg(F.max("create_date")).first()[0]
-            if top is not None:
-                write_batch(spark.createDataFrame([(int(top),)], "max_create_date bigint"),
-                            progress_root, batch_id)
-        finally:
-            rows.unpersist()
-
-    writer = comments.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-    return apply_trigger(writer, trigger).start()
+
+def run_period_totals(comments: DataFrame, work_root: str, delay: str = activity.DELAY) -> None:
+    """Counts the comments of each period on the stream, for every kind of period
+    that the live job uses."""
+    started = [activity.start_period_totals(comments, period, f"{work_root}/{period}",
+                                            f"{work_root}/_checkpoints/{period}", delay)
+               for period in PERIOD_LABELS]
+    for q in started:
+        run_to_end(q)
 
 
-def read_late_rows(spark: SparkSession, work_root: str) -> DataFrame:
-    rows = read_appended(spark, f"{work_root}/late",
-                         ["query", "period", "window_start", "late_rows"], LATE_SCHEMA)
-    return (rows.groupBy("query", "period", "window_start")
-            .agg(F.sum("late_rows").cast("bigint").alias("late_rows")))
+def late_rows(arrived: DataFrame, work_root: str) -> DataFrame:
+    """Holds what the stream counted against all comments that arrived.
+
+    One row per output and period: ``query, period, window_start``, the rows
+    that ``arrived`` for it, and ``late_rows``, those among them that the stream
+    left out because the period had closed.
+    """
+    frames = []
+    for out in LIVE_OUTPUTS:
+        counted = activity.read_period_totals(arrived.sparkSession, f"{work_root}/{out.period}")
+        rows, column = arrived.filter("ts is not null"), "n_comments"
+        if out.query == "query2":
+            rows, column = rows.filter(F.col("comment_type") == DIRECT_TYPE), "n_direct"
+        totals = rows.groupBy(period_start(F.col("create_date"), out.period)
+                              .alias("window_start")).agg(F.count(F.lit(1)).alias("arrived"))
+        frames.append(totals.join(counted, "window_start", "left").select(
+            F.lit(out.query).alias("query"), F.lit(PERIOD_LABELS[out.period]).alias("period"),
+            "window_start", "arrived",
+            (F.col("arrived") - F.coalesce(column, F.lit(0))).alias("late_rows")))
+    return reduce(DataFrame.unionByName, frames)
 
 
 # ---------------------------------------------------------------------------

@@ -49,11 +49,11 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
 
 
 def read_appended(spark: SparkSession, root: str, columns: Sequence[str],
-                  empty_schema: str) -> DataFrame:
+                  schema: str) -> DataFrame:
     """Union of all batches of an appended output."""
-    df = read_batches(spark, root)
+    df = read_batches(spark, root, schema)
     if df is None:
-        return spark.createDataFrame([], empty_schema)
+        return spark.createDataFrame([], schema)
     return df.select(*columns)
 
 
@@ -76,12 +76,12 @@ def latest_groups(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, root: str, key_cols: Sequence[str],
-                columns: Sequence[str], empty_schema: str,
+                columns: Sequence[str], schema: str,
                 whole_groups: bool = False) -> DataFrame:
     """Current state of a revised output."""
-    df = read_batches(spark, root)
+    df = read_batches(spark, root, f"{schema}, {BATCH_COL} bigint")
     if df is None:
-        return spark.createDataFrame([], empty_schema)
+        return spark.createDataFrame([], schema)
     current = latest_groups(df, key_cols) if whole_groups else latest_rows(df, key_cols)
     return current.select(*columns)
 

@@ -21,6 +21,8 @@ reply's period closed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,12 +64,15 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
                     work_root: str, checkpoint: str, mode: str = "closed", k: int = 10,
                     delay_seconds: int = DELAY_SECONDS,
                     trigger: str | None = "available",
-                    weights: ScoreWeights = DEFAULT_WEIGHTS) -> StreamingQuery:
+                    weights: ScoreWeights = DEFAULT_WEIGHTS, horizon: int | None = None,
+                    shape: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Starts the ranking of the top ``k`` users per ``period`` on a stream.
 
     ``mode='closed'`` writes each period once, when the watermark passes its
     end; ``mode='update'`` rewrites the ranking of every open period on each
-    batch, so the latest revision of a period is its current ranking.
+    batch, so the latest revision of a period is its current ranking.  With a
+    ``horizon`` (seconds), replies credit only parents at most that much older.
+    ``shape`` turns the ranks of whole periods into the rows to write.
     """
     if mode not in ("closed", "update"):
         raise ValueError("mode must be 'closed' or 'update'")
@@ -126,8 +131,8 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
                 return
             lookup = lookup.filter(F.col(BATCH_COL) <= batch_id)
             ranked = top_users(chosen.drop(BATCH_COL, "period_key", "span"), period, k,
-                               lookup=lookup.drop(BATCH_COL), weights=weights)
-            write_batch(ranked, out_root, batch_id)
+                               horizon=horizon, lookup=lookup.drop(BATCH_COL), weights=weights)
+            write_batch(shape(ranked) if shape else ranked, out_root, batch_id)
         finally:
             rows.unpersist()
 

@@ -32,7 +32,8 @@ def padded_month_clock(seconds: Column) -> Column:
 def with_event_clock(comments: DataFrame, period: str, delay: str) -> DataFrame:
     """Adds the event-time column of ``period`` and its watermark."""
     if period == "month":
-        clock = padded_month_clock(F.col("create_date"))
+        # A time beyond the timestamp range has no month.
+        clock = F.when(F.col("ts").isNotNull(), padded_month_clock(F.col("create_date")))
     else:
         clock = F.col("ts")
     return comments.withColumn(CLOCK_COL, clock).withWatermark(CLOCK_COL, delay)
