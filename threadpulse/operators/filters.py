@@ -29,9 +29,13 @@ def user_replies(comments: DataFrame) -> DataFrame:
     return comments.filter(F.col("comment_type") == REPLY_TYPE)
 
 
+# Any 64-bit count of likes, weighted, and any sum of such counts fit in this type.
+WIDE = "decimal(30,0)"
+
+
 def like_tenths(recommendations: Column, pick: Column) -> Column:
     """Likes in tenths: recommendations times 11 for an editor's pick, else 10."""
-    return recommendations * F.when(pick, F.lit(PICK_TENTHS)).otherwise(F.lit(PLAIN_TENTHS))
+    return recommendations.cast("decimal(19,0)") * F.when(pick, F.lit(PICK_TENTHS)).otherwise(F.lit(PLAIN_TENTHS))
 
 
 def weighted_likes(comments: DataFrame) -> DataFrame:

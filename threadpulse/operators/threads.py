@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions.periods import period_start
-from threadpulse.operators.filters import like_tenths, user_replies
+from threadpulse.operators.filters import WIDE, like_tenths, user_replies
 from threadpulse.operators.ranking import top_k
 
 USERS_K = 10
@@ -175,7 +175,7 @@ def _hop_credits(comments: DataFrame, period: str, last_day: bool = False,
 
 
 def _like_points(weights: ScoreWeights) -> Column:
-    return F.col("recommendations") * F.when(
+    return F.col("recommendations").cast("decimal(19,0)") * F.when(
         F.col("editors_selection"), F.lit(weights.pick_points)).otherwise(
         F.lit(weights.like_points))
 
@@ -183,7 +183,7 @@ def _like_points(weights: ScoreWeights) -> Column:
 def _entry_points(comments: DataFrame, period: str, weights: ScoreWeights) -> DataFrame:
     """Like points of depth-1 rows and zero entries of depth-2 rows."""
     points = (F.when(F.col("depth") == 1, _like_points(weights))
-              .otherwise(F.lit(0)).cast("bigint"))
+              .otherwise(F.lit(0)).cast(WIDE))
     return (comments.filter(F.col("depth").isin(1, 2))
             .select(_window(period), "user_id", points.alias("points")))
 
@@ -201,7 +201,7 @@ def user_points(comments: DataFrame, period: str, last_day: bool = False,
         "window_start", "user_id", (F.col("n") * F.lit(weights.reply_points)).alias("points"))
     return (_entry_points(comments, period, weights).unionByName(credits)
             .groupBy("window_start", "user_id")
-            .agg(F.sum("points").cast("bigint").alias("points")))
+            .agg(F.sum("points").alias("points")))
 
 
 def rank_users(points: DataFrame, k: int = USERS_K, scale: int = DEFAULT_WEIGHTS.scale
@@ -241,7 +241,7 @@ def user_totals(comments: DataFrame, period: str = "day") -> DataFrame:
               .select(_window(period), "user_id",
                       F.when(F.col("depth") == 1,
                              like_tenths(F.col("recommendations"), F.col("editors_selection")))
-                      .otherwise(F.lit(0)).cast("bigint").alias("tenths"),
+                      .otherwise(F.lit(0)).cast(WIDE).alias("tenths"),
                       F.lit(0).cast("bigint").alias("n")))
     credits = _hop_credits(comments, period).select(
         "window_start", "user_id", F.lit(0).cast("bigint").alias("tenths"), "n")
@@ -264,7 +264,7 @@ def user_contributions(comments: DataFrame, period: str = "day",
 
     Columns ``window_start, user_id, kind, source_comment_id, points``; kind is
     ``likes``, ``entry``, ``reply`` or ``root`` and the source is the crediting
-    row.
+    row.  Points beyond 64 bits are null.
     """
     entries = (comments.filter(F.col("depth").isin(1, 2))
                .select(_window(period), "user_id",
@@ -272,7 +272,7 @@ def user_contributions(comments: DataFrame, period: str = "day",
                        .otherwise(F.lit("entry")).alias("kind"),
                        F.col("comment_id").alias("source_comment_id"),
                        F.when(F.col("depth") == 1, _like_points(weights))
-                       .otherwise(F.lit(0)).cast("bigint").alias("points")))
+                       .otherwise(F.lit(0)).try_cast("bigint").alias("points")))
     replies = user_replies(comments).select(
         _window(period), F.col("comment_id").alias("source_comment_id"),
         F.col("in_reply_to").alias("parent_id"))
