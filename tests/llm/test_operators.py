@@ -137,6 +137,21 @@ def test_personal_data_spans_and_hiding(spark):
     assert by_id(hidden)[n + 1].text == "[card]"
 
 
+def test_revealing_terms_are_hidden_wherever_they_occur(spark):
+    """Names and addresses are made up.  Quillon's address stands in two texts, far
+    from the name, and one of them has many copies; Marwick's stands in one."""
+    far = " and so on" * 20
+    texts = [f"Quillon came{far} q@mail.example.org {end}" for end in ("left", "day")]
+    texts += [texts[0]] * 300 + ["then quillon left"] + ["Vesper lake"] * 300
+    texts += [f"Marwick came{far} m@mail.example.org"]
+    texts += [f"then came and left so on day {i}" for i in range(3000)]
+    found = by_id(term_disclosure.personal_data(documents(spark, texts)))
+    terms = [[texts[i][s.start:s.end] for s in found[i].spans if s.kind == "term"]
+             for i in range(len(texts))]
+    assert all(terms[i] == ["Quillon"] for i in range(302)) and terms[302] == ["quillon"]
+    assert terms[603] == ["Marwick"] and not any(terms[303:603] + terms[604:])
+
+
 def test_raked_weights_meet_their_targets(spark):
     cells = spark.createDataFrame(
         [("a", "en", "t", 900), ("a", "de", "t", 50), ("b", "en", "t", 30), ("b", "de", None, 20)],

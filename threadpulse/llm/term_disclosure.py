@@ -1,11 +1,11 @@
 """Personal data and the terms that give it away.
 
 Four patterns find protected entities: mail addresses, IP addresses, card and
-phone numbers.  Hiding these is not enough if a word beside them reveals whom
-they belong to.  How much a term discloses is estimated from the corpus: the
-more often documents with the term hold the entity, compared with all
-documents, the more of the entity's information content the term carries.
-Terms above a threshold are spans to be hidden as well.
+phone numbers.  Hiding these is not enough if another word reveals whom they belong
+to.  How much a term discloses is estimated from the corpus: the more often
+texts with the term hold the entity, compared with all texts, the more of the
+entity's information content the term carries.  Terms above a threshold are
+hidden wherever they occur.
 """
 
 from __future__ import annotations
@@ -28,9 +28,12 @@ PATTERNS = {
 MARKS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 KINDS = tuple(PATTERNS)
 WORD = r"[\p{L}\p{N}]+"
-CONTEXT_LETTERS = 60
-MIN_CONTEXTS = 3
 THRESHOLD = 0.6
+# Texts added to those with a term, holding the entity as often as all texts do.
+PRIOR_TEXTS = 3
+# Disclosure seen in n texts counts n / (n + DOUBT): a word that shares a single
+# text with an entity may do so by chance.
+DOUBT = 1 / 3
 
 
 def _digits(value: Column) -> Column:
@@ -59,108 +62,135 @@ def _holds(kind: Column, value: Column) -> Column:
             .when(kind == "phone", F.length(digits).between(9, 15)).otherwise(True))
 
 
+def _placed(pattern: Column, kind: str) -> Column:
+    """For each match: kind, number, letters since the last match and value."""
+    zipped = F.arrays_zip(F.transform(F.split("text", pattern, -1), F.length),
+                          F.regexp_extract_all("text", pattern, F.lit(0)))
+    return F.transform(zipped, lambda z, i: F.struct(
+        F.lit(kind).alias("kind"), i.alias("i"), z["0"].alias("gap"), z["1"].alias("value")))
+
+
 def _matches(kind: str) -> Column:
-    """For each match: kind, number, letters since the last match, value and
-    the text on either side."""
-    gaps = F.split("text", PATTERNS[kind], -1)
-    zipped = F.arrays_zip(
-        F.transform(gaps, lambda g: F.struct(F.length(g).alias("gap"),
-                                             F.right(g, F.lit(CONTEXT_LETTERS)).alias("before"))),
-        F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0)),
-        F.slice(F.transform(gaps, lambda g: F.left(g, F.lit(CONTEXT_LETTERS))), F.lit(2),
-                F.size(gaps)))
-    found = F.transform(zipped, lambda z, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("i"), z["0"]["gap"].alias("gap"),
-        z["1"].alias("value"), z["0"]["before"].alias("before"), z["2"].alias("after")))
     mark = F.col("text").contains(MARKS[kind]) if MARKS[kind] else F.lit(True)
-    none = F.array().cast("array<struct<kind:string,i:int,gap:int,value:string,"
-                          "before:string,after:string>>")
-    return F.when(mark & F.col("text").rlike("[0-9@]"), found).otherwise(none)
+    none = F.array().cast("array<struct<kind:string,i:int,gap:int,value:string>>")
+    return F.when(mark & F.col("text").rlike("[0-9@]"),
+                  _placed(F.lit(PATTERNS[kind]), kind)).otherwise(none)
+
+
+def _with_places(matches: DataFrame) -> DataFrame:
+    """Adds start and end to the matches of each row and kind."""
+    earlier = Window.partitionBy("row", "kind").orderBy("i")
+    end = F.sum(F.col("gap") + F.length("value")).over(earlier)
+    return (matches.filter("kind is null or value is not null")
+            .withColumn("end", end).withColumn("start", F.col("end") - F.length("value")))
 
 
-def find_entities(documents: DataFrame) -> DataFrame:
-    """One row per entity, and one with a null kind per document.
+def find_entities(texts: DataFrame) -> DataFrame:
+    """One row per entity, and one with a null kind per text.
 
-    Columns: row (a number for the document's row), doc_id, kind, value, start,
-    end (code points, end exclusive), before, after.
+    ``texts`` has the columns row (a number of its own for each), doc_id and text.
+
+    Columns: row, doc_id, kind, value, start, end (code points, end exclusive).
     """
-    texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"),
-                             F.monotonically_increasing_id().alias("row"))
     own = F.array(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in (
-        ("kind", "string"), ("i", "int"), ("gap", "int"), ("value", "string"),
-        ("before", "string"), ("after", "string"))]))
+        ("kind", "string"), ("i", "int"), ("gap", "int"), ("value", "string"))]))
     rows = texts.select("row", "doc_id", F.inline(F.concat(own, *map(_matches, KINDS))))
-    earlier = Window.partitionBy("row", "kind").orderBy("i")
-    end = F.sum(F.col("gap") + F.length("value")).over(earlier)
-    return (rows.filter("kind is null or value is not null")
-            .withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
+    return (_with_places(rows)
             .filter(F.col("kind").isNull() | _holds(F.col("kind"), F.col("value")))
-            .select("row", "doc_id", "kind", "value", "start", "end", "before", "after"))
+            .select("row", "doc_id", "kind", "value", "start", "end"))
 
 
-def _words(text: Column, offset: Column) -> Column:
-    """Words of a short text in lower case, with their places in the document."""
-    words, gaps = F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.split(text, WORD, -1)
+def disclosure(both: Column, with_term: Column, with_entity: Column, total: int) -> Column:
+    """Share of an entity's information content that a term gives away.
 
-    def placed(word: Column, i: Column) -> Column:
-        passed = F.aggregate(F.slice(gaps, F.lit(1), i + 1), F.lit(0), lambda t, g: t + F.length(g)
-                             ) + F.aggregate(F.slice(words, F.lit(1), i), F.lit(0),
-                                             lambda t, w: t + F.length(w))
-        return F.struct(F.lower(word).alias("term"), (offset + passed).alias("from"),
-                        (offset + passed + F.length(word)).alias("to"))
+    All arguments count texts.  This is pointwise mutual information over the
+    entity's own information content: near 1 if the term occurs with the entity
+    alone, 0 if it is independent of it.  Few texts draw it towards 0.
+    """
+    base = with_entity / F.lit(float(max(1, total)))
+    given = F.least(F.lit(1.0), (both + PRIOR_TEXTS * base) / (with_term + PRIOR_TEXTS))
+    own = F.greatest(-F.log2(base), F.lit(1.0))
+    return both / (both + DOUBT) * (1 + F.log2(given) / own)
 
-    return F.transform(words, placed)
 
+def revealing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """The terms, in lower case, that disclose an entity.
 
-def revealing_terms(documents: DataFrame, entities: DataFrame) -> DataFrame:
-    """Places of the terms that disclose an entity beside them.
+    Terms and entities meet anywhere in a text.  Every count is of different
+    texts, so copies neither add evidence nor take it away.
 
-    A term counts once per distinct surrounding, so copies of a document are no
-    evidence.  Disclosure is pointwise mutual information over the entity's own
-    information content: 1 if the term occurs with the entity alone, 0 if it is
-    independent of it.
+    Columns: term.
+    """
+    different = stored(texts.groupBy(F.sha2("text", 256)).agg(F.min("row").alias("row"))
+                       .select("row"), "different-texts")
+    total = different.count()
+    terms = F.array_distinct(F.transform(
+        F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
+    once = texts.join(different, "row", "left_semi")
+    spread = stored(once.select(F.explode(terms).alias("term"))
+                    .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "term-texts")
+
+    held = stored(entities.filter("kind is not null")
+                  .select("row", F.lower("value").alias("entity")).distinct()
+                  .join(different, "row", "left_semi"), "entity-texts")
+    # Entities that occur in the same texts have the same terms: one stands for all.
+    same = [F.bit_xor(F.xxhash64("row", F.lit(i))).alias(f"_{i}") for i in range(2)]
+    alone = (held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), *same)
+             .groupBy("n_entity", "_0", "_1").agg(F.min("entity").alias("entity")))
+    holders = stored(held.join(alone.select("entity", "n_entity"), "entity"), "entity-holders")
+
+    def at_most(with_entity: Column) -> Column:
+        """Disclosure if the rarer of the two never occurs without the other."""
+        return disclosure(F.least("n_term", with_entity), F.col("n_term"), with_entity, total)
+
+    most = F.lit(holders.agg(F.max("n_entity")).first()[0] or 1)
+    beside = (once.join(holders.select("row").distinct(), "row", "left_semi")
+              .select("row", F.explode(terms).alias("term"))
+              .join(spread.filter(at_most(most) >= THRESHOLD), "term"))
+    n_entity = F.col("n_entity")
+    return (beside.join(holders, "row").filter(at_most(n_entity) >= THRESHOLD)
+            .groupBy("entity", "term", "n_entity", "n_term").agg(F.count(F.lit(1)).alias("n"))
+            .filter(disclosure(F.col("n"), F.col("n_term"), n_entity, total) >= THRESHOLD)
+            .select("term").distinct())
+
+
+def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the given terms in every text, as whole words in any case.
 
     Columns: row, doc_id, kind ('term'), start, end.
     """
-    near = entities.filter("kind is not null").select(
-        "row", "doc_id", F.lower("value").alias("entity"),
-        F.xxhash64("before", "after").alias("context"),
-        F.inline(F.concat(
-            _words(F.col("before"), F.col("start") - F.length("before")),
-            _words(F.coalesce(F.col("after"), F.lit("")), F.col("end")))))
-    near = stored(near, "entity-neighbours")
-    together = (near.groupBy("entity", "term").agg(F.countDistinct("context").alias("n"))
-                .filter(F.col("n") >= MIN_CONTEXTS))
-    contexts = near.groupBy("entity").agg(F.countDistinct("context").alias("n_entity"))
-    candidates = stored(together.join(contexts, "entity"), "revealing-candidates")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    # Counted before the join: common words then meet it as one row each.
-    spread = (documents.select(F.explode(words).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = F.lit(float(max(1, documents.count())))
-    given = F.least(F.lit(1.0), F.col("n") / F.col("n_term"))
-    disclosed = 1 + F.log2(given) / F.log2(F.greatest(total / F.col("n_entity"), F.lit(2.0)))
-    revealing = candidates.join(spread, "term").filter(disclosed >= THRESHOLD)
-    return (near.join(revealing.select("entity", "term"), ["entity", "term"])
-            .select("row", "doc_id", F.lit("term").alias("kind"), F.col("from").alias("start"),
-                    F.col("to").alias("end")).distinct())
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    own = (texts.select("row", F.explode(words).alias("word"))
+           .join(terms, F.lower("word") == F.col("term"))
+           .groupBy("row").agg(F.array_join(F.collect_list("word"), "|").alias("words")))
+    letter = r"[\p{L}\p{N}]"
+    pattern = F.concat(F.lit(f"(?<!{letter})(?:"), "words", F.lit(f")(?!{letter})"))
+    found = texts.join(own, "row").select("row", "doc_id", F.inline(_placed(pattern, "term")))
+    return _with_places(found).select("row", "doc_id", "kind", "start", "end")
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
     """All spans of each whole text that have to be hidden.
 
     Null texts count as empty; documents without personal data have an empty
-    list.  Repeated rows are searched one by one.  The same term may also be a
-    part of an entity; both spans are given.
+    list.  Repeated rows are searched one by one.  Terms inside an entity are
+    hidden with it and have no span of their own.
 
     Columns: doc_id, spans (array of kind, start and end; entities by kind, then
     terms, each by place).
     """
-    entities = stored(find_entities(documents), "personal-entities")
-    terms = revealing_terms(documents, entities)
+    texts = stored(documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"),
+                                    F.monotonically_increasing_id().alias("row")), "personal-texts")
+    entities = stored(find_entities(texts), "personal-entities")
+    terms = find_terms(texts, stored(revealing_terms(texts, entities), "revealing-terms"))
     order = F.array_position(F.array(*map(F.lit, (*KINDS, "term"))), F.col("kind"))
     span = F.when(F.col("kind").isNotNull(), F.struct(order.alias("o"), "start", "end", "kind"))
+    covered = F.max(F.when(F.col("kind") != "term", F.col("end"))).over(
+        Window.partitionBy("row").orderBy("start"))
     return (entities.select("row", "doc_id", "kind", "start", "end").unionByName(terms)
+            .withColumn("covered", covered)
+            .filter(~F.coalesce((F.col("kind") == "term") & (F.col("covered") >= F.col("end")),
+                                F.lit(False)))
             .groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
             .select("doc_id", F.transform("spans", lambda s: F.struct(
                 s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
