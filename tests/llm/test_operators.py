@@ -152,6 +152,15 @@ def test_revealing_terms_are_hidden_wherever_they_occur(spark):
     assert terms[603] == ["Marwick"] and not any(terms[303:603] + terms[604:])
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    """The name and the address are made up."""
+    texts = [f"Quillon {word} q@mail.example.org" for word in ("came", "went", "left")]
+    texts += [texts[0]] * 1000 + [f"came went left {i}" for i in range(2000)]
+    found = by_id(term_disclosure.personal_data(documents(spark, texts)))
+    assert all([texts[i][s.start:s.end] for s in found[i].spans if s.kind == "term"] == ["Quillon"]
+               for i in range(1003))
+
+
 def test_raked_weights_meet_their_targets(spark):
     cells = spark.createDataFrame(
         [("a", "en", "t", 900), ("a", "de", "t", 50), ("b", "en", "t", 30), ("b", "de", None, 20)],
