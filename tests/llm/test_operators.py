@@ -173,6 +173,15 @@ def test_raked_weights_meet_their_targets(spark):
     assert mixed.count() == len(ODD_TEXTS)
 
 
+def test_mixed_documents_reach_their_target_shares(spark):
+    rows = documents(spark, ["four"] * 4000).withColumn(
+        "lang", F.when(F.col("doc_id") % 40 == 0, "es").otherwise("en"))
+    mixed = source_raking.keep_mixed(rows, {"source": 1.0, "lang": 0.5, "topic": 1.0})
+    counts = {r.lang: r["count"] for r in mixed.groupBy("lang").count().collect()}
+    assert mixed.columns == rows.columns
+    assert counts["es"] / sum(counts.values()) == pytest.approx(1 / (1 + 39 ** 0.5), rel=0.1)
+
+
 def test_language_of_held_out_texts_and_of_mixtures(spark):
     english, german = "the cat and the dog are here ", "der hund und die katze sind hier "
     rows = documents(spark, [english * 3] * 5).union(

@@ -71,6 +71,26 @@ def rake(cells: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select(*MARGINS, "tokens", "weight")
 
 
+def _measured(documents: DataFrame, topic: Column) -> DataFrame:
+    size = F.octet_length(F.coalesce(F.col("text"), F.lit("")))
+    return documents.select("doc_id", "source", "lang", topic.alias("topic"),
+                            F.greatest(F.ceil(size / 4), F.lit(1)).alias("tokens"))
+
+
+def _wanted(rows: DataFrame, exponents: Mapping[str, float], budget: float = 1.0,
+            targets: DataFrame | None = None) -> DataFrame:
+    """How often the documents of each cell are wanted: _source, _lang, _topic, _wanted."""
+    cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
+    raked = rake(cells, targets if targets is not None else tempered_targets(cells, exponents))
+    return raked.select(*[F.col(m).alias(f"_{m}") for m in MARGINS],
+                        (F.col("weight") / F.col("tokens") * budget).alias("_wanted"))
+
+
+def _copies() -> Column:
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
+    return (F.floor("_wanted") + (chance < F.col("_wanted") % 1).cast("int")).cast("int")
+
+
 def mix_documents(documents: DataFrame, exponents: Mapping[str, float],
                   topic: Column | None = None, budget: float = 1.0,
                   targets: DataFrame | None = None) -> DataFrame:
@@ -86,23 +106,17 @@ def mix_documents(documents: DataFrame, exponents: Mapping[str, float],
 
     Columns: doc_id, source, lang, topic, tokens, wanted, copies.
     """
-    size = F.octet_length(F.coalesce(F.col("text"), F.lit("")))
-    rows = stored(documents.select(
-        "doc_id", "source", "lang", (topic if topic is not None else text_topic()).alias("topic"),
-        F.greatest(F.ceil(size / 4), F.lit(1)).alias("tokens")), "mixing-rows")
-    cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
-    raked = rake(cells, targets if targets is not None else tempered_targets(cells, exponents))
-    wanted = raked.select(*[F.col(m).alias(f"_{m}") for m in MARGINS],
-                          (F.col("weight") / F.col("tokens") * budget).alias("wanted"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
+    rows = stored(_measured(documents, topic if topic is not None else text_topic()), "mixing-rows")
     same_cell = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in MARGINS])
-    return rows.join(wanted, same_cell).select(
-        "doc_id", *MARGINS, "tokens", "wanted",
-        (F.floor("wanted") + (chance < F.col("wanted") % 1).cast("int")).cast("int")
-        .alias("copies"))
+    return rows.join(_wanted(rows, exponents, budget, targets), same_cell).select(
+        "doc_id", *MARGINS, "tokens", F.col("_wanted").alias("wanted"), _copies().alias("copies"))
 
 
 def keep_mixed(documents: DataFrame, exponents: Mapping[str, float]) -> DataFrame:
-    """The documents drawn at least once, with their columns unchanged."""
-    left_out = mix_documents(documents, exponents).filter("copies = 0").select("doc_id")
-    return documents.join(left_out, "doc_id", "left_anti").select(documents.columns)
+    """Every document as often as it is drawn, with its columns unchanged."""
+    wanted = _wanted(_measured(documents, text_topic()), exponents)
+    same_cell = (F.col("source").eqNullSafe(F.col("_source")) & F.col("lang").eqNullSafe(F.col("_lang"))
+                 & text_topic().eqNullSafe(F.col("_topic")))
+    return (documents.join(wanted, same_cell)
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), _copies())))
+            .select(documents.columns))
