@@ -44,6 +44,20 @@ def test_exact_duplicates_keep_the_largest_id(spark):
     assert kept.count() == len(groups) and "digest" in kept.columns
 
 
+def test_odd_and_repeated_ids_lose_no_text_and_add_no_row(spark):
+    rows = spark.createDataFrame(
+        [(i, t, "en", None, "x", 1) for i, t in [
+            (None, "no id"), (None, "no id"), (None, "none either"), (1, "repeated"),
+            (1, "repeated"), (1, "repeated"), (2, "shared"), (2, "own text"), (3, "shared")]],
+        COLUMNS)
+    identified = language_mixture.keep_identified(rows, F.lit(True))
+    assert sorted(identified.collect(), key=str) == sorted(rows.collect(), key=str)
+    kept = exact_dedup.drop_exact_duplicates(identified).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([
+        (None, "no id"), (None, "none either"), (1, "repeated"), (2, "own text"), (3, "shared")],
+        key=str)
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 1000])
 def test_hash_gives_every_digest_its_own_slot(size):
     words = np.random.default_rng(size).integers(0, 2 ** 63, (size, 4)).astype(np.uint64)

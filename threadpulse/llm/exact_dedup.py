@@ -23,10 +23,11 @@ INDEX_SCHEMA = ("segment bigint, displacements array<int>, digests binary, "
                 "winners array<bigint>, copies array<bigint>")
 
 
-def text_digests(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 ``digest`` of each text; null counts as empty."""
+def text_digests(documents: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id`` and the SHA-256 ``digest`` of each text, and the ``carried``
+    columns; null counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    return documents.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest"))
+    return documents.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), *carried)
 
 
 def group_digests(digests: DataFrame) -> DataFrame:
@@ -129,6 +130,16 @@ def merge_groups(index: DataFrame, new: DataFrame, segments: int) -> DataFrame:
             .applyInPandas(_merge_segment, "digest binary, winner bigint, copies bigint"))
 
 
+def _with_winners(digests: DataFrame) -> DataFrame:
+    """Adds to stored digests the ``winner`` and the number of ``copies`` of each."""
+    rows, first, last = digests.agg(F.count(F.lit(1)), F.min("doc_id"), F.max("doc_id")).first()
+    segments = rows // SEGMENT_DIGESTS + 1
+    earlier = F.coalesce(F.col("doc_id") <= ((first or 0) + (last or 0)) // 2, F.lit(False))
+    index = build_index(group_digests(digests.filter(earlier)), segments)
+    groups = merge_groups(index, group_digests(digests.filter(~earlier)), segments)
+    return digests.join(groups, "digest")
+
+
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """For every document, the one that stays of those with the same text.
 
@@ -140,20 +151,21 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
     Columns: doc_id, keep_id, group_size, kept, text_sha256.
     """
-    digests = stored(text_digests(documents), "text-digests")
-    rows, first, last = digests.agg(F.count(F.lit(1)), F.min("doc_id"), F.max("doc_id")).first()
-    segments = rows // SEGMENT_DIGESTS + 1
-    earlier = F.coalesce(F.col("doc_id") <= ((first or 0) + (last or 0)) // 2, F.lit(False))
-    index = build_index(group_digests(digests.filter(earlier)), segments)
-    groups = merge_groups(index, group_digests(digests.filter(~earlier)), segments)
-    return digests.join(groups, "digest").select(
+    return _with_winners(stored(text_digests(documents), "text-digests")).select(
         "doc_id", F.col("winner").alias("keep_id"), F.col("copies").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("winner")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with their columns unchanged."""
-    dropped = exact_duplicates(documents).filter(~F.col("kept")).select("doc_id")
-    return documents.join(stored(dropped, "repeated-documents"), "doc_id", "left_anti").select(
-        documents.columns)
+    """One row per text, with its columns unchanged: one with the largest ``doc_id``.
+
+    Rows are told apart by a number of their own, so neither repeated ids nor
+    missing ones take other texts along.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = stored(_with_winners(stored(text_digests(rows, "_row"), "text-digests")), "text-winners")
+    staying = (found.filter(F.col("doc_id").eqNullSafe(F.col("winner")))
+               .groupBy("digest").agg(F.min("_row").alias("_row")))
+    dropped = stored(found.select("_row").join(staying, "_row", "left_anti"), "repeated-documents")
+    return rows.join(dropped, "_row", "left_anti").select(documents.columns)

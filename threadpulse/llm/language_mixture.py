@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
 GRAMS = 1 << 14
 ROUNDS = 12
@@ -81,23 +82,16 @@ def infer_mixture(counts: np.ndarray, model: np.ndarray) -> np.ndarray:
     return mixture
 
 
-def identify_languages(documents: DataFrame, training: Column) -> DataFrame:
-    """The languages of every whole text.
-
-    Learns from the rows for which ``training`` holds; ``lang`` may be null
-    there.  Texts that are null or hold no letter are ``und`` with score 0, and
-    so is every text when nothing can be learned.  Ties go to the language
-    that comes first in alphabetical order.
-
-    Columns: doc_id, lang_pred, score (share of that language), languages (map
-    of each language in the document to its share).
-    """
+def _with_languages(documents: DataFrame, texts: DataFrame, training: Column) -> DataFrame:
+    """The columns of ``texts`` except ``_text``, and _lang, _score and _languages
+    of ``_text``.  Learns from ``documents``."""
     languages, model = learn_languages(documents.filter(training))
+    carried = [c for c in texts.columns if c != "_text"]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, scores, mixtures = [], [], []
-            for text in batch["text"].to_pylist():
+            for text in batch["_text"].to_pylist():
                 found = []
                 if languages and any(map(str.isalpha, text)):
                     mixture = infer_mixture(gram_counts(text), model)
@@ -107,20 +101,37 @@ def identify_languages(documents: DataFrame, training: Column) -> DataFrame:
                 scores.append(min(score, 1.0))
                 mixtures.append(found)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                [*(batch[c] for c in carried), pa.array(names, pa.string()),
+                 pa.array(scores, pa.float64()),
                  pa.array(mixtures, pa.map_(pa.string(), pa.float64()))],
-                names=["doc_id", "lang_pred", "score", "languages"])
+                names=[*carried, "_lang", "_score", "_languages"])
+
+    schema = StructType([texts.schema[c] for c in carried]).add("_lang", "string").add(
+        "_score", "double").add("_languages", MapType(StringType(), DoubleType()))
+    return texts.mapInArrow(predict, schema)
 
-    return documents.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce(F.col("text"), F.lit("")).alias("text")).mapInArrow(
-        predict, "doc_id bigint, lang_pred string, score double, languages map<string,double>")
+
+def identify_languages(documents: DataFrame, training: Column) -> DataFrame:
+    """The languages of every whole text.
+
+    Learns from the rows for which ``training`` holds; ``lang`` may be null
+    there.  Texts that are null or hold no letter are ``und`` with score 0, and
+    so is every text when nothing can be learned.  Ties go to the language
+    that comes first in alphabetical order.
+
+    Columns: doc_id, lang_pred, score (share of that language), languages (map
+    of each language in the document to its share).
+    """
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
+                             F.coalesce(F.col("text"), F.lit("")).alias("_text"))
+    return _with_languages(documents, texts, training).select(
+        "doc_id", F.col("_lang").alias("lang_pred"), F.col("_score").alias("score"),
+        F.col("_languages").alias("languages"))
 
 
 def keep_identified(documents: DataFrame, training: Column) -> DataFrame:
     """Drops documents without an identifiable language and sets ``lang`` of the
-    others to the language found."""
-    found = identify_languages(documents, training).select("doc_id", "lang_pred").filter(
-        F.col("lang_pred") != UNKNOWN)
-    return documents.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(
-        documents.columns)
+    others to the language found.  Every row is judged by itself, whatever its id."""
+    texts = documents.withColumn("_text", F.coalesce(F.col("text"), F.lit("")))
+    found = _with_languages(documents, texts, training).filter(F.col("_lang") != UNKNOWN)
+    return found.withColumn("lang", F.col("_lang")).select(documents.columns)
