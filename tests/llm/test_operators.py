@@ -231,6 +231,15 @@ def test_secret_forest_separates_keys_from_numbers(spark):
     assert found == {i for i in range(80) if i % 2}
 
 
+def test_short_signed_and_letter_only_secrets_are_candidates():
+    """The credentials are made up."""
+    for text, value in [("password = P@ssw0rd!2024, then", "P@ssw0rd!2024"), ("pwd: ab1", "ab1"),
+                        ('{"db_password": "two words"}', "two words"),
+                        ("see https://me:p!w@host.example.org/x", "p!w"),
+                        ("the key QwErTyUiOpAsDfGhJkLz here", "QwErTyUiOpAsDfGhJkLz")]:
+        assert value in [text[a:b] for a, b in secret_forest.candidate_places(text)]
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     for result in (exact_dedup.exact_duplicates(empty), ngram_join.similar_documents(empty),

@@ -1,6 +1,7 @@
 """Scan for secrets with a random forest that removes false findings.
 
-Every long run of key-like characters with a digit is a candidate.  What it
+Every long run of key-like characters is a candidate, and so is every value,
+however short, after a credential's name or in the user part of a URL.  What it
 looks like (length, changes between character classes, words inside it, path
 signs) and the words beside it describe it to a random forest, trained from
 findings that someone has labelled.  Only what the forest takes for a secret
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 from threadpulse.llm.storage import stored
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
-DIGIT = re.compile("[0-9]")
+CREDENTIAL = r"(?i)pass|pwd|secret|token|credential|auth|key"
+ASSIGNED = re.compile(r"""(?<![\w-])([\w-]++)["']?\s*+(?:=>|[=:])\s*+"""
+                      r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"',;.)\]}>]))""")
+URL_USER = re.compile(r"://(?:[^\s/:@]*+:)?([^\s/]+)@")
 NEIGHBOUR_LETTERS = 40
 DICTIONARY_WORDS = 2_000
 WORD_BUCKETS = 16
@@ -31,17 +35,25 @@ TREES = 20
 DEPTH = 8
 
 
+def candidate_places(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate.  A value may hold a run that is a
+    candidate as well."""
+    places = {m.span() for m in CANDIDATE.finditer(text)}
+    places |= {m.span(m.lastindex) for m in ASSIGNED.finditer(text) if re.search(CREDENTIAL, m[1])}
+    places |= {m.span(1) for m in URL_USER.finditer(text)}
+    return sorted(places)
+
+
 def find_candidates(documents: DataFrame) -> DataFrame:
     """Columns: doc_id, start, end (code points), value, before, after."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                if DIGIT.search(text):
-                    found += [(doc_id, m.start(), m.end(), m[0],
-                               text[max(0, m.start() - NEIGHBOUR_LETTERS):m.start()],
-                               text[m.end():m.end() + NEIGHBOUR_LETTERS])
-                              for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+                found += [(doc_id, start, end, text[start:end],
+                           text[max(0, start - NEIGHBOUR_LETTERS):start],
+                           text[end:end + NEIGHBOUR_LETTERS])
+                          for start, end in candidate_places(text)]
             names = ["doc_id", "start", "end", "value", "before", "after"]
             kinds = [pa.int64()] * 3 + [pa.string()] * 3
             yield pa.RecordBatch.from_arrays(
