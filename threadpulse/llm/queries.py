@@ -10,9 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.llm import (exact_dedup, language_mixture, ngram_join, quality_additive,
-                             source_raking, term_disclosure, token_codec, tree_sharding,
-                             voronoi_topk)
+from threadpulse.llm import (exact_dedup, fill_middle, language_mixture, mixture_packing,
+                             ngram_join, norm_search, quality_additive, source_raking,
+                             term_disclosure, token_codec, tree_sharding, voronoi_topk)
 
 SHARDS = 16
 NEIGHBOURS = 20
@@ -103,3 +103,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     sharded = tree_sharding.shard_documents(_table(spark, folder, "documents"), SHARDS)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                           "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return norm_search.best_documents(_table(spark, folder, "documents"),
+                                      _table(spark, folder, "benchmark"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end: digests of that and of the text
+    rebuilt from it."""
+    moved = fill_middle.with_restored(fill_middle.fill_in_middle(_table(spark, folder, "documents")))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2,048 tokens."""
+    pieces = mixture_packing.pack_documents(_table(spark, folder, "documents"), vocabulary_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

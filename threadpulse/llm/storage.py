@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from threadpulse.session import fresh_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Writes ``df`` as Parquet under the shared checkpoint folder and reads it
     back, so that later steps neither recompute it nor depend on the executors
     that made it."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
