@@ -6,16 +6,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts batches into runs of rows with about ``size`` bytes, without copying.
+    """Cuts batches into runs of rows with about ``size`` bytes.
 
-    Spark cuts batches by rows, so one with long texts can be large.  What a
-    task makes of a slice is handed over before the next one is read.
+    Spark's batches hold up to 64 MB.  Runs are copied, so that a batch can go
+    before the next one is read, whatever the caller still holds.
     """
-    for batch in batches:
+    while (batch := next(batches, None)) is not None:
         rows = max(1, batch.num_rows * size // max(batch.nbytes, size))
         for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+            yield batch.take(pa.array(range(start, min(start + rows, batch.num_rows))))
+        del batch

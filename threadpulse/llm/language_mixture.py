@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, StringType, StructType
+
+from threadpulse.llm.batches import slices
 
 GRAMS = 1 << 14
 ROUNDS = 12
@@ -35,9 +36,10 @@ def gram_counts(text: str) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            totals[lang] = totals.get(lang, 0) + gram_counts(text)
+    for batch in slices(batches):
+        for lang, text in zip(batch["lang"], batch["text"]):
+            lang = lang.as_py()
+            totals[lang] = totals.get(lang, 0) + gram_counts(text.as_py())
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
@@ -82,33 +84,31 @@ def infer_mixture(counts: np.ndarray, model: np.ndarray) -> np.ndarray:
     return mixture
 
 
-def _with_languages(documents: DataFrame, texts: DataFrame, training: Column) -> DataFrame:
-    """The columns of ``texts`` except ``_text``, and _lang, _score and _languages
-    of ``_text``.  Learns from ``documents``."""
+def _languages(documents: DataFrame, training: Column) -> Column:
+    """Language, its score and the shares of all languages of ``text``.  Learns from
+    ``documents``.  Python gets the texts alone, one after another."""
     languages, model = learn_languages(documents.filter(training))
-    carried = [c for c in texts.columns if c != "_text"]
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores, mixtures = [], [], []
-            for text in batch["_text"].to_pylist():
-                found = []
-                if languages and any(map(str.isalpha, text)):
-                    mixture = infer_mixture(gram_counts(text), model)
-                    found = [(languages[i], float(mixture[i])) for i in np.flatnonzero(mixture)]
-                name, score = max(found, key=lambda x: x[1], default=(UNKNOWN, 0.0))
-                names.append(name)
-                scores.append(min(score, 1.0))
-                mixtures.append(found)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in carried), pa.array(names, pa.string()),
-                 pa.array(scores, pa.float64()),
-                 pa.array(mixtures, pa.map_(pa.string(), pa.float64()))],
-                names=[*carried, "_lang", "_score", "_languages"])
-
-    schema = StructType([texts.schema[c] for c in carried]).add("_lang", "string").add(
-        "_score", "double").add("_languages", MapType(StringType(), DoubleType()))
-    return texts.mapInArrow(predict, schema)
+
+    def predict(text: str | None) -> tuple[str, float, list[tuple[str, float]]]:
+        found = []
+        if languages and text and any(map(str.isalpha, text)):
+            mixture = infer_mixture(gram_counts(text), model)
+            found = [(languages[i], float(mixture[i])) for i in np.flatnonzero(mixture)]
+        name, score = max(found, key=lambda x: x[1], default=(UNKNOWN, 0.0))
+        return name, min(score, 1.0), found
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [predict(text.as_py()) for text in texts]
+            yield pa.StructArray.from_arrays(
+                [pa.array([f[i] for f in found], kind) for i, kind in enumerate(
+                    (pa.string(), pa.float64(), pa.map_(pa.string(), pa.float64())))],
+                ["lang", "score", "languages"])
+            del texts  # before the next batch is read
+
+    # Declared as not deterministic, so that Spark doesn't run it once for each use.
+    return F.arrow_udf(run, "lang string, score double, languages map<string, double>"
+                       ).asNondeterministic()("text")
 
 
 def identify_languages(documents: DataFrame, training: Column) -> DataFrame:
@@ -122,16 +122,15 @@ def identify_languages(documents: DataFrame, training: Column) -> DataFrame:
     Columns: doc_id, lang_pred, score (share of that language), languages (map
     of each language in the document to its share).
     """
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
-                             F.coalesce(F.col("text"), F.lit("")).alias("_text"))
-    return _with_languages(documents, texts, training).select(
-        "doc_id", F.col("_lang").alias("lang_pred"), F.col("_score").alias("score"),
-        F.col("_languages").alias("languages"))
+    found = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
+                             _languages(documents, training).alias("found"))
+    return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score",
+                        "found.languages")
 
 
 def keep_identified(documents: DataFrame, training: Column) -> DataFrame:
     """Drops documents without an identifiable language and sets ``lang`` of the
     others to the language found.  Every row is judged by itself, whatever its id."""
-    texts = documents.withColumn("_text", F.coalesce(F.col("text"), F.lit("")))
-    found = _with_languages(documents, texts, training).filter(F.col("_lang") != UNKNOWN)
-    return found.withColumn("lang", F.col("_lang")).select(documents.columns)
+    found = documents.withColumn("_found", _languages(documents, training)).filter(
+        F.col("_found.lang") != UNKNOWN)
+    return found.withColumn("lang", F.col("_found.lang")).select(documents.columns)

@@ -154,10 +154,11 @@ def _encoded(documents: DataFrame, vocabulary: str, end_token: int) -> DataFrame
     """Ids of each text, its task and the tokens of its source before it in the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, before = TaskContext.get().partitionId(), {}
+        encode = encoder(vocabulary).encode
         for batch in slices(batches):
             ids, places = [], []
             for source, text in zip(batch["source"].to_pylist(), batch["text"]):
-                found = np.append(encoder(vocabulary).encode(text.as_py()), end_token)
+                found = np.append(encode(text.as_py()), end_token)
                 places.append(before.get(source, 0))
                 before[source] = places[-1] + len(found)
                 ids.append(found.astype("<u4").tobytes())

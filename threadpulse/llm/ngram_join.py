@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.llm.batches import slices
 from threadpulse.llm.components import connected_components
 from threadpulse.llm.storage import stored
 
@@ -95,8 +96,8 @@ def _describe(documents: DataFrame, width: int, percent: int) -> DataFrame:
     segments = Segments(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text, width) for text in batch["text"].to_pylist()]
+        for batch in slices(batches):
+            sets = [shingles(text.as_py(), width) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(map(len, sets), pa.int64()),
                  pa.array([hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets]),
@@ -129,8 +130,8 @@ def _likely(documents: DataFrame, members: DataFrame) -> DataFrame:
 
 def _with_tokens(members: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = [shingles(text, width).tobytes() for text in batch["text"].to_pylist()]
+        for batch in slices(batches):
+            tokens = [shingles(text.as_py(), width).tobytes() for text in batch["text"]]
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "tokens", pa.array(tokens, pa.binary()))
 

@@ -24,12 +24,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.llm.batches import slices
+
 # The split pattern of byte-level vocabularies: contractions, then letters,
 # digits and other signs with an optional leading space, then white space.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Pieces kept per generation; the one before is kept as well.
-CACHED_PIECES = 300_000
+PIECES = (r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+          r"|\s++$|\s+(?!\S)|\s")
+# Pieces kept per generation, at most 40 MB; the one before is kept as well.
+CACHED_PIECES = 200_000
 CACHED_LETTERS = 40
+# Pairs of tokens whose adjacency is kept, at most 50 MB.
+CACHED_PAIRS = 500_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -51,7 +56,7 @@ class Adjacency(dict):
 
     def __init__(self, merges: list[tuple[int, int, int]], size: int):
         super().__init__()
-        self.rank = {(a, b): rank for rank, (a, b, _) in enumerate(merges)}
+        self.rank = {a << 32 | b: rank for rank, (a, b, _) in enumerate(merges)}
         self.made = [-1] * size
         self.parts = [(i, i) for i in range(size)]
         self.size = size
@@ -63,9 +68,11 @@ class Adjacency(dict):
         left, right = pair >> 32, pair & 0xFFFFFFFF
         if left == self.size:
             return True
+        if len(self) >= CACHED_PAIRS:
+            self.clear()
         left_used = right_used = len(self.rank)
         while True:
-            rank = self.rank.get((left, right))
+            rank = self.rank.get(left << 32 | right)
             if rank is not None and rank < left_used and rank <= right_used:
                 return self.setdefault(pair, False)
             if self.made[left] > self.made[right]:
@@ -85,19 +92,19 @@ class Codec(dict):
         spec = json.loads(vocabulary)
         model = spec["model"]
         values = {letter: b for b, letter in byte_letters().items()}
-        self.ids = model["vocab"]
+        ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes = [b""] * (max([*self.ids.values(), *self.special.values()]) + 1)
-        for token, i in self.ids.items():
+        self.bytes = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
+        for token, i in ids.items():
             self.bytes[i] = bytes(values[c] for c in token)
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.adjacent = Adjacency([(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in pairs],
+        self.adjacent = Adjacency([(ids[a], ids[b], ids[a + b]) for a, b in pairs],
                                   len(self.bytes))
         self.start = len(self.bytes)  # stands before the first token
         self.automaton = ahocorasick.Automaton()
-        for i in self.ids.values():
+        for i in ids.values():
             self.automaton.add_word(self.bytes[i].decode("latin-1"), (i, len(self.bytes[i])))
         self.automaton.make_automaton()
         self.older: dict[str, bytes] = {}
@@ -160,8 +167,9 @@ def _map_texts(documents: DataFrame, vocabulary_path: str, schema: str,
         vocabulary = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = columns(codec(vocabulary), batch["text"].to_pylist())
+        own = codec(vocabulary)
+        for batch in slices(batches):
+            found = columns(own, batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *found.values()],
                                              names=["doc_id", *found])
 
@@ -178,14 +186,16 @@ def encode_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     becomes that token; none are added.  Null texts count as empty and give an
     empty list.  Repeated rows are encoded one by one.
 
-    Columns: doc_id, n_tokens, ids (unsigned 32-bit values as bigint).
+    Columns: doc_id, n_tokens, ids.
     """
     def columns(own: Codec, texts: list[str]) -> dict[str, pa.Array]:
-        ids = [np.frombuffer(own.encode(text), dtype="<u4") for text in texts]
-        return {"n_tokens": pa.array(map(len, ids), pa.int64()),
-                "ids": pa.array(ids, pa.list_(pa.int64()))}
+        ids = [own.encode(text) for text in texts]
+        sizes = [len(i) // 4 for i in ids]
+        return {"n_tokens": pa.array(sizes, pa.int64()), "ids": pa.ListArray.from_arrays(
+            pa.array(np.cumsum([0, *sizes]), pa.int32()),
+            pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))}
 
-    return _map_texts(documents, vocabulary_path, "n_tokens bigint, ids array<bigint>", columns)
+    return _map_texts(documents, vocabulary_path, "n_tokens bigint, ids array<int>", columns)
 
 
 def round_trip_digests(documents: DataFrame, vocabulary_path: str) -> DataFrame:
