@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from threadpulse.llm.storage import stored
 
 SEGMENT_DIGESTS = 16_384
+# Stands for a missing id while groups are compared; below every other id.
+NO_ID = -2 ** 63
 INDEX_SCHEMA = ("segment bigint, displacements array<int>, digests binary, "
                 "winners array<bigint>, copies array<bigint>")
 
@@ -31,8 +33,9 @@ def text_digests(documents: DataFrame, *carried: str) -> DataFrame:
 
 
 def group_digests(digests: DataFrame) -> DataFrame:
-    """One row per distinct digest: the largest ``doc_id`` and the number of rows."""
-    return digests.groupBy("digest").agg(F.max("doc_id").alias("winner"),
+    """One row per distinct digest: the largest ``doc_id``, or NO_ID where no row has one,
+    and the number of rows."""
+    return digests.groupBy("digest").agg(F.coalesce(F.max("doc_id"), F.lit(NO_ID)).alias("winner"),
                                          F.count(F.lit(1)).alias("copies"))
 
 
@@ -137,7 +140,7 @@ def _with_winners(digests: DataFrame) -> DataFrame:
     earlier = F.coalesce(F.col("doc_id") <= ((first or 0) + (last or 0)) // 2, F.lit(False))
     index = build_index(group_digests(digests.filter(earlier)), segments)
     groups = merge_groups(index, group_digests(digests.filter(~earlier)), segments)
-    return digests.join(groups, "digest")
+    return digests.join(groups.withColumn("winner", F.nullif("winner", F.lit(NO_ID))), "digest")
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ the range of hash values is cut, some are the same in both.  Every set lists
 its fullest segments, enough of them for linked sets to share one.  Sets that
 share a segment form a region; no link leaves a region.
 
-A region's sets are put in blocks, similar sets together.  For each block the
+A region's sets are dealt into blocks of about the same size.  For each block the
 union of its n-grams is kept with the sets that hold them.  A set is compared
 with the members of a block only if it has enough n-grams in that union.
 Equal sets count as one throughout; their copies return at the end.
@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.batches import slices
@@ -190,22 +190,23 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     """
     described = stored(_describe(documents, width, percent), "shingle-segments")
     sets = stored(described.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
-        F.min_by("segments", "doc_id").alias("segments")), "distinct-sets")
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
     # The smallest id that lists a segment stands for all that do.
-    listed = sets.select("doc_id", F.explode("segments").alias("segment"))
-    shared = listed.withColumn("first", F.min("doc_id").over(Window.partitionBy("segment")))
-    regions = connected_components(shared.filter("doc_id <> first").select(
+    listed = described.join(sets.select("doc_id"), "doc_id", "left_semi").select(
+        "doc_id", F.explode("segments").alias("segment"))
+    shared = stored(listed.groupBy("segment").agg(F.min("doc_id").alias("first"),
+                                                  F.max("doc_id").alias("last"))
+                    .filter("first <> last").select("segment", "first"), "shared-segments")
+    regions = connected_components(listed.join(shared, "segment").filter("doc_id <> first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    near = Window.partitionBy("region").orderBy("order", "doc_id")
-    members = (sets.select("doc_id", "copies", F.array_min("segments").alias("order"))
+    blocks = regions.groupBy(F.col("component").alias("region")).agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    members = (sets.select("doc_id", "copies")
                .join(regions.select(F.col("node").alias("doc_id"),
                                     F.col("component").alias("region")), "doc_id")
-               .withColumn("block", F.floor((F.row_number().over(near) - 1) / BLOCK_SETS)
-                           .cast("int")))
-    blocks = members.groupBy("region").agg((F.max("block") + 1).alias("blocks"))
-    tokens = _with_tokens(stored(members.join(blocks, "region"), "region-members"),
-                          documents, width)
+               .join(blocks, "region")
+               .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
+    tokens = _with_tokens(stored(members, "region-members"), documents, width)
     # Every pair of a region's blocks meets once.
     pairs = (tokens.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other"))
@@ -225,7 +226,13 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
 
 
 def drop_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of every group."""
-    dropped = similar_documents(documents, width, percent).filter("doc_id <> component_id")
-    return documents.join(dropped.select("doc_id"), "doc_id", "left_anti").select(
-        documents.columns)
+    """Keeps the first row of every group, with its columns unchanged.
+
+    Rows are told apart by their place in the table, so repeated or missing ids
+    take no other text along.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    dropped = stored(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_row")),
+                     "similar-documents")
+    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
