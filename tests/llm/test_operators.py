@@ -134,7 +134,7 @@ def test_personal_data_spans_and_hiding(spark):
     texts = ODD_TEXTS + ["mail a.b@c.example.org or 10.0.0.256 or 10.0.0.25", "4111 1111 1111 1111",
                          "call +1 (555) 010-9999 now", "12" * 100_000]
     texts += [f"{place} Quillon wrote from q@mail.example.org {place}" for place in "uvwx"]
-    texts += ["wrote from here"] * 60
+    texts += [f"wrote from here, day {i}" for i in range(60)]
     rows = documents(spark, texts)
     found = by_id(term_disclosure.personal_data(rows))
     n = len(ODD_TEXTS)
@@ -153,17 +153,27 @@ def test_personal_data_spans_and_hiding(spark):
 
 def test_revealing_terms_are_hidden_wherever_they_occur(spark):
     """Names and addresses are made up.  Quillon's address stands in two texts, far
-    from the name, and one of them has many copies; Marwick's stands in one."""
+    from the name, and one of them has many copies; Marwick's holds the name and stands
+    in one, as does Tolland's, which doesn't."""
     far = " and so on" * 20
     texts = [f"Quillon came{far} q@mail.example.org {end}" for end in ("left", "day")]
     texts += [texts[0]] * 300 + ["then quillon left"] + ["Vesper lake"] * 300
-    texts += [f"Marwick came{far} m@mail.example.org"]
+    texts += [f"Marwick came{far} marwick.7@mail.example.org", "tell Marwick", "Tolland v@mail.example.org"]
     texts += [f"then came and left so on day {i}" for i in range(3000)]
     found = by_id(term_disclosure.personal_data(documents(spark, texts)))
     terms = [[texts[i][s.start:s.end] for s in found[i].spans if s.kind == "term"]
              for i in range(len(texts))]
     assert all(terms[i] == ["Quillon"] for i in range(302)) and terms[302] == ["quillon"]
-    assert terms[603] == ["Marwick"] and not any(terms[303:603] + terms[604:])
+    assert terms[603] == terms[604] == ["Marwick"] and not any(terms[303:603] + terms[605:])
+
+
+def test_near_copies_do_not_make_their_words_revealing(spark):
+    """The address is made up.  All texts with it are versions of one."""
+    words = [f"rare{i}" for i in range(60)]
+    texts = [" ".join(words[:i] + ["new"] + words[i + 1:30]) + " q@mail.example.org "
+             + " ".join(words[30:]) for i in range(30)] + [f"came and went {i}" for i in range(500)]
+    assert not [s for row in term_disclosure.personal_data(documents(spark, texts)).collect()
+                for s in row.spans if s.kind == "term"]
 
 
 def test_copies_do_not_hide_revealing_terms(spark):

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm.batches import slices
 from threadpulse.llm.components import connected_components
+from threadpulse.llm.prefilter import likely
 from threadpulse.llm.storage import stored
 
 BLOCK_SETS = 256
@@ -114,20 +115,6 @@ def _texts(documents: DataFrame) -> DataFrame:
                             F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def _likely(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """Drops most documents that are no members before their texts are shuffled.
-
-    The members' hashed ids set bits of a map with at most 262,144 words, so it
-    is small enough to broadcast at any size of the corpus.
-    """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
-    word, mask = F.shiftright(bit, 6), F.expr(
-        "shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")
-    marked = members.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    return documents.withColumn("word", word).join(F.broadcast(marked), "word").filter(
-        F.col("bits").bitwiseAND(mask) != 0)
-
-
 def _with_tokens(members: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -135,7 +122,7 @@ def _with_tokens(members: DataFrame, documents: DataFrame, width: int) -> DataFr
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "tokens", pa.array(tokens, pa.binary()))
 
-    return members.join(_likely(_texts(documents), members), "doc_id").select(
+    return members.join(likely(_texts(documents), members, "doc_id"), "doc_id").select(
         "doc_id", "copies", "region", "block", "blocks", "text").mapInArrow(
         run, "doc_id bigint, copies bigint, region bigint, block int, blocks int, tokens binary")
 

@@ -172,9 +172,14 @@ def score_quality(documents: DataFrame, labels: DataFrame, training: Column,
     Columns: doc_id, score (0 to 1).
     """
     features = stored(text_features(documents), "text-features")
-    sample = (features.filter(training)
-              .join(labels.select("doc_id", "quality").filter("quality is not null"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    labelled = stored(features.filter(training).join(
+        labels.select("doc_id", "quality").filter("quality is not null"), "doc_id"),
+        "labelled-features")
+    # Hashes are spread evenly, so about this many rows lie below the bound; only
+    # they are sent to the driver.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    bound = int((1 << 40) * sample_rows * 0.95 / max(labelled.count(), 1))
+    sample = (labelled.filter(place < bound).orderBy(place, "doc_id").limit(sample_rows)
               .select("features", "quality").toPandas())
     width = len(FEATURES)
     model = fit(np.array(sample["features"].tolist(), dtype=float).reshape(-1, width)

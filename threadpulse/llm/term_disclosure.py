@@ -2,10 +2,9 @@
 
 Four patterns find protected entities: mail addresses, IP addresses, card and
 phone numbers.  Hiding these is not enough if another word reveals whom they belong
-to.  How much a term discloses is estimated from the corpus: the more often
-texts with the term hold the entity, compared with all texts, the more of the
-entity's information content the term carries.  Terms above a threshold are
-hidden wherever they occur.
+to.  How much a term discloses is estimated from the corpus: if most texts with
+the term hold the entity, knowing the term leaves hardly any of the entity's
+information missing.  Such terms are hidden wherever they occur.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.llm.prefilter import likely
 from threadpulse.llm.storage import stored
 
 # Each pattern may start only where a run of its first characters starts, or
@@ -28,12 +28,14 @@ PATTERNS = {
 MARKS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 KINDS = tuple(PATTERNS)
 WORD = r"[\p{L}\p{N}]+"
-THRESHOLD = 0.6
-# Texts added to those with a term, holding the entity as often as all texts do.
-PRIOR_TEXTS = 3
-# Disclosure seen in n texts counts n / (n + DOUBT): a word that shares a single
-# text with an entity may do so by chance.
-DOUBT = 1 / 3
+# Share of the texts with a term that have to hold the entity which it discloses.
+LEAST_SHARE = 0.5
+# Different surroundings in which a term has to meet an entity, and their letters
+# on either side of it.
+SURROUNDINGS = 2
+SIDE = 30
+# An entity in more than this share of all texts is public.
+PUBLIC_SHARE = 1 / 8
 
 
 def _digits(value: Column) -> Column:
@@ -100,73 +102,93 @@ def find_entities(texts: DataFrame) -> DataFrame:
             .select("row", "doc_id", "kind", "value", "start", "end"))
 
 
-def disclosure(both: Column, with_term: Column, with_entity: Column, total: int) -> Column:
-    """Share of an entity's information content that a term gives away.
+def _words(column: str = "text") -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(column, F.lit(WORD), F.lit(0)), F.lower))
 
-    All arguments count texts.  This is pointwise mutual information over the
-    entity's own information content: near 1 if the term occurs with the entity
-    alone, 0 if it is independent of it.  Few texts draw it towards 0.
+
+def _name_parts() -> Column:
+    """Words of three letters or more in the name of a mail address."""
+    name = F.when(F.col("entity").contains("@"), F.substring_index("entity", "@", 1)).otherwise("")
+    return F.array_distinct(F.filter(F.split(name, r"[^\p{L}]+"), lambda w: F.length(w) >= 3))
+
+
+def term_evidence(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """Terms that may disclose an entity, with the number of texts that hold both.
+
+    Two kinds of evidence count.  A part of a mail address's own name needs no
+    more than that.  Any other term has to meet the entity in surroundings that
+    differ: they count as as many as equally frequent ones would, by their
+    collision entropy, so the many near copies of one text hardly exceed one.
+
+    Columns: term, both.
     """
-    base = with_entity / F.lit(float(max(1, total)))
-    given = F.least(F.lit(1.0), (both + PRIOR_TEXTS * base) / (with_term + PRIOR_TEXTS))
-    own = F.greatest(-F.log2(base), F.lit(1.0))
-    return both / (both + DOUBT) * (1 + F.log2(given) / own)
+    held = stored(entities.filter("kind is not null").groupBy("row", F.lower("value").alias("entity"))
+                  .agg(F.min("start").alias("start"), F.min_by("end", "start").alias("end")),
+                  "entity-places")
+    rows = held.select("row").distinct()
+    marked = stored(likely(texts, rows, "row").join(rows, "row", "left_semi"), "texts-with-entities")
+    once = marked.join(marked.groupBy(F.xxhash64("text")).agg(F.min("row").alias("row")), "row",
+                       "left_semi")
+    around = F.concat_ws("\n", F.expr(f"substring(text, cast(greatest(start - {SIDE}, 0) as int) + 1,"
+                                      f" cast(least(start, {SIDE}) as int))"),
+                         F.expr(f"substring(text, cast(end as int) + 1, {SIDE})"))
+    places = stored(once.join(held, "row").select(
+        "entity", F.xxhash64(around).alias("around"),
+        F.array_except(_words(), _words("entity")).alias("words")), "entity-words")
+    spread = places.groupBy("entity").agg(F.count(F.lit(1)).alias("both"))
+    often = spread.filter(F.col("both").between(2, F.greatest(
+        F.lit(2), F.lit(texts.count() * PUBLIC_SHARE)))).select("entity")
+    n = F.col("n")
+    met = (places.join(often, "entity").select("entity", "around", F.explode("words").alias("term"))
+           .groupBy("entity", "term", "around").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("entity", "term").agg(F.sum(n).alias("both"), F.sum(n * n).alias("squares"))
+           .filter(F.col("both") * F.col("both") >= SURROUNDINGS * F.col("squares")))
+    own = spread.select("both", F.explode(_name_parts()).alias("term"))
+    # Texts with entities alone already show that most terms are too common.
+    common = once.select(F.explode(_words()).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("seen"))
+    return (met.select("term", "both").unionByName(own.select("term", "both")).groupBy("term")
+            .agg(F.max("both").alias("both")).join(common, "term")
+            .filter(F.col("both") >= LEAST_SHARE * F.col("seen")).select("term", "both"))
 
 
 def revealing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
-    """The terms, in lower case, that disclose an entity.
+    """The rows that hold terms which disclose an entity, with these terms.
 
-    Terms and entities meet anywhere in a text.  Every count is of different
-    texts, so copies neither add evidence nor take it away.
+    A term discloses an entity if at least half of the different texts with the
+    term hold the entity: at most one bit of information is missing then,
+    whatever the size of the corpus.
 
-    Columns: term.
+    Columns: row, terms (lower case).
     """
-    different = stored(texts.groupBy(F.sha2("text", 256)).agg(F.min("row").alias("row"))
-                       .select("row"), "different-texts")
-    total = different.count()
-    terms = F.array_distinct(F.transform(
-        F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
-    once = texts.join(different, "row", "left_semi")
-    spread = stored(once.select(F.explode(terms).alias("term"))
-                    .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "term-texts")
-
-    held = stored(entities.filter("kind is not null")
-                  .select("row", F.lower("value").alias("entity")).distinct()
-                  .join(different, "row", "left_semi"), "entity-texts")
-    # Entities that occur in the same texts have the same terms: one stands for all.
-    same = [F.bit_xor(F.xxhash64("row", F.lit(i))).alias(f"_{i}") for i in range(2)]
-    alone = (held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), *same)
-             .groupBy("n_entity", "_0", "_1").agg(F.min("entity").alias("entity")))
-    holders = stored(held.join(alone.select("entity", "n_entity"), "entity"), "entity-holders")
-
-    def at_most(with_entity: Column) -> Column:
-        """Disclosure if the rarer of the two never occurs without the other."""
-        return disclosure(F.least("n_term", with_entity), F.col("n_term"), with_entity, total)
-
-    most = F.lit(holders.agg(F.max("n_entity")).first()[0] or 1)
-    beside = (once.join(holders.select("row").distinct(), "row", "left_semi")
-              .select("row", F.explode(terms).alias("term"))
-              .join(spread.filter(at_most(most) >= THRESHOLD), "term"))
-    n_entity = F.col("n_entity")
-    return (beside.join(holders, "row").filter(at_most(n_entity) >= THRESHOLD)
-            .groupBy("entity", "term", "n_entity", "n_term").agg(F.count(F.lit(1)).alias("n"))
-            .filter(disclosure(F.col("n"), F.col("n_term"), n_entity, total) >= THRESHOLD)
-            .select("term").distinct())
+    evidence = stored(term_evidence(texts, entities), "term-evidence")
+    words = texts.select("row", F.xxhash64("text").alias("same"), F.explode(_words()).alias("term"))
+    found = stored(likely(words, evidence, "term").join(evidence, "term"), "term-places")
+    telling = (found.groupBy("term").agg(F.count_distinct("same").alias("n"), F.first("both").alias("both"))
+               .filter(F.col("both") >= LEAST_SHARE * F.col("n")))
+    return found.join(telling.select("term"), "term", "left_semi").groupBy("row").agg(
+        F.collect_set("term").alias("terms"))
 
 
 def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every place of the given terms in every text, as whole words in any case.
+    """Every place of each row's terms in its text, as whole words in any case.
 
     Columns: row, doc_id, kind ('term'), start, end.
     """
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    own = (texts.select("row", F.explode(words).alias("word"))
-           .join(terms, F.lower("word") == F.col("term"))
-           .groupBy("row").agg(F.array_join(F.collect_list("word"), "|").alias("words")))
-    letter = r"[\p{L}\p{N}]"
-    pattern = F.concat(F.lit(f"(?<!{letter})(?:"), "words", F.lit(f")(?!{letter})"))
-    found = texts.join(own, "row").select("row", "doc_id", F.inline(_placed(pattern, "term")))
-    return _with_places(found).select("row", "doc_id", "kind", "start", "end")
+    def step(done: Column, word: Column) -> Column:
+        start = done["at"] + word["gap"]
+        end = start + F.coalesce(F.length(word["value"]), F.lit(0))
+        place = F.array(F.struct(start.alias("start"), end.alias("end")))
+        return F.struct(end.alias("at"), F.when(
+            F.array_contains("terms", F.lower(word["value"])), F.concat(done["places"], place))
+            .otherwise(done["places"]).alias("places"))
+
+    none = F.struct(F.lit(0).cast("bigint").alias("at"),
+                    F.array().cast("array<struct<start:bigint,end:bigint>>").alias("places"))
+    places = F.aggregate(_placed(F.lit(WORD), "term"), none, step, lambda done: done["places"])
+    return likely(texts, terms, "row").join(terms, "row").select(
+        "row", "doc_id", F.lit("term").alias("kind"), F.inline(places))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
