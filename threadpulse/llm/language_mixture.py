@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.batches import slices
+from threadpulse.llm.batches import limit_batches, slices
 
 GRAMS = 1 << 14
 ROUNDS = 12
@@ -87,6 +87,7 @@ def infer_mixture(counts: np.ndarray, model: np.ndarray) -> np.ndarray:
 def _languages(documents: DataFrame, training: Column) -> Column:
     """Language, its score and the shares of all languages of ``text``.  Learns from
     ``documents``.  Python gets the texts alone, one after another."""
+    limit_batches(documents.sparkSession)
     languages, model = learn_languages(documents.filter(training))
 
     def predict(text: str | None) -> tuple[str, float, list[tuple[str, float]]]:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.batches import slices
+from threadpulse.llm.batches import limit_batches, slices
 from threadpulse.llm.components import connected_components
 from threadpulse.llm.prefilter import likely
 from threadpulse.llm.storage import stored
@@ -94,6 +94,7 @@ class Segments:
 
 
 def _describe(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    limit_batches(documents.sparkSession)
     segments = Segments(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

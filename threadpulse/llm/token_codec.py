@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.batches import slices
+from threadpulse.llm.batches import limit_batches, slices
 
 # The split pattern of byte-level vocabularies: contractions, then letters,
 # digits and other signs with an optional leading space, then white space.
@@ -173,6 +173,7 @@ def _map_texts(documents: DataFrame, vocabulary_path: str, schema: str,
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *found.values()],
                                              names=["doc_id", *found])
 
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                              F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return texts.mapInArrow(run, f"doc_id bigint, {schema}")
