@@ -22,7 +22,7 @@ from threadpulse.streaming.ingest import run_to_end, stream_feed_comments
 PARENT_HORIZON_SECONDS = 931_812
 
 
-def _ingest(spark: SparkSession, folder: str) -> str:
+def ingest_topic(spark: SparkSession, folder: str) -> str:
     """Reads ``folder``'s topic into a new message table and returns its path."""
     use_utc(spark)
     work = fresh_dir(spark, "messages")
@@ -38,18 +38,18 @@ def _archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_to_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the topic into the message table; returns the typed comments with their position."""
-    return ingest.read_feed_comments(spark, _ingest(spark, folder))
+    return ingest.read_feed_comments(spark, ingest_topic(spark, folder))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the topic into the message table; returns the rejected messages with their
     reason."""
-    return ingest.read_feed_rejects(spark, _ingest(spark, folder))
+    return ingest.read_feed_rejects(spark, ingest_topic(spark, folder))
 
 
 def _closed_ranks(spark: SparkSession, folder: str, period: str, name: str) -> DataFrame:
     work = fresh_dir(spark, name)
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     out = os.path.join(work, "ranks")
     run_to_end(activity.start_closed_article_ranks(
         stream_feed_comments(spark, table), period, out, os.path.join(work, "_ck")))
@@ -73,7 +73,7 @@ def stream_top_articles_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 def _closed_slots(spark: SparkSession, folder: str, period: str, name: str) -> DataFrame:
     work = fresh_dir(spark, name)
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     out = os.path.join(work, "slots")
     run_to_end(activity.start_closed_slot_counts(
         stream_feed_comments(spark, table), period, out, os.path.join(work, "_ck")))
@@ -93,7 +93,7 @@ def stream_slot_profile_weekly(spark: SparkSession, folder: str) -> DataFrame:
 def stream_slot_profile_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the topic and keeps revised monthly slot counts, open months included."""
     work = fresh_dir(spark, "stream_slot_profile_monthly")
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     out = os.path.join(work, "slots")
     run_to_end(activity.start_revised_slot_counts(
         stream_feed_comments(spark, table), "month", out, os.path.join(work, "_ck")))
@@ -103,7 +103,7 @@ def stream_slot_profile_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def stream_running_top_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the topic and keeps each day's top three revised as comments arrive."""
     work = fresh_dir(spark, "stream_running_top_articles")
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     run_to_end(activity.start_running_article_ranks(
         stream_feed_comments(spark, table), work, os.path.join(work, "_ck")))
     return activity.read_running_ranks(spark, work)
@@ -113,7 +113,7 @@ def live_slot_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the topic, publishing every revision of a day's slot count as binary records;
     returns the final state."""
     work = fresh_dir(spark, "live_slot_changelog")
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     out = os.path.join(work, "changelog")
     run_to_end(activity.start_slot_changelog(
         stream_feed_comments(spark, table), out, os.path.join(work, "_ck")))
@@ -123,7 +123,7 @@ def live_slot_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def _top_users(spark: SparkSession, folder: str, period: str, mode: str,
                name: str) -> DataFrame:
     work = fresh_dir(spark, name)
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     run_to_end(threads.start_top_users(
         stream_feed_comments(spark, table), _archive(spark, folder), period, work,
         os.path.join(work, "_ck"), mode=mode))
@@ -152,7 +152,7 @@ def live_comment_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The live job: one topic read feeding seven outputs, each in its own folder; returns all
     messages."""
     work = fresh_dir(spark, "live_comment_stats")
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     live.run_live_outputs(spark, table, _archive(spark, folder), work)
     return live.read_live_outputs(spark, work)
 
@@ -161,7 +161,7 @@ def parent_index(spark: SparkSession, folder: str) -> DataFrame:
     """Maintains the expiring index of possible parents from archive and stream; returns its
     state."""
     work = fresh_dir(spark, "parent_index")
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     index_root = os.path.join(work, "index")
     run_to_end(threads.start_parent_index(
         stream_feed_comments(spark, table), _archive(spark, folder), index_root,
@@ -173,7 +173,7 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the topic and tells, per output and period, how many comments arrived and how
     many of them the stream left out because their period had closed."""
     work = fresh_dir(spark, "stream_late_rows")
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     live.run_period_totals(stream_feed_comments(spark, table), work)
     return live.late_rows(ingest.read_feed_comments(spark, table), work)
 
@@ -181,7 +181,7 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_outer_join(spark: SparkSession, folder: str) -> DataFrame:
     """Left-joins the stream of direct comments with the stream of same-day user replies."""
     work = fresh_dir(spark, "stream_outer_join")
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     out = os.path.join(work, "joined")
     run_to_end(live.start_reply_outer_join(spark, table, out, os.path.join(work, "_ck")))
     return spark.read.schema(live.OUTER_JOIN_SCHEMA).parquet(out)
@@ -191,7 +191,7 @@ def console_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the monthly user ranking stream and prints each revision to the console; returns
     the rankings."""
     work = fresh_dir(spark, "console_rankings")
-    table = _ingest(spark, folder)
+    table = ingest_topic(spark, folder)
     run_to_end(threads.start_top_users(
         stream_feed_comments(spark, table), _archive(spark, folder), "month", work,
         os.path.join(work, "_ck"), mode="update"))
