@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from threadpulse.operators import activity, discussions, influence, rebuild, threads, versions
 from threadpulse.operators.ingest import COMMENT_COLUMNS
+from threadpulse.plans import batch, live
 from threadpulse.session import use_utc
 from threadpulse.streaming.ingest import COMMENT_SCHEMA, run_to_end
 from threadpulse.streaming.live import period_messages
@@ -166,3 +167,10 @@ def test_corrections_leave_only_rebuilt_results(spark):
     found = rebuild.corrections(spark.createDataFrame(published, columns), spark.createDataFrame(right, columns))
     assert {r.window_start: (r.published, r.corrected) for r in found.collect()} == {
         "1": (published[1][3], right[1][3]), "2": (published[2][3], right[2][3]), "9": (published[3][3], None)}
+
+
+def test_streamed_ranking_with_expiring_parents_equals_the_batch_rule(spark, sf001):
+    rows = live.feed_to_comments(spark, sf001).select(*COMMENT_COLUMNS)
+    known = rows.unionByName(batch.comments(spark, sf001))
+    expected = threads.top_users(rows, "month", horizon=live.PARENT_HORIZON_SECONDS, lookup=known)
+    assert_same_rows(live.stream_top_users_horizon(spark, sf001), expected.toPandas())

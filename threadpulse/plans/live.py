@@ -121,12 +121,12 @@ def live_slot_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _top_users(spark: SparkSession, folder: str, period: str, mode: str,
-               name: str) -> DataFrame:
+               name: str, horizon: int | None = None) -> DataFrame:
     work = fresh_dir(spark, name)
     table = ingest_topic(spark, folder)
     run_to_end(threads.start_top_users(
         stream_feed_comments(spark, table), _archive(spark, folder), period, work,
-        os.path.join(work, "_ck"), mode=mode))
+        os.path.join(work, "_ck"), mode=mode, horizon=horizon))
     if mode == "closed":
         return threads.read_closed_user_ranks(spark, work)
     return threads.read_revised_user_ranks(spark, work)
@@ -148,6 +148,13 @@ def stream_top_users_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return _top_users(spark, folder, "month", "update", "stream_top_users_monthly")
 
 
+def stream_top_users_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Like the monthly ranking, but a reply credits only parents and roots at most 931,812
+    seconds older than itself."""
+    return _top_users(spark, folder, "month", "update", "stream_top_users_horizon",
+                      PARENT_HORIZON_SECONDS)
+
+
 def live_comment_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The live job: one topic read feeding seven outputs, each in its own folder; returns all
     messages."""
