@@ -107,6 +107,28 @@ def test_similar_documents_equal_brute_force(spark, width, percent):
             for r in found.collect()} == brute_similar(texts, width, percent)
 
 
+def test_sets_meet_every_block_that_may_hold_a_link(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 3)
+    monkeypatch.setattr(ngram_join, "UNION_BLOCKS", 2)
+    random.seed(9)
+    words, texts = [f"w{i}" for i in range(60)], list(ODD_TEXTS)
+    for _ in range(60):
+        words[random.randrange(60)] = f"changed{random.randrange(1000)}"
+        texts += [" ".join(words)] * random.randint(1, 2)
+    found = ngram_join.similar_documents(documents(spark, texts), 4, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links)
+            for r in found.collect()} == brute_similar(texts, 4, 85)
+
+
+def test_unions_bound_what_a_block_holds():
+    sets = [ngram_join.shingles(f"{'a b c d e ' * 3} {i} f g h i j k", 3) for i in range(9)]
+    union = ngram_join.union_bits(sets[:5])
+    assert ngram_join.may_hold(union, sets[:5], 100).all()
+    assert ngram_join.may_hold(union, sets[5:], 50).all()
+    other = [ngram_join.shingles(" ".join(f"x{i}" for i in range(200)), 3)]
+    assert not ngram_join.may_hold(union, other, 80).any()
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     random.seed(1)
     vectors = [[random.randint(-3, 3) for _ in range(4)] for _ in range(200)] + [[1, 1, 1, 1]] * 30
@@ -236,9 +258,14 @@ def test_secret_forest_separates_keys_from_numbers(spark):
              for i in range(80)] + ODD_TEXTS
     rows = documents(spark, texts)
     labels = secret_forest.find_candidates(rows).select(
-        "doc_id", "start", (F.col("doc_id") % 2).alias("label")).filter("doc_id < 40")
+        "doc_id", "start", "end", (F.col("doc_id") % 2).alias("label")).filter("doc_id < 40")
     found = {r.doc_id for r in secret_forest.scan_secrets(rows, labels).collect()}
     assert found == {i for i in range(80) if i % 2}
+    assert secret_forest.scan_secrets(rows, labels.filter("label = 0")).isEmpty()
+    assert secret_forest.scan_secrets(rows, labels.filter("label = 1")).count() >= 80
+    with pytest.raises(ValueError):
+        secret_forest.scan_secrets(rows, labels.filter("label > 1"))
+    assert secret_forest.scan_secrets(documents(spark, []), labels).isEmpty()
 
 
 def test_short_signed_and_letter_only_secrets_are_candidates():

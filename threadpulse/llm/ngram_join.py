@@ -6,9 +6,10 @@ the range of hash values is cut, some are the same in both.  Every set lists
 its fullest segments, enough of them for linked sets to share one.  Sets that
 share a segment form a region; no link leaves a region.
 
-A region's sets are dealt into blocks of about the same size.  For each block the
-union of its n-grams is kept with the sets that hold them.  A set is compared
-with the members of a block only if it has enough n-grams in that union.
+A region's sets are dealt into blocks of about the same size, sets with the same
+smallest hash together as far as they fit.  Each block's union of n-grams is
+kept as a bit map, which bounds from above how much of a set the block can hold.
+A set is sent only to the blocks that may hold enough of it, and compared there.
 Equal sets count as one throughout; their copies return at the end.
 """
 
@@ -30,6 +31,8 @@ from threadpulse.llm.prefilter import likely
 from threadpulse.llm.storage import stored
 
 BLOCK_SETS = 256
+# Blocks whose unions a set meets in one task.
+UNION_BLOCKS = 64
 # Segments per n-gram in which linked sets can differ; more than 1.
 SPREAD = 1.5
 _FACTOR = 0x9E3779B97F4A7C15
@@ -102,13 +105,15 @@ def _describe(documents: DataFrame, width: int, percent: int) -> DataFrame:
             sets = [shingles(text.as_py(), width) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(map(len, sets), pa.int64()),
+                 pa.array([s[:1].view(np.int64)[0] if len(s) else None for s in sets], pa.int64()),
                  pa.array([hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets]),
                  pa.array([segments.list(s) if len(s) else [] for s in sets],
                           pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "segments"])
+                names=["doc_id", "n_shingles", "least", "digest", "segments"])
 
     return _texts(documents).mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, digest binary, segments array<bigint>")
+        run, "doc_id bigint, n_shingles bigint, least bigint, digest binary, "
+             "segments array<bigint>")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -128,6 +133,54 @@ def _with_tokens(members: DataFrame, documents: DataFrame, width: int) -> DataFr
         run, "doc_id bigint, copies bigint, region bigint, block int, blocks int, tokens binary")
 
 
+def union_bits(sets: list[np.ndarray]) -> bytes:
+    """Bit map of all n-grams of a block, with 8 to 16 bits for each."""
+    tokens = np.unique(np.concatenate(sets))
+    bits = np.zeros(8 << int(len(tokens)).bit_length(), dtype=bool)
+    bits[tokens & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_hold(union: bytes, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets may have enough n-grams in a block to be linked with a member."""
+    bits = np.unpackbits(np.frombuffer(union, dtype=np.uint8))
+    sizes = np.array([len(s) for s in sets])
+    held = bits[np.concatenate(sets) & np.uint64(len(bits) - 1)]
+    return 100 * np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64) >= percent * sizes
+
+
+def _sets(rows: pd.DataFrame) -> list[np.ndarray]:
+    return [np.frombuffer(t, dtype=np.uint64) for t in rows["tokens"]]
+
+
+def _qualifying(tokens: DataFrame, percent: int) -> DataFrame:
+    """The sets of regions with several blocks, once for every block that may hold
+    enough of them (``other``)."""
+    def unite(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows[["region", "block", "blocks"]].head(1).assign(bits=union_bits(_sets(rows)))
+
+    def choose(rows: pd.DataFrame, unions: pd.DataFrame) -> pd.DataFrame:
+        others = [[] for _ in range(len(rows))]
+        if len(rows):
+            sets = _sets(rows)
+            for other, bits in zip(unions["block"], unions["bits"]):
+                for i in np.flatnonzero(may_hold(bits, sets, percent)):
+                    others[i].append(other)
+        return rows.drop(columns="part").assign(
+            others=pd.Series(others, index=rows.index, dtype=object))
+
+    unions = stored(tokens.groupBy("region", "block").applyInPandas(
+        unite, "region bigint, block int, blocks int, bits binary"), "block-unions")
+    parts = F.floor((F.col("blocks") - 1) / UNION_BLOCKS).cast("int")
+    asked = tokens.withColumn("part", F.explode(F.sequence(F.lit(0), parts)))
+    met = (unions.withColumn("part", F.floor(F.col("block") / UNION_BLOCKS).cast("int"))
+           .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (asked.groupBy("region", "block", "part")
+            .cogroup(met.groupBy("region", "at", "part"))
+            .applyInPandas(choose, tokens.withColumn("others", F.array("block")).schema)
+            .withColumn("other", F.explode("others")).drop("others"))
+
+
 def block_links(queries: list[np.ndarray], members: list[np.ndarray],
                 percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each query set, the members it is linked with, by position."""
@@ -146,12 +199,14 @@ def block_links(queries: list[np.ndarray], members: list[np.ndarray],
 
 def _solve(percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(t, dtype=np.uint64) for t in rows["tokens"]]
+        sets = _sets(rows)
         ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
         upper = np.flatnonzero(rows["block"] == rows["high"].iloc[0])
         lower = np.flatnonzero(rows["block"] == rows["low"].iloc[0])
         same = rows["high"].iloc[0] == rows["low"].iloc[0]
         links, least = np.zeros(len(rows), dtype=np.int64), ids.copy()
+        if not len(lower) or not len(upper):
+            return pd.DataFrame({"a": ids, "b": least, "links": links})
         for i, found in block_links([sets[i] for i in upper], [sets[i] for i in lower], percent):
             own, others = upper[i], lower[found]
             others = others[others != own]
@@ -178,7 +233,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     """
     described = stored(_describe(documents, width, percent), "shingle-segments")
     sets = stored(described.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "distinct-sets")
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
+        F.min("least").alias("least")), "distinct-sets")
     # The smallest id that lists a segment stands for all that do.
     listed = described.join(sets.select("doc_id"), "doc_id", "left_semi").select(
         "doc_id", F.explode("segments").alias("segment"))
@@ -189,15 +245,20 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
         F.col("doc_id").alias("a"), F.col("first").alias("b")))
     blocks = regions.groupBy(F.col("component").alias("region")).agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    members = (sets.select("doc_id", "copies")
-               .join(regions.select(F.col("node").alias("doc_id"),
-                                    F.col("component").alias("region")), "doc_id")
-               .join(blocks, "region")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
-    tokens = _with_tokens(stored(members, "region-members"), documents, width)
-    # Every pair of a region's blocks meets once.
-    pairs = (tokens.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("block", "other"))
+    members = stored(sets.select("doc_id", "copies", "least").join(
+        regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")),
+        "doc_id").join(blocks, "region"), "region-members")
+    # More sets with the same smallest hash than a block takes are spread over several.
+    crowded = (members.filter("blocks > 1").groupBy("region", "least")
+               .agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("spread")).filter("spread > 1"))
+    spot = F.pmod(F.xxhash64("doc_id"), F.coalesce("spread", F.lit(1)))
+    members = members.join(crowded, ["region", "least"], "left").withColumn(
+        "block", F.pmod(F.xxhash64("least", spot), "blocks").cast("int"))
+    tokens = stored(_with_tokens(members, documents, width), "region-tokens")
+    sent = tokens.filter("blocks = 1").withColumn("other", F.col("block")).unionByName(
+        _qualifying(tokens.filter("blocks > 1"), percent))
+    # Every pair of blocks that may share links meets once.
+    pairs = (sent.withColumn("low", F.least("block", "other"))
              .withColumn("high", F.greatest("block", "other")))
     found = stored(pairs.groupBy("region", "low", "high").applyInPandas(
         _solve(percent), "a bigint, b bigint, links bigint"), "similar-pairs")

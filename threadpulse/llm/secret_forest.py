@@ -96,11 +96,13 @@ def describe(value: str, before: str, after: str, dictionary: frozenset[str]) ->
 def scan_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Places that hold a secret, in every whole text.
 
-    ``findings`` are labelled places: doc_id, start and label (1 for a secret,
-    0 for a false finding; null labels are left out).  Null and empty texts
-    have no findings.  Without labels of both kinds nothing can be told apart,
-    and every candidate is reported with score null.  Rows that repeat a
-    document are reported each.
+    ``findings`` are labelled places: doc_id, start, end and label (1 for a
+    secret, 0 for a false finding; null labels are left out).  Null and empty
+    texts have no findings.  If all labels are of one kind, so are all
+    candidates: with false findings only nothing is reported, with secrets only
+    everything, with score 1.  Labels that match no candidate are an error
+    unless there are no candidates.  Rows that repeat a document are reported
+    each, but count once in training.
 
     Columns: doc_id, start, end (code points, end exclusive), score.
     """
@@ -119,11 +121,15 @@ def scan_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
     described = stored(candidates.mapInPandas(
         run, "doc_id bigint, start bigint, end bigint, features array<double>").withColumn(
         "features", array_to_vector("features")), "secret-features")
-    known = described.join(findings.select("doc_id", "start", F.col("label").cast("double")
-                                           .alias("label")).filter("label is not null"),
-                           ["doc_id", "start"])
-    if known.select("label").distinct().count() < 2:
-        return described.select("doc_id", "start", "end", F.lit(None).cast("double").alias("score"))
+    place = ["doc_id", "start", "end"]
+    labels = findings.filter("label is not null").groupBy(*place).agg(
+        F.max(F.col("label").cast("double")).alias("label"))
+    known = stored(described.join(labels, place).dropDuplicates(place), "secret-labels")
+    kinds = {row[0] for row in known.select("label").distinct().collect()}
+    if not kinds and not described.isEmpty():
+        raise ValueError("no labelled finding matches a candidate")
+    if len(kinds) < 2:
+        return described.filter(F.lit(kinds == {1.0})).select(*place, F.lit(1.0).alias("score"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(known)
     return forest.transform(described).filter("prediction = 1").select(
-        "doc_id", "start", "end", vector_to_array("probability")[1].alias("score"))
+        *place, vector_to_array("probability")[1].alias("score"))
