@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from threadpulse.functions.stats import t_quantile
+from threadpulse.operators import metrics
+from threadpulse.operators.percentiles import exact_percentiles
 from threadpulse.plans import measures
 
 
@@ -52,6 +54,40 @@ def test_jitter_report(spark, sf001, samples):
     _check(measures.jitter_report(spark, sf001), frame, "jitter")
 
 
+def test_percentiles_of_uneven_series(spark):
+    rng = np.random.default_rng(4)
+    series = {"spikes": np.append(rng.exponential(1.0, 3000), [1e12, 1e300]), "one": np.ones(1),
+              "ties": np.repeat([3.0, 7.0], [1500, 600]), "signed": rng.normal(0, 1e-9, 900),
+              None: np.arange(500.0), "": np.array([2.0, -5.0])}
+    rows = [(name, float(v)) for name, values in series.items() for v in values]
+    rows += [("spikes", None), ("nothing", None)]
+    table = spark.createDataFrame(rows, "name string, v double").repartition(5)
+    quantiles = [0.0, 0.5, 0.99, 0.999, 1.0]
+    found = exact_percentiles(table, ["name"], "v", quantiles, cells_per_cut=8, cell_rows=20)
+    got = {r.name: r.percentiles for r in found.collect()}
+    assert got.keys() == series.keys()
+    for name, values in series.items():
+        assert np.allclose(got[name], np.percentile(values, [100 * q for q in quantiles]),
+                           rtol=1e-12, atol=0)
+
+
+def test_infinite_values_have_percentiles(spark):
+    values = [float("-inf")] * 30 + [float(i) for i in range(41)] + [float("inf")] * 30
+    table = spark.createDataFrame([("s", v) for v in values], "name string, v double")
+    found = exact_percentiles(table, ["name"], "v", [0.1, 0.5, 0.9], cells_per_cut=4, cell_rows=5)
+    assert found.first().percentiles == [float("-inf"), 20.0, float("inf")]
+
+
+def test_report_keeps_an_empty_metric_name(spark, scratch_dir):
+    spark.createDataFrame([("run/raw.txt", 1, "5,2.5"), ("run/arraw.txt", 1, "5,1")],
+                          "file string, line_no bigint, line string").write.parquet(
+        f"{scratch_dir}/metric_lines.parquet")
+    spark.createDataFrame([], "metric string, label string, multiplier double, poll_seconds double"
+                          ).write.parquet(f"{scratch_dir}/metric_specs.parquet")
+    report = measures.metric_report(spark, scratch_dir).collect()
+    assert {(r.run_id, r.metric, r.p99) for r in report} == {("run", "", 2.5), ("run", "ar", 1.0)}
+
+
 def _latencies(spark, folder):
     # Latency computed in Spark: nanosecond stamps do not fit a float64 exactly.
     return (measures.probes(spark, folder).filter("ingest_ns IS NOT NULL")
@@ -74,6 +110,12 @@ def test_rolling_latency_against_brute_force(spark, sf0001):
             assert math.isclose(r.p99_ns, np.percentile(window, 99), rel_tol=1e-9)
 
 
+def test_rolling_latency_does_not_depend_on_chunks(spark, sf0001):
+    probes = measures.probes(spark, sf0001)
+    whole = {tuple(r) for r in metrics.rolling_latency(probes, 20).collect()}
+    assert {tuple(r) for r in metrics.rolling_latency(probes, 20, chunk_rows=25).collect()} == whole
+
+
 def test_probe_percentiles_within_rank_error(spark, sf001):
     probes = _latencies(spark, sf001)
     for r in measures.probe_latency_percentiles(spark, sf001).collect():

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.operators.filters import user_replies
-from threadpulse.session import fresh_dir
+from threadpulse.session import stored
 
 PASSED_ON = 0.85
 # Largest relative error of a score.
@@ -23,12 +23,6 @@ TOLERANCE = 0.0005
 STEPS = 5
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def reply_network(comments: DataFrame) -> DataFrame:
     """Who answers whom, how often: ``source, target, n``; answers to oneself don't count."""
     parents = comments.filter(F.col("depth").isin(1, 2)).select(
@@ -49,13 +43,13 @@ def user_influence(comments: DataFrame, tolerance: float = TOLERANCE) -> DataFra
 
     Columns: user_id, n_replies (answers received), influence.
     """
-    network = _stored(reply_network(comments), "reply-network")
+    network = stored(reply_network(comments), "reply-network")
     given = network.groupBy("source").agg(F.sum("n").alias("given"))
-    edges = _stored(network.join(given, "source").select(
+    edges = stored(network.join(given, "source").select(
         "source", "target", (PASSED_ON * F.col("n") / F.col("given")).alias("share")), "reply-shares")
     received = network.groupBy(F.col("target").alias("user_id")).agg(F.sum("n").alias("n_replies"))
     term = comments.select(F.col("user_id").alias("source")).distinct().withColumn("term", F.lit(1.0))
-    users = scores = _stored(term.withColumnRenamed("source", "user_id"), "users")
+    users = scores = stored(term.withColumnRenamed("source", "user_id"), "users")
     left = float("inf")
     while left > tolerance:
         terms = []
@@ -63,11 +57,11 @@ def user_influence(comments: DataFrame, tolerance: float = TOLERANCE) -> DataFra
             term = edges.join(term, "source").groupBy(F.col("target").alias("source")).agg(
                 F.sum(F.col("share") * F.col("term")).alias("term"))
             terms.append(term)
-        steps = _stored(reduce(DataFrame.unionByName, (
+        steps = stored(reduce(DataFrame.unionByName, (
             t.withColumn("step", F.lit(i)) for i, t in enumerate(terms))), "influence-terms")
         term = steps.filter(F.col("step") == STEPS - 1).drop("step")
         left = (term.agg(F.sum("term")).first()[0] or 0.0) * PASSED_ON / (1 - PASSED_ON)
-        scores = _stored(scores.unionByName(steps.select(F.col("source").alias("user_id"), "term"))
+        scores = stored(scores.unionByName(steps.select(F.col("source").alias("user_id"), "term"))
                          .groupBy("user_id").agg(F.sum("term").alias("term")), "influence-sums")
     total = scores.agg(F.sum("term")).first()[0]
     return (users.select("user_id").join(scores, "user_id").join(received, "user_id", "left")

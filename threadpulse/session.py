@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on.  Adaptive execution re-plans joins and coalesces
 # shuffle partitions at runtime, and splits skewed join partitions (a single
@@ -61,3 +61,10 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new table under the checkpoint root and reads it back, so
+    that later steps don't compute it again."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
