@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -142,6 +143,39 @@ def test_top_k_equals_brute_force_with_ties(spark):
             assert got[q, rank] == (i, -score)
 
 
+def test_query_blocks_are_bounded():
+    groups = pd.DataFrame({"cell": [4, 7, 8, 9, 10, 11], "n": [3, 3, 25, 2, 10, 1]})
+    blocks = voronoi_topk.query_blocks(groups, rows=10)
+    held = Counter()
+    for cell, n in zip(groups["cell"], groups["n"]):
+        first, spread = blocks[cell]
+        assert n / spread <= 10
+        held.update({b: n / spread for b in range(first, first + spread)})
+    assert max(held.values()) <= 10 and sorted(held) == list(range(len(held)))
+
+
+def test_top_k_over_many_query_blocks(spark, monkeypatch):
+    monkeypatch.setattr(voronoi_topk.query_blocks, "__defaults__", (7,))
+    monkeypatch.setattr(voronoi_topk, "PART_ROWS", 30)
+    rng = np.random.default_rng(3)
+    centres = rng.integers(-60, 60, (9, 5))
+    vectors = centres[rng.integers(0, 9, 400)] + rng.integers(-4, 4, (400, 5))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<long>")
+    found = voronoi_topk.top_k(table, F.col("vec_id") % 4 == 0, 6).collect()
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found}
+    assert len(got) == 600
+    for q in range(0, 400, 4):
+        scores = sorted((-int(s), i) for i, s in enumerate(vectors @ vectors[q]) if i != q)
+        assert [got[q, r] for r in range(1, 7)] == [(i, -s) for s, i in scores[:6]]
+
+
+def test_vectors_of_different_lengths_are_an_error(spark):
+    table = spark.createDataFrame([(1, [1, 2]), (2, [1])], "vec_id long, embedding array<long>")
+    with pytest.raises(ValueError):
+        voronoi_topk.top_k(table, F.lit(True), 3)
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     random.seed(2)
     texts = ODD_TEXTS[:-1] + ["word " * random.randint(1, 60) for _ in range(2000)] + ["hot copy"] * 900

@@ -3,9 +3,9 @@
 Queries and data are grouped by their nearest pivot.  A summary of each group
 (its size, its radius and its greatest length) bounds the scores between a
 group of queries and a group of data.  Groups that are sure to hold k better
-rows rule out the others; queries are copied only to the data groups that may
-still matter, and each of those finds its own top k.  Data groups are cut into
-parts of bounded size, query groups likewise.
+rows rule out the others.  Query groups are put into blocks of bounded
+size, data groups into parts, and each row goes only to the blocks that may need
+its group, where the block's queries find their top k of the part.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm.storage import stored
 
-PIVOTS = 32
+# The number of pivots grows with the square root of the number of rows.
+PIVOTS = (32, 1_024)
+ROWS_PER_SQUARED_PIVOT = 256
 PART_ROWS = 20_000
 QUERY_ROWS = 4_000
 
@@ -74,13 +76,41 @@ def needed_groups(data: pd.DataFrame, queries: pd.DataFrame, pivots: np.ndarray,
     return pairs
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int, pivot_count: int = PIVOTS) -> DataFrame:
+def query_blocks(queries: pd.DataFrame, rows: int = QUERY_ROWS) -> dict[int, tuple[int, int]]:
+    """First block and number of blocks of every query group.  Small groups share a
+    block, groups of more than ``rows`` queries have several of their own."""
+    blocks, block, held = {}, 0, 0
+    for cell, n in zip(queries["cell"], queries["n"]):
+        if held and held + n > rows:
+            block, held = block + 1, 0
+        blocks[int(cell)] = (block, int(n) // rows + 1)
+        held += n
+        if n >= rows:
+            block, held = block + int(n) // rows + 1, 0
+    return blocks
+
+
+def _choose_pivots(whole: DataFrame, count: int | None) -> np.ndarray:
+    """Some of the vectors, picked by the hash of their id."""
+    rows = whole.count()
+    if count is None:
+        count = int(np.clip((rows / ROWS_PER_SQUARED_PIVOT) ** 0.5, *PIVOTS))
+    # Few more than needed pass the filter, so that tasks don't send whole samples each.
+    few = whole.filter(F.pmod(F.xxhash64("id"), F.lit(max(rows, 1))) < 4 * count)
+    sample = few.orderBy(F.xxhash64("id"), "id").limit(count).select("v").toPandas()
+    if sample.empty:
+        sample = whole.limit(1).select("v").toPandas()
+    return np.unique(_matrix(sample["v"]), axis=0).astype(float) if len(sample) else np.zeros((0, 0))
+
+
+def top_k(vectors: DataFrame, is_query: Column, k: int,
+          pivot_count: int | None = None) -> DataFrame:
     """The ``k`` rows with the highest inner product for every query.
 
     ``vectors`` has the columns vec_id and embedding (integers).  Every row but
     the query's own is a candidate; ties go to the smaller vec_id.  Vectors
     that are null, hold a null or are empty take no part.  Vectors must have
-    the same length.  Products must fit a 64-bit integer.  Rows that repeat a
+    the same length, or an error tells so.  Products must fit a 64-bit integer.  Rows that repeat a
     vec_id are candidates each, but not for one another.
 
     Columns: query_id, rank (from 1), vec_id, score.
@@ -90,31 +120,37 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, pivot_count: int = PIVOT
                            F.col("embedding").cast("array<bigint>").alias("v"),
                            F.coalesce(is_query, F.lit(False)).alias("is_query")).filter(
         "id is not null and size(v) > 0 and forall(v, x -> x is not null)")
-    sample = whole.orderBy(F.xxhash64("id"), "id").limit(pivot_count).select("v").toPandas()
+    lengths = whole.agg(F.min(F.size("v")), F.max(F.size("v"))).first()
+    if lengths[0] != lengths[1]:
+        raise ValueError(f"vectors have {lengths[0]} to {lengths[1]} components")
+    pivots = _choose_pivots(whole, pivot_count)
     schema = "query_id bigint, vec_id bigint, score bigint"
-    if sample.empty:
+    if not len(pivots):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    pivots = np.unique(_matrix(sample["v"]), axis=0).astype(float)
     grouped = stored(_group(whole, pivots), "voronoi-groups")
     summary = [F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius")]
     data = grouped.groupBy("cell").agg(*summary).toPandas()
     queries = grouped.filter("is_query").groupBy("cell").agg(*summary).toPandas()
     parts = dict(zip(data["cell"], data["n"] // PART_ROWS + 1))
-    blocks = int(queries["n"].sum()) // QUERY_ROWS + 1
+    blocks = query_blocks(queries)
+    pairs = needed_groups(data, queries, pivots, k)
     # Both tables have at most one row per pair of pivots, whatever the data's size.
     needed = F.broadcast(spark.createDataFrame(
-        [(i, j, int(parts[j])) for i, j in needed_groups(data, queries, pivots, k)],
-        "query_cell int, data_cell int, parts int"))
-    sizes = F.broadcast(spark.createDataFrame([(int(c), int(n)) for c, n in parts.items()],
-                                              "data_cell int, parts int"))
+        [(i, j, int(parts[j]), *blocks[i]) for i, j in pairs],
+        "query_cell int, data_cell int, parts int, first int, spread int"))
+    needing = F.broadcast(spark.createDataFrame(
+        sorted({(j, int(parts[j]), *blocks[i]) for i, j in pairs}),
+        "data_cell int, parts int, first int, spread int"))
     asked = (grouped.filter("is_query").join(needed, F.col("cell") == F.col("query_cell"))
              .select(F.col("id").alias("query_id"), F.col("v").alias("query"), "data_cell",
                      F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                     F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")))
-    searched = (grouped.join(sizes, F.col("cell") == F.col("data_cell"))
+                     (F.col("first") + F.pmod(F.xxhash64("id"), "spread")).cast("int")
+                     .alias("block")))
+    searched = (grouped.join(needing, F.col("cell") == F.col("data_cell"))
                 .select("id", "v", "data_cell",
                         F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"),
-                        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")))
+                        F.explode(F.sequence("first", F.col("first") + F.col("spread") - 1))
+                        .alias("block")))
 
     def solve(q: pd.DataFrame, x: pd.DataFrame) -> pd.DataFrame:
         if q.empty or x.empty:
