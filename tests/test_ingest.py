@@ -122,10 +122,10 @@ def test_write_archive_splits_comments_and_rejects(spark, scratch_dir):
     import os
     rows = [raw_row(**BASE), raw_row(**{**BASE, "cid": 2}, fields={"depth": "x"})]
     out = os.path.join(scratch_dir, "typed")
-    rej = os.path.join(scratch_dir, "rejects")
-    ingest.write_archive(raw_frame(spark, rows), out, rej)
+    ingest.write_archive(raw_frame(spark, rows), out)
     assert [r.comment_id for r in ingest.read_comments(spark, out).collect()] == [1]
-    assert [r.reason for r in spark.read.parquet(rej).collect()] == ["depth"]
+    assert [(r.commentID, r.depth, r.reason) for r in ingest.read_rejects(spark, out).collect()
+            ] == [("2", "x", "depth")]
 
 
 def test_metric_files_read_with_line_numbers(spark, scratch_dir):

@@ -163,6 +163,28 @@ def test_article_stream_drops_rows_arriving_after_their_period_closed(spark, scr
                    (dt.datetime(2024, 1, 20), "A"): 1, (dt.datetime(2024, 1, 20), "B"): 1}
 
 
+def test_old_parents_are_forgotten(spark, scratch_dir):
+    def row(cid, when, user, kind="comment", depth=1, parent=0):
+        return raw_row(cid, when, "A", user, kind, depth, parent, 0, False)
+    archive = valid_comments(raw_frame(spark, [row(1, "2024-01-01 00:00:00", 10)]))
+    comments = _ingest(spark, scratch_dir, [
+        [row(2, "2024-03-01 00:00:00", 20), row(3, "2024-03-02 00:00:00", 30, "userReply", 2, 2)],
+        [row(4, "2024-06-01 00:00:00", 40), row(5, "2024-06-02 00:00:00", 50, "userReply", 2, 2),
+         row(6, "2024-06-03 00:00:00", 60, "userReply", 2, 4)],
+        [row(7, "2024-06-04 00:00:00", 70, "userReply", 2, 1), row(8, "2024-01-02 00:00:00", 80)]])
+    run_to_end(sthreads.start_top_users(comments, archive, "month", f"{scratch_dir}/users",
+                                        f"{scratch_dir}/ck", mode="update", horizon=10 * 86400))
+    ranks = sthreads.read_revised_user_ranks(spark, f"{scratch_dir}/users").collect()
+    credited = {(r.window_start.month, r.user_id) for r in ranks if r.score > 0}
+    assert credited == {(3, 20), (6, 40)}
+
+    newest = int(dt.datetime(2024, 6, 3, tzinfo=dt.timezone.utc).timestamp())
+    index = f"{scratch_dir}/users/index"
+    assert 8 not in [r[0] for r in spark.read.parquet(index).select("comment_id").collect()]
+    left = sthreads.known_parents(spark, index, 9, newest - 48 * 86400)
+    assert {r.comment_id for r in left.collect()} == {4, 5, 6, 7}
+
+
 def test_parents_expire_by_newest_comment_of_any_depth(spark, scratch_dir):
     old = raw_row(1, "2024-01-01 00:00:00", "A", 10, "comment", 1, 0, 0, False)
     recent = raw_row(2, "2024-01-03 00:00:00", "A", 20, "comment", 1, 0, 0, False)

@@ -124,19 +124,33 @@ def comment_rejects(raw: DataFrame) -> DataFrame:
             .select(*WIRE_FIELDS, "reason"))
 
 
-def write_archive(raw: DataFrame, comments_path: str, rejects_path: str,
-                  mode: str = "errorifexists") -> None:
-    """Writes the typed comments, partitioned by UTC creation day, and the
-    quarantine of rejected rows with their reason."""
-    comments = valid_comments(raw).withColumn(
-        "create_day", F.to_date(F.col("ts")))
-    comments.write.mode(mode).partitionBy("create_day").parquet(comments_path)
-    comment_rejects(raw).write.mode(mode).parquet(rejects_path)
+def write_archive(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Validates the export once and writes every row to one table, partitioned by
+    ``accepted`` and UTC creation day: typed comments, and rejected rows unchanged
+    with their reason.
+
+    Rows are spread so that a day's files have about the advised size, whatever
+    the order and the skew of the export.
+    """
+    ok = F.col("reason").isNull()
+    rows = check_archive(raw).select(
+        *_typed_columns(), F.when(~ok, F.struct(*WIRE_FIELDS)).alias("rejected"), "reason",
+        ok.alias("accepted"))
+    (rows.withColumn("create_day", F.when(F.col("accepted"), F.to_date("ts")))
+     .hint("rebalance", "accepted", "create_day")
+     .write.mode(mode).partitionBy("accepted", "create_day").parquet(path))
 
 
 def read_comments(spark, path: str) -> DataFrame:
     """Typed comments written by :func:`write_archive`."""
-    return spark.read.parquet(path).select(*COMMENT_COLUMNS)
+    return spark.read.parquet(path).filter(F.col("accepted").cast("boolean")).select(
+        *COMMENT_COLUMNS)
+
+
+def read_rejects(spark, path: str) -> DataFrame:
+    """Rejected rows written by :func:`write_archive`, with ``reason``."""
+    return spark.read.parquet(path).filter(~F.col("accepted").cast("boolean")).select(
+        "rejected.*", "reason")
 
 
 # ---------------------------------------------------------------------------

@@ -52,18 +52,12 @@ def materialized_comments(spark: SparkSession, folder: str,
 
 # --- ingest and filters ------------------------------------------------------
 
-def _write_archive(spark: SparkSession, folder: str) -> str:
-    """Writes the typed comments and the quarantine to a fresh folder."""
+def archive_to_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the typed comment table and its quarantine in one pass; returns the comments."""
     use_utc(spark)
     out = fresh_dir(spark, "archive")
-    ingest.write_archive(read_archive(spark, folder), os.path.join(out, "comments"),
-                         os.path.join(out, "rejects"))
-    return out
-
-
-def archive_to_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the typed comment table and its quarantine; returns the table."""
-    return ingest.read_comments(spark, os.path.join(_write_archive(spark, folder), "comments"))
+    ingest.write_archive(read_archive(spark, folder), out)
+    return ingest.read_comments(spark, out)
 
 
 def comment_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,8 +37,10 @@ from threadpulse.streaming.sinks import (
 DELAY_SECONDS = 7 * 86400
 SEED_BATCH = -1
 
-# Crediting rows are stored in 30-day spans of their period start.
+# Crediting rows are stored in 30-day spans of their period start, parents in
+# spans of their creation.
 SPAN_SECONDS = 30 * 86400
+LONGEST_PERIOD = 31 * 86400
 
 THREAD_COLUMNS = ("comment_id", "user_id", "depth", "in_reply_to", "comment_type",
                   "recommendations", "editors_selection", "create_date")
@@ -54,10 +56,34 @@ def _scalar(df: DataFrame):
 def seed_index(archive_comments: DataFrame, index_root: str) -> None:
     """Writes the archive's possible parents into the index, once."""
     spark = archive_comments.sparkSession
-    if path_exists(spark, f"{index_root}/{BATCH_COL}={SEED_BATCH}"):
+    if path_exists(spark, f"{index_root}/_seeded"):
         return
-    parents = archive_comments.filter(F.col("depth").isin(1, 2)).select(*THREAD_COLUMNS)
-    write_batch(parents, index_root, SEED_BATCH)
+    write_parents(archive_comments, index_root, SEED_BATCH)
+    spark.range(1).write.mode("overwrite").parquet(f"{index_root}/_seeded")
+
+
+def write_parents(comments: DataFrame, index_root: str, batch_id: int,
+                  oldest: int | None = None) -> None:
+    """Adds the possible parents of a batch, without those created before ``oldest``."""
+    parents = comments.filter(F.col("depth").isin(1, 2)).select(*THREAD_COLUMNS)
+    if oldest is not None:
+        parents = parents.filter(F.col("create_date") >= oldest)
+    write_batch(parents.withColumn("span", F.floor(F.col("create_date") / SPAN_SECONDS)),
+                index_root, batch_id, ["span"])
+
+
+def known_parents(spark: SparkSession, index_root: str, batch_id: int,
+                  oldest: int | None = None) -> DataFrame | None:
+    """The parents that arrived up to a batch.  Folders that only hold comments
+    created before ``oldest`` are not read."""
+    lookup = read_batches(spark, index_root)
+    if lookup is None:
+        return None
+    lookup = lookup.filter(F.col(BATCH_COL) <= batch_id)
+    if oldest is not None:
+        lookup = lookup.filter((F.col("span") >= oldest // SPAN_SECONDS)
+                               & (F.col("create_date") >= oldest))
+    return lookup.drop(BATCH_COL, "span")
 
 
 def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: str,
@@ -71,7 +97,8 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
     ``mode='closed'`` writes each period once, when the watermark passes its
     end; ``mode='update'`` rewrites the ranking of every open period on each
     batch, so the latest revision of a period is its current ranking.  With a
-    ``horizon`` (seconds), replies credit only parents at most that much older.
+    ``horizon`` (seconds), replies credit only parents at most that much older,
+    and parents too old for every reply that may still count are forgotten.
     ``shape`` turns the ranks of whole periods into the rows to write.
     """
     if mode not in ("closed", "update"):
@@ -93,7 +120,10 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
             ends = period_end_seconds(F.col("create_date"), period)
             on_time = rows if w_prev is None else rows.filter(ends > F.lit(w_prev))
 
-            write_batch(rows.filter(F.col("depth").isin(1, 2)), index_root, batch_id)
+            # Replies of periods that end after W_prev can't reach further back.
+            oldest = (None if w_prev is None or horizon is None
+                      else w_prev - LONGEST_PERIOD - horizon)
+            write_parents(rows, index_root, batch_id, oldest)
             # Crediting rows are stored by period, so a batch reads only the
             # periods it closes (or, in update mode, those still open).
             keyed = on_time.withColumn(
@@ -117,7 +147,7 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
             if w_prev is not None:
                 # Periods last at most 31 days: a period ending after W_prev
                 # starts after W_prev - 31 days, so older spans are not read.
-                first_span = (w_prev - 31 * 86400) // SPAN_SECONDS
+                first_span = (w_prev - LONGEST_PERIOD) // SPAN_SECONDS
                 crediting = crediting.filter(F.col("span") >= F.lit(first_span))
             ends = period_end_seconds(F.col("period_key"), period)
             if mode == "closed":
@@ -126,12 +156,11 @@ def start_top_users(comments: DataFrame, archive_comments: DataFrame, period: st
                     chosen = chosen.filter(ends > F.lit(w_prev))
             else:
                 chosen = crediting if w_prev is None else crediting.filter(ends > F.lit(w_prev))
-            lookup = read_batches(spark, index_root)
+            lookup = known_parents(spark, index_root, batch_id, oldest)
             if lookup is None:
                 return
-            lookup = lookup.filter(F.col(BATCH_COL) <= batch_id)
             ranked = top_users(chosen.drop(BATCH_COL, "period_key", "span"), period, k,
-                               horizon=horizon, lookup=lookup.drop(BATCH_COL), weights=weights)
+                               horizon=horizon, lookup=lookup, weights=weights)
             write_batch(shape(ranked) if shape else ranked, out_root, batch_id)
         finally:
             rows.unpersist()
