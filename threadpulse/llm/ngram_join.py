@@ -241,8 +241,10 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     shared = stored(listed.groupBy("segment").agg(F.min("doc_id").alias("first"),
                                                   F.max("doc_id").alias("last"))
                     .filter("first <> last").select("segment", "first"), "shared-segments")
-    regions = connected_components(listed.join(shared, "segment").filter("doc_id <> first").select(
-        F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    # Most segments belong to one set only, so most rows need no shuffle for this join.
+    regions = connected_components(
+        likely(listed, shared, "segment").join(shared, "segment").filter("doc_id <> first")
+        .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     blocks = regions.groupBy(F.col("component").alias("region")).agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
     members = stored(sets.select("doc_id", "copies", "least").join(
