@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.storage import stored
+from threadpulse.llm.prefilter import without
+from threadpulse.llm.storage import numbered, stored
 
 SEGMENT_DIGESTS = 16_384
 # Stands for a missing id while groups are compared; below every other id.
@@ -166,9 +167,9 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     Rows are told apart by a number of their own, so neither repeated ids nor
     missing ones take other texts along.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = numbered(documents)
     found = stored(_with_winners(stored(text_digests(rows, "_row"), "text-digests")), "text-winners")
     staying = (found.filter(F.col("doc_id").eqNullSafe(F.col("winner")))
                .groupBy("digest").agg(F.min("_row").alias("_row")))
     dropped = stored(found.select("_row").join(staying, "_row", "left_anti"), "repeated-documents")
-    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
+    return without(rows, dropped, "_row").select(documents.columns)

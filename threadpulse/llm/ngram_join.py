@@ -22,13 +22,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.llm.batches import limit_batches, slices
 from threadpulse.llm.components import connected_components
-from threadpulse.llm.prefilter import likely
-from threadpulse.llm.storage import stored
+from threadpulse.llm.prefilter import likely, without
+from threadpulse.llm.storage import numbered, stored
 
 BLOCK_SETS = 256
 # Blocks whose unions a set meets in one task.
@@ -101,14 +101,19 @@ def _describe(documents: DataFrame, width: int, percent: int) -> DataFrame:
     segments = Segments(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Copies in one task list their segments once.
+        listed = set()
         for batch in slices(batches):
             sets = [shingles(text.as_py(), width) for text in batch["text"]]
+            digests = [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets]
+            lists = []
+            for tokens, digest in zip(sets, digests):
+                lists.append([] if digest is None or digest in listed else segments.list(tokens))
+                listed.add(digest)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(map(len, sets), pa.int64()),
                  pa.array([s[:1].view(np.int64)[0] if len(s) else None for s in sets], pa.int64()),
-                 pa.array([hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets]),
-                 pa.array([segments.list(s) if len(s) else [] for s in sets],
-                          pa.list_(pa.int64()))],
+                 pa.array(digests, pa.binary()), pa.array(lists, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "least", "digest", "segments"])
 
     return _texts(documents).mapInArrow(
@@ -235,21 +240,18 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     sets = stored(described.filter("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
         F.min("least").alias("least")), "distinct-sets")
-    # The smallest id that lists a segment stands for all that do.
-    listed = described.join(sets.select("doc_id"), "doc_id", "left_semi").select(
-        "doc_id", F.explode("segments").alias("segment"))
-    shared = stored(listed.groupBy("segment").agg(F.min("doc_id").alias("first"),
-                                                  F.max("doc_id").alias("last"))
-                    .filter("first <> last").select("segment", "first"), "shared-segments")
-    # Most segments belong to one set only, so most rows need no shuffle for this join.
+    # Equal sets have the same key, so all segments are shuffled once.  Different sets with
+    # one key would only make a region larger.
+    key = F.xxhash64("digest")
+    first = F.min("a").over(Window.partitionBy("segment"))
     regions = connected_components(
-        likely(listed, shared, "segment").join(shared, "segment").filter("doc_id <> first")
-        .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+        described.select(key.alias("a"), F.explode("segments").alias("segment"))
+        .select("a", first.alias("b")).filter("a <> b"))
     blocks = regions.groupBy(F.col("component").alias("region")).agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    members = stored(sets.select("doc_id", "copies", "least").join(
-        regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")),
-        "doc_id").join(blocks, "region"), "region-members")
+    members = stored(sets.select("doc_id", "copies", "least", key.alias("node")).join(
+        regions.select("node", F.col("component").alias("region")), "node").drop("node")
+        .join(blocks, "region"), "region-members")
     # More sets with the same smallest hash than a block takes are spread over several.
     crowded = (members.filter("blocks > 1").groupBy("region", "least")
                .agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("spread")).filter("spread > 1"))
@@ -277,13 +279,13 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
 
 
 def drop_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keeps the first row of every group, with its columns unchanged.
+    """Keeps the first row of every group, with its columns unchanged: the one with the
+    smallest ``doc_id``, or the first in the table if ids are missing or repeated.
 
-    Rows are told apart by their place in the table, so repeated or missing ids
-    take no other text along.
+    Rows are told apart by a number of their own, so such ids take no other text along.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = numbered(documents)
     found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
     dropped = stored(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_row")),
                      "similar-documents")
-    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
+    return without(rows, dropped, "_row").select(documents.columns)
