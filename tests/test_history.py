@@ -5,6 +5,8 @@ All comments are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 import random
 from collections import defaultdict
@@ -75,6 +77,14 @@ def test_merging_keeps_the_latest_version_whatever_the_order(spark, scratch_dir)
     assert sorted(Path(root).rglob("*.parquet")) == before
 
 
+def test_a_merge_shuffles_whole_comments_once(spark):
+    comments = versions.latest_versions(rows_of(spark, [{"comment_id": i} for i in range(9)]))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        comments.repartition(3).explain()
+    assert plan.getvalue().count("Exchange rangepartitioning(comment_id") == 1
+    assert "Exchange hashpartitioning" not in plan.getvalue()
+
+
 def test_a_late_vote_rewrites_only_its_span(spark, scratch_dir):
     comments = [{"comment_id": i * versions.SPAN_IDS} for i in range(3)]
     assert versions.merge_comments(rows_of(spark, comments), scratch_dir) == 3

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadpulse.operators.ingest import COMMENT_COLUMNS
 from threadpulse.operators.ranking import top_k
-from threadpulse.session import fresh_dir
+from threadpulse.session import stored
 from threadpulse.streaming.ingest import COMMENT_SCHEMA, apply_trigger
 
 # Ids rise with time, so new comments and late votes touch few spans.
@@ -29,11 +29,16 @@ def latest_versions(comments: DataFrame) -> DataFrame:
     """Each comment once: the version approved last, then the one with the most likes.
 
     Versions still tied are told apart column by column, smallest first, nulls
-    first.  The row is taken whole; the order of the input doesn't matter.
+    first; of equal ones, the one that is ``stored`` stays, where there is such a
+    column.  The row is taken whole; the order of the input doesn't matter.  Each
+    partition of the result holds a range of ids, so it is shuffled only once on
+    its way to the table.
     """
+    kept = [c for c in comments.columns if c in (*COMMENT_COLUMNS, "stored")]
     order = [F.desc("approve_date"), F.desc("recommendations"),
-             *(F.asc_nulls_first(c) for c in COMMENT_COLUMNS)]
-    return top_k(comments.select(*COMMENT_COLUMNS), ["comment_id"], order, 1).drop("pos")
+             *(F.asc_nulls_first(c) for c in COMMENT_COLUMNS),
+             *(F.desc(c) for c in kept if c == "stored")]
+    return top_k(comments.select(*kept).repartitionByRange("comment_id"), ["comment_id"], order, 1).drop("pos")
 
 
 def _newest_spans(spark: SparkSession, root: str) -> dict[int, int]:
@@ -68,27 +73,25 @@ def merge_comments(comments: DataFrame, root: str) -> int:
     spark = comments.sparkSession
     span = F.floor(F.col("comment_id") / SPAN_IDS).cast("bigint")
     newest = _newest_spans(spark, root)
-    arrived = fresh_dir(spark, "arrived-comments")
-    latest_versions(comments).withColumn("span", span).write.parquet(arrived)
-    new = spark.read.parquet(arrived)
-    touched = {row["span"] for row in new.select("span").distinct().collect()}
-    old = _read_spans(spark, root, {s: v for s, v in newest.items() if s in touched})
-    merged_path = fresh_dir(spark, "merged-comments")
-    old = old.withColumn("stored", F.lit(True))
-    both = old.unionByName(new.drop("span").withColumn("stored", F.lit(False)))
-    order = [F.desc("approve_date"), F.desc("recommendations"),
-             *(F.asc_nulls_first(c) for c in COMMENT_COLUMNS), F.desc("stored")]
-    top_k(both, ["comment_id"], order, 1).drop("pos").withColumn("span", span).write.parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
-    changes = {row["span"]: row["count"] for row in
-               merged.filter(~F.col("stored")).groupBy("span").count().collect()}
-    if changes:
-        version = max(newest.values(), default=-1) + 1
-        (merged.filter(F.col("span").isin(*changes)).drop("stored").repartitionByRange("comment_id")
-         .write.partitionBy("span").parquet(os.path.join(root, "comments", f"version={version}")))
-        spark.createDataFrame([(s, version) for s in changes], "span bigint, version bigint").coalesce(
-            1).write.parquet(os.path.join(root, "spans", f"merge-{version}"))
-    return sum(changes.values())
+    version = max(newest.values(), default=-1) + 1
+    touched = {row["span"] for row in comments.select(span.alias("span")).distinct().collect()}
+    known = {s: v for s, v in newest.items() if s in touched}
+    if known:
+        both = _read_spans(spark, root, known).withColumn("stored", F.lit(True)).unionByName(
+            comments.select(*COMMENT_COLUMNS, F.lit(False).alias("stored")))
+        merged = stored(latest_versions(both).withColumn("span", span), "merged-comments")
+        changes = {row["span"]: row["count"] for row in
+                   merged.filter(~F.col("stored")).groupBy("span").count().collect()}
+        merged = merged.filter(F.col("span").isin(*changes)).drop("stored")
+    else:
+        merged, changes = latest_versions(comments).withColumn("span", span), dict.fromkeys(touched)
+    if not changes:
+        return 0
+    path = os.path.join(root, "comments", f"version={version}")
+    merged.write.partitionBy("span").parquet(path, compression="zstd")
+    spark.createDataFrame([(s, version) for s in changes], "span bigint, version bigint").coalesce(
+        1).write.parquet(os.path.join(root, "spans", f"merge-{version}"))
+    return sum(changes.values()) if known else spark.read.schema(COMMENT_SCHEMA).parquet(path).count()
 
 
 def start_comment_merge(comments: DataFrame, root: str, checkpoint: str,
