@@ -20,7 +20,7 @@ from tests.compare import assert_same_rows
 from threadpulse.operators import activity, discussions, influence, rebuild, threads, versions
 from threadpulse.operators.ingest import COMMENT_COLUMNS
 from threadpulse.plans import batch, live
-from threadpulse.session import use_utc
+from threadpulse.session import stored, use_utc
 from threadpulse.streaming.ingest import COMMENT_SCHEMA, run_to_end
 from threadpulse.streaming.live import period_messages
 
@@ -150,6 +150,17 @@ def test_influence_equals_the_linear_solution(spark):
     assert found["influence"].sum() == pytest.approx(1)
 
 
+def test_influence_of_a_large_circle_needs_few_terms(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(influence, "stored", lambda df, name: tables.append(name) or stored(df, name))
+    comments = [{"comment_id": i, "user_id": i} for i in range(2000)]
+    comments += [{"comment_id": 5000 + i, "user_id": i, "depth": 2, "comment_type": "userReply",
+                  "in_reply_to": (i + 1) % 2000} for i in range(2000)]
+    found = influence.user_influence(rows_of(spark, comments)).toPandas()
+    assert found["influence"].to_numpy() == pytest.approx(1 / 2000, rel=1e-3)
+    assert tables.count("influence-terms") <= 2
+
+
 def test_influence_without_replies_is_equal(spark):
     found = influence.user_influence(rows_of(spark, [{"comment_id": i, "user_id": i} for i in range(4)]))
     assert [(r.n_replies, r.influence) for r in found.collect()] == [(0, 0.25)] * 4

@@ -9,7 +9,9 @@ a sum of one.  These are a series: each term is what the one before passes on.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,42 @@ def reply_network(comments: DataFrame) -> DataFrame:
             .filter("source <> target").groupBy("source", "target").agg(F.sum("n").alias("n")))
 
 
+def _add_terms(edges: DataFrame, scores: DataFrame) -> tuple[DataFrame, float]:
+    """Adds the next terms of the series to ``scores`` (source, score, term), where ``term``
+    is what a score lacks of its base and what others pass on to it.
+
+    The terms are weighted so that the squares of what is lacking then are least.
+    Where plain terms leave less in sum, they are taken, as their sum always shrinks.
+    Also returns the largest amount that is lacking.
+    """
+    names = [f"t{i}" for i in range(STEPS + 1)]
+    terms = [scores]
+    for _ in range(STEPS):
+        terms.append(edges.join(terms[-1], "source").groupBy(F.col("target").alias("source")).agg(
+            F.sum(F.col("share") * F.col("term")).alias("term"), F.lit(0.0).alias("score")))
+    rows = reduce(DataFrame.unionByName, (t.select("source", "score", *(
+        (F.col("term") if i == at else F.lit(0.0)).alias(n) for i, n in enumerate(names)))
+        for at, t in enumerate(terms)))
+    rows = stored(rows.groupBy("source").agg(*(F.sum(c).alias(c) for c in ("score", *names))), "influence-terms")
+    met = [F.col(a) - F.col(b) for a, b in pairwise(names)]
+    sums = np.array(rows.agg(*(F.coalesce(F.sum(a * b), F.lit(0.0)) for a in met
+                               for b in (*met, F.col("t0")))).first())
+    sums = sums.reshape(STEPS, STEPS + 1)
+    choices = [np.linalg.lstsq(sums[:, :-1], sums[:, -1])[0].tolist(), [1.0] * STEPS]
+    lacking = [F.col("t0") - sum(w * m for w, m in zip(weights, met)) for weights in choices]
+    found = rows.agg(*(F.coalesce(f(F.abs(x)), F.lit(0.0)) for x in lacking for f in (F.sum, F.max))).first()
+    best = 0 if found[0] < found[2] else 1
+    added = sum(w * F.col(n) for w, n in zip(choices[best], names))
+    return rows.select("source", (F.col("score") + added).alias("score"),
+                       lacking[best].alias("term")), found[2 * best + 1]
+
+
 def user_influence(comments: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Every user's influence; all sum to one.
 
-    ``comments`` holds each comment once.  The series ends when all terms that
-    are left add up to less than ``tolerance``, while no score of the unscaled
-    network is below one; that bounds the relative error of each.
+    ``comments`` holds each comment once.  Terms are added until what the scores
+    still lack is small for every user: its largest value bounds the relative
+    error of each score, however many users there are.
 
     Columns: user_id, n_replies (answers received), influence.
     """
@@ -48,22 +80,20 @@ def user_influence(comments: DataFrame, tolerance: float = TOLERANCE) -> DataFra
     edges = stored(network.join(given, "source").select(
         "source", "target", (PASSED_ON * F.col("n") / F.col("given")).alias("share")), "reply-shares")
     received = network.groupBy(F.col("target").alias("user_id")).agg(F.sum("n").alias("n_replies"))
-    term = comments.select(F.col("user_id").alias("source")).distinct().withColumn("term", F.lit(1.0))
-    users = scores = stored(term.withColumnRenamed("source", "user_id"), "users")
+    # Only those who answer pass influence on, so the series is summed for them alone.
+    inner = edges.join(given.select(F.col("source").alias("target")), "target", "left_semi").select(
+        "source", "target", "share").repartition("source").persist()
+    scores = stored(given.select("source", F.lit(0.0).alias("score"), F.lit(1.0).alias("term")),
+                    "influence-start")
     left = float("inf")
-    while left > tolerance:
-        terms = []
-        for _ in range(STEPS):
-            term = edges.join(term, "source").groupBy(F.col("target").alias("source")).agg(
-                F.sum(F.col("share") * F.col("term")).alias("term"))
-            terms.append(term)
-        steps = stored(reduce(DataFrame.unionByName, (
-            t.withColumn("step", F.lit(i)) for i, t in enumerate(terms))), "influence-terms")
-        term = steps.filter(F.col("step") == STEPS - 1).drop("step")
-        left = (term.agg(F.sum("term")).first()[0] or 0.0) * PASSED_ON / (1 - PASSED_ON)
-        scores = stored(scores.unionByName(steps.select(F.col("source").alias("user_id"), "term"))
-                         .groupBy("user_id").agg(F.sum("term").alias("term")), "influence-sums")
-    total = scores.agg(F.sum("term")).first()[0]
-    return (users.select("user_id").join(scores, "user_id").join(received, "user_id", "left")
-            .select("user_id", F.coalesce("n_replies", F.lit(0)).alias("n_replies"),
-                    (F.col("term") / F.lit(total)).alias("influence")))
+    while 2 * left > tolerance:
+        scores, left = _add_terms(inner, scores)
+    inner.unpersist()
+    passed = edges.join(scores, "source").groupBy(F.col("target").alias("user_id")).agg(
+        F.sum(F.col("share") * F.col("score")).alias("passed"))
+    users = stored(comments.select("user_id").distinct().join(passed, "user_id", "left").select(
+        "user_id", (1 + F.coalesce("passed", F.lit(0.0))).alias("score")), "influence-scores")
+    total = users.agg(F.sum("score")).first()[0]
+    return users.join(received, "user_id", "left").select(
+        "user_id", F.coalesce("n_replies", F.lit(0)).alias("n_replies"),
+        (F.col("score") / F.lit(total)).alias("influence"))
