@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from threadpulse.operators import activity, discussions, influence, rebuild, threads, versions
 from threadpulse.operators.ingest import COMMENT_COLUMNS
-from threadpulse.plans import batch, live
+from threadpulse.plans import batch, history, live
 from threadpulse.session import stored, use_utc
 from threadpulse.streaming.ingest import COMMENT_SCHEMA, run_to_end
 from threadpulse.streaming.live import period_messages
@@ -85,6 +85,22 @@ def test_a_merge_shuffles_whole_comments_once(spark):
     assert "Exchange hashpartitioning" not in plan.getvalue()
 
 
+def test_a_first_merge_reads_its_input_at_most_twice(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    comments = rows_of(spark, [{"comment_id": i} for i in range(800)]).mapInArrow(count, COMMENT_SCHEMA)
+    assert versions.merge_comments(comments.limit(0), scratch_dir) == 0
+    read.value = 0
+    assert versions.merge_comments(comments, scratch_dir) == 800
+    # Once to find the ranges and once to deal out; a part shows that there are any.
+    assert read.value < 3 * 800
+
+
 def test_a_late_vote_rewrites_only_its_span(spark, scratch_dir):
     comments = [{"comment_id": i * versions.SPAN_IDS} for i in range(3)]
     assert versions.merge_comments(rows_of(spark, comments), scratch_dir) == 3
@@ -190,6 +206,14 @@ def test_corrections_leave_only_rebuilt_results(spark):
         "1": (published[1][3], right[1][3]), "2": (published[2][3], right[2][3]), "9": (published[3][3], None)}
 
 
+def test_corrections_read_the_raw_tables_once(spark, sf0001, monkeypatch):
+    read = []
+    for module, name in ((live.ingest, "start_feed_ingest"), (batch, "read_archive"), (live, "read_archive")):
+        monkeypatch.setattr(module, name, lambda *a, f=getattr(module, name), name=name: read.append(name) or f(*a))
+    history.correct_live_stats(spark, sf0001)
+    assert sorted(read) == ["read_archive", "start_feed_ingest"]
+
+
 def test_streamed_ranking_with_expiring_parents_equals_the_batch_rule(spark, sf001):
     rows = live.feed_to_comments(spark, sf001).select(*COMMENT_COLUMNS)
     known = rows.unionByName(batch.comments(spark, sf001))

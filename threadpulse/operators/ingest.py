@@ -156,52 +156,40 @@ def read_rejects(spark, path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Topic messages
 
+# Found in every JSON value but an object of strings and nulls: another kind of value at
+# the start or after a colon, or anything after a closing brace.  Some text holds it too.
+_OTHER_KINDS = r"\A\s*+[^\s{]|:\s*+[^\s\"n]|\}\s*+\S"
+
 
 def check_feed(messages: DataFrame) -> DataFrame:
     """Topic messages with typed comment columns and the reason of rejection.
 
     ``reason`` is ``json`` when the value is not one JSON object, else the
-    first failing field, else NULL.  Parsing is staged through named columns
-    (the variant value, its fields, then each field's JSON type and text) so
-    that every expression is evaluated once and the generated code stays
-    small.
+    first failing field, else NULL.  Nearly all messages hold only strings and
+    nulls and are read with a schema of strings; the JSON type of each field is
+    looked up in the others alone.  Parsing is staged through named columns so
+    that every expression is evaluated once and the generated code stays small.
     """
     # The parser stops after the first JSON value; inside a list, anything that
     # follows the object is an error or a further element.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(",0]")))
-    parsed = messages.withColumn("_l", listed)
+    parsed = messages.withColumn("_l", listed).withColumn(
+        "_plain", F.col("_l").isNotNull() & ~F.col("value").rlike(_OTHER_KINDS))
     alone = F.try_variant_get("_l", "$[2]", "variant").isNull()
-    parsed = parsed.withColumn(
-        "_v", F.when(alone, F.try_variant_get("_l", "$[0]", "variant"))).drop("_l")
-    v = F.col("_v")
-    # One cast of the object into a struct of variant fields, instead of a
-    # path lookup per field and per use.
-    fields = "struct<" + ",".join(f"{f}:variant" for f in WIRE_FIELDS) + ">"
-    parsed = parsed.select(
-        "*",
-        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("_obj"),
-        F.try_variant_get(v, "$", fields).alias("_f"))
+    texts, variants = ("struct<" + ",".join(f"{f}:{kind}" for f in WIRE_FIELDS) + ">"
+                       for kind in ("string", "variant"))
     parsed = parsed.select(
-        "*",
-        *[F.schema_of_variant(F.col("_f")[f]).alias(f"_t_{f}") for f in WIRE_FIELDS],
-        *[F.try_variant_get(F.col("_f")[f], "$", "string").alias(f"_s_{f}") for f in WIRE_FIELDS],
-    )
-    staged = []
-    for f in WIRE_FIELDS:
-        kind = F.col(f"_t_{f}")
-        if f in NUMERIC_FIELDS:
-            ok = F.coalesce(kind.isin("STRING", "BIGINT"), F.lit(False))
-        else:
-            ok = kind.isNull() | kind.isin("STRING", "VOID")
-        staged.append((~ok).alias(f"_tf_{f}"))
-        staged.append(F.when(ok & F.coalesce(kind != "VOID", F.lit(True)),
-                             F.col(f"_s_{f}")).alias(f"_x_{f}"))
-    parsed = parsed.select(*messages.columns, "_obj", *staged)
-    text = {f: F.col(f"_x_{f}") for f in WIRE_FIELDS}
-    type_fail = {f: F.col(f"_tf_{f}") for f in WIRE_FIELDS}
-    checked = _with_checks(parsed, text, type_fail)
+        *messages.columns,
+        F.when(F.col("_plain"), F.from_json("value", texts))
+        .when(alone, F.try_variant_get("_l", "$[0]", texts)).alias("_x"),
+        F.when(~F.col("_plain"), F.try_variant_get("_l", "$[0]", variants)).alias("_v"))
+    parsed = parsed.select(*messages.columns, "_x", F.when(F.col("_v").isNotNull(), F.struct(*[
+        F.schema_of_variant(F.col("_v")[f]).alias(f) for f in WIRE_FIELDS])).alias("_t"))
+    type_fail = {f: F.coalesce(~F.col("_t")[f].isin(
+        "STRING", "BIGINT" if f in NUMERIC_FIELDS else "VOID"), F.lit(False)) for f in WIRE_FIELDS}
+    checked = _with_checks(parsed, {f: F.col("_x")[f] for f in WIRE_FIELDS}, type_fail)
     return checked.withColumn(
-        "reason", F.when(~F.col("_obj"), F.lit("json")).otherwise(F.col("reason")))
+        "reason", F.when(F.col("_x").isNull(), F.lit("json")).otherwise(F.col("reason")))
 
 
 def _rows_where(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
@@ -228,15 +216,15 @@ def feed_rejects(messages: DataFrame) -> DataFrame:
 
 
 def feed_outcomes(messages: DataFrame) -> DataFrame:
-    """Every message once: the typed comment columns (NULL when rejected), the
-    message itself, ``reason`` and ``accepted``.
+    """Every message once: the typed comment columns, its position, ``reason``,
+    ``accepted``, and the ``value`` of a rejected one.
 
     One pass over the topic feeds both the comment table and the quarantine.
     """
-    checked = check_feed(messages)
-    return checked.select(
-        *_typed_columns(), *FEED_SCHEMA.names, "reason",
-        F.col("reason").isNull().alias("accepted"))
+    rejected = F.col("reason").isNotNull()
+    return check_feed(messages).select(
+        *_typed_columns(), *FEED_POSITION, F.when(rejected, F.col("value")).alias("value"),
+        "reason", (~rejected).alias("accepted"))
 
 
 def archive_to_feed(raw: DataFrame) -> DataFrame:

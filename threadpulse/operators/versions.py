@@ -21,8 +21,9 @@ from threadpulse.operators.ranking import top_k
 from threadpulse.session import stored
 from threadpulse.streaming.ingest import COMMENT_SCHEMA, apply_trigger
 
-# Ids rise with time, so new comments and late votes touch few spans.
-SPAN_IDS = 1 << 20
+# Ids rise with time, so new comments and late votes touch few spans.  A span has
+# room for some 100,000 comments even where only every hundredth id is in use.
+SPAN_IDS = 1 << 23
 
 
 def latest_versions(comments: DataFrame) -> DataFrame:
@@ -74,24 +75,31 @@ def merge_comments(comments: DataFrame, root: str) -> int:
     span = F.floor(F.col("comment_id") / SPAN_IDS).cast("bigint")
     newest = _newest_spans(spark, root)
     version = max(newest.values(), default=-1) + 1
-    touched = {row["span"] for row in comments.select(span.alias("span")).distinct().collect()}
-    known = {s: v for s, v in newest.items() if s in touched}
+    known = {}
+    if newest:
+        touched = {row["span"] for row in comments.select(span.alias("span")).distinct().collect()}
+        known = {s: v for s, v in newest.items() if s in touched}
     if known:
         both = _read_spans(spark, root, known).withColumn("stored", F.lit(True)).unionByName(
             comments.select(*COMMENT_COLUMNS, F.lit(False).alias("stored")))
         merged = stored(latest_versions(both).withColumn("span", span), "merged-comments")
         changes = {row["span"]: row["count"] for row in
                    merged.filter(~F.col("stored")).groupBy("span").count().collect()}
+        if not changes:
+            return 0
         merged = merged.filter(F.col("span").isin(*changes)).drop("stored")
-    else:
-        merged, changes = latest_versions(comments).withColumn("span", span), dict.fromkeys(touched)
-    if not changes:
+    elif comments.isEmpty():
         return 0
+    else:
+        merged = latest_versions(comments).withColumn("span", span)
     path = os.path.join(root, "comments", f"version={version}")
     merged.write.partitionBy("span").parquet(path, compression="zstd")
+    if not known:  # all rows are new; those just written are cheaper to count than the input
+        changes = {row["span"]: row["count"] for row in
+                   spark.read.schema(merged.schema).parquet(path).groupBy("span").count().collect()}
     spark.createDataFrame([(s, version) for s in changes], "span bigint, version bigint").coalesce(
         1).write.parquet(os.path.join(root, "spans", f"merge-{version}"))
-    return sum(changes.values()) if known else spark.read.schema(COMMENT_SCHEMA).parquet(path).count()
+    return sum(changes.values())
 
 
 def start_comment_merge(comments: DataFrame, root: str, checkpoint: str,

@@ -158,9 +158,13 @@ def stream_top_users_horizon(spark: SparkSession, folder: str) -> DataFrame:
 def live_comment_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The live job: one topic read feeding seven outputs, each in its own folder; returns all
     messages."""
+    return published_stats(spark, ingest_topic(spark, folder), _archive(spark, folder))
+
+
+def published_stats(spark: SparkSession, table: str, export: DataFrame) -> DataFrame:
+    """Runs the live job over a message table and the typed export; returns all messages."""
     work = fresh_dir(spark, "live_comment_stats")
-    table = ingest_topic(spark, folder)
-    live.run_live_outputs(spark, table, _archive(spark, folder), work)
+    live.run_live_outputs(spark, table, export, work)
     return live.read_live_outputs(spark, work)
 
 
