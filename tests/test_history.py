@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from threadpulse.operators import activity, discussions, influence, rebuild, threads, versions
-from threadpulse.operators.ingest import COMMENT_COLUMNS
+from threadpulse.operators.ingest import COMMENT_COLUMNS, feed_outcomes
 from threadpulse.plans import batch, history, live
 from threadpulse.session import stored, use_utc
+from threadpulse.sources.tables import FEED_SCHEMA, WIRE_FIELDS
 from threadpulse.streaming.ingest import COMMENT_SCHEMA, run_to_end
 from threadpulse.streaming.live import period_messages
 
@@ -206,6 +207,14 @@ def test_corrections_leave_only_rebuilt_results(spark):
         "1": (published[1][3], right[1][3]), "2": (published[2][3], right[2][3]), "9": (published[3][3], None)}
 
 
+def test_the_message_table_keeps_only_the_text_of_rejected_messages(spark):
+    # Both messages are made up for the test.
+    whole = json.dumps(dict.fromkeys(WIRE_FIELDS, "1"))
+    messages = spark.createDataFrame([(0, 0, None, whole), (0, 1, None, whole[:-1])], FEED_SCHEMA)
+    found = {r.msg_offset: (r.accepted, r.value, r.comment_id) for r in feed_outcomes(messages).collect()}
+    assert found == {0: (True, None, 1), 1: (False, whole[:-1], None)}
+
+
 def test_corrections_read_the_raw_tables_once(spark, sf0001, monkeypatch):
     read = []
     for module, name in ((live.ingest, "start_feed_ingest"), (batch, "read_archive"), (live, "read_archive")):
