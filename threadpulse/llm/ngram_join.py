@@ -97,6 +97,11 @@ class Segments:
 
 
 def _describe(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each text's set and, once per task and set, its segments with a number (``node``).
+
+    Numbers rise from row to row, so they take little room beside the segments
+    when these are shuffled.
+    """
     limit_batches(documents.sparkSession)
     segments = Segments(percent)
 
@@ -106,18 +111,21 @@ def _describe(documents: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in slices(batches):
             sets = [shingles(text.as_py(), width) for text in batch["text"]]
             digests = [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets]
-            lists = []
-            for tokens, digest in zip(sets, digests):
-                lists.append([] if digest is None or digest in listed else segments.list(tokens))
+            lists, nodes = [], []
+            for tokens, digest, node in zip(sets, digests, batch["node"].to_pylist()):
+                known = digest is None or digest in listed
+                lists.append([] if known else segments.list(tokens))
+                nodes.append(None if known else node)
                 listed.add(digest)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(map(len, sets), pa.int64()),
                  pa.array([s[:1].view(np.int64)[0] if len(s) else None for s in sets], pa.int64()),
-                 pa.array(digests, pa.binary()), pa.array(lists, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "least", "digest", "segments"])
+                 pa.array(digests, pa.binary()), pa.array(nodes, pa.int64()),
+                 pa.array(lists, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "least", "digest", "node", "segments"])
 
-    return _texts(documents).mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, least bigint, digest binary, "
+    return _texts(documents).withColumn("node", F.monotonically_increasing_id()).mapInArrow(
+        run, "doc_id bigint, n_shingles bigint, least bigint, digest binary, node bigint, "
              "segments array<bigint>")
 
 
@@ -126,6 +134,11 @@ def _texts(documents: DataFrame) -> DataFrame:
                             F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
+    return members.join(likely(_texts(documents), members, "doc_id"), "doc_id").select(
+        "doc_id", "copies", "region", "block", "blocks", "text")
+
+
 def _with_tokens(members: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -133,8 +146,7 @@ def _with_tokens(members: DataFrame, documents: DataFrame, width: int) -> DataFr
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "tokens", pa.array(tokens, pa.binary()))
 
-    return members.join(likely(_texts(documents), members, "doc_id"), "doc_id").select(
-        "doc_id", "copies", "region", "block", "blocks", "text").mapInArrow(
+    return _with_texts(members, documents).mapInArrow(
         run, "doc_id bigint, copies bigint, region bigint, block int, blocks int, tokens binary")
 
 
@@ -159,8 +171,8 @@ def _sets(rows: pd.DataFrame) -> list[np.ndarray]:
 
 
 def _qualifying(tokens: DataFrame, percent: int) -> DataFrame:
-    """The sets of regions with several blocks, once for every block that may hold
-    enough of them (``other``)."""
+    """The sets, once for every block of their region that may hold enough of them
+    (``other``)."""
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
         return rows[["region", "block", "blocks"]].head(1).assign(bits=union_bits(_sets(rows)))
 
@@ -225,6 +237,16 @@ def _solve(percent: int):
     return run
 
 
+def _solve_texts(width: int, percent: int):
+    """Links in a region with a single block.  Its texts are smaller than their sets."""
+    solve = _solve(percent)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        tokens = [shingles(text, width).tobytes() for text in rows["text"]]
+        return solve(rows.drop(columns="text").assign(tokens=tokens, low=0, high=0))
+    return run
+
+
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar n-gram sets, directly or in steps.
 
@@ -239,17 +261,19 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     described = stored(_describe(documents, width, percent), "shingle-segments")
     sets = stored(described.filter("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
-        F.min("least").alias("least")), "distinct-sets")
-    # Equal sets have the same key, so all segments are shuffled once.  Different sets with
-    # one key would only make a region larger.
-    key = F.xxhash64("digest")
+        F.min("least").alias("least"), F.min("node").alias("node"),
+        F.collect_set("node").alias("nodes")), "distinct-sets")
+    # Of equal sets listed by several tasks, one list is enough.
+    again = sets.select(F.explode("nodes").alias("again"), "node").filter("again <> node")
+    lists = without(described.select("node", "segments").filter("node is not null"),
+                    again.select(F.col("again").alias("node")), "node")
     first = F.min("a").over(Window.partitionBy("segment"))
     regions = connected_components(
-        described.select(key.alias("a"), F.explode("segments").alias("segment"))
+        lists.select(F.col("node").alias("a"), F.explode("segments").alias("segment"))
         .select("a", first.alias("b")).filter("a <> b"))
     blocks = regions.groupBy(F.col("component").alias("region")).agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    members = stored(sets.select("doc_id", "copies", "least", key.alias("node")).join(
+    members = stored(sets.select("doc_id", "copies", "least", "node").join(
         regions.select("node", F.col("component").alias("region")), "node").drop("node")
         .join(blocks, "region"), "region-members")
     # More sets with the same smallest hash than a block takes are spread over several.
@@ -258,14 +282,15 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     spot = F.pmod(F.xxhash64("doc_id"), F.coalesce("spread", F.lit(1)))
     members = members.join(crowded, ["region", "least"], "left").withColumn(
         "block", F.pmod(F.xxhash64("least", spot), "blocks").cast("int"))
-    tokens = stored(_with_tokens(members, documents, width), "region-tokens")
-    sent = tokens.filter("blocks = 1").withColumn("other", F.col("block")).unionByName(
-        _qualifying(tokens.filter("blocks > 1"), percent))
+    tokens = stored(_with_tokens(members.filter("blocks > 1"), documents, width), "region-tokens")
     # Every pair of blocks that may share links meets once.
-    pairs = (sent.withColumn("low", F.least("block", "other"))
+    pairs = (_qualifying(tokens, percent).withColumn("low", F.least("block", "other"))
              .withColumn("high", F.greatest("block", "other")))
-    found = stored(pairs.groupBy("region", "low", "high").applyInPandas(
-        _solve(percent), "a bigint, b bigint, links bigint"), "similar-pairs")
+    links = "a bigint, b bigint, links bigint"
+    found = stored(
+        pairs.groupBy("region", "low", "high").applyInPandas(_solve(percent), links).unionByName(
+            _with_texts(members.filter("blocks = 1"), documents).groupBy("region").applyInPandas(
+                _solve_texts(width, percent), links)), "similar-pairs")
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
     joined = connected_components(found.filter("a <> b"))
     classes = (sets.select("digest", "copies", "doc_id")
