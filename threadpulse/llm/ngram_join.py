@@ -286,11 +286,11 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     # Every pair of blocks that may share links meets once.
     pairs = (_qualifying(tokens, percent).withColumn("low", F.least("block", "other"))
              .withColumn("high", F.greatest("block", "other")))
-    links = "a bigint, b bigint, links bigint"
+    columns = "a bigint, b bigint, links bigint"
     found = stored(
-        pairs.groupBy("region", "low", "high").applyInPandas(_solve(percent), links).unionByName(
+        pairs.groupBy("region", "low", "high").applyInPandas(_solve(percent), columns).unionByName(
             _with_texts(members.filter("blocks = 1"), documents).groupBy("region").applyInPandas(
-                _solve_texts(width, percent), links)), "similar-pairs")
+                _solve_texts(width, percent), columns)), "similar-pairs")
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
     joined = connected_components(found.filter("a <> b"))
     classes = (sets.select("digest", "copies", "doc_id")
